@@ -1,0 +1,199 @@
+"""Tables that change all at once or not at all.
+
+Spark's overwrite mode deletes before it writes, so a job that stops midway loses data and cannot
+read the table it replaces. Here each write goes to a new folder, and a small numbered note then
+lists the folders that make up the table. A table takes one writer at a time.
+"""
+
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cardlake.operators.joins import join_on
+from cardlake.session import cached
+from cardlake.sources.files import READ_OPTIONS, WRITE_OPTIONS
+from cardlake.sources.folders import Folder, OwnFolder
+
+ROWS_PER_FILE = 5_000_000
+
+# Readers that started on an older version have this many further writes in which to finish.
+KEPT_VERSIONS = 20
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = ""
+
+# What makes a write take effect only once: a stream's rising batch number, or a load's name.
+WriteId = int | str | None
+
+
+@dataclass
+class _Version:
+    number: int = 0
+    schema: dict | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    last_batch: int = -1
+    loads: list[str] = field(default_factory=list)
+
+    def has(self, write_id: WriteId) -> bool:
+        return write_id <= self.last_batch if isinstance(write_id, int) else write_id in self.loads
+
+
+class VersionedTable:
+    """A table at `path`, optionally with one folder per value of a date or plain-word column.
+
+    With a `schema`, writes are fitted to it and the table reads as empty before its first write.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+    ):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.partition_by = partition_by
+        self.file_format = file_format
+        self._schema = StructType.fromDDL(schema) if schema else None
+        self._notes = self.folder / "_versions"
+        self._last_used: dict[OwnFolder, int] = {}
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self._current().number > 0
+
+    def has(self, write_id: WriteId) -> bool:
+        """Whether the write with this id has taken effect."""
+        return self._current().has(write_id)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows. With `partitions`, no other folder is even listed."""
+        version = self._current()
+        schema = StructType.fromJson(version.schema) if version.schema else self._schema
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written at {self.folder.path}.")
+        return self._read(schema, self._paths(version, partitions))
+
+    def locations(self, partition: str) -> list[str]:
+        """The plain Parquet folders that hold a partition now."""
+        return self._paths(self._current(), [partition])
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` fall into."""
+        if not self.partition_by:
+            return [_WHOLE_TABLE]
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        return [row[0] for row in rows.select(name).distinct().collect()]
+
+    def append(self, rows: DataFrame, write_id: WriteId = None) -> None:
+        """Add rows."""
+        if not self.has(write_id):
+            self.stage(rows).append(write_id)
+
+    def replace(self, rows: DataFrame, write_id: WriteId = None) -> None:
+        """Make `rows` the whole table. They may be computed from the table itself."""
+        if not self.has(write_id):
+            self.stage(rows).replace(write_id)
+
+    def replace_partitions(self, rows: DataFrame, write_id: WriteId = None) -> None:
+        """Replace the partitions that `rows` fall into and leave the others as they are."""
+        if not self.has(write_id):
+            self.stage(rows).replace_partitions(write_id)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], write_id: WriteId = None) -> None:
+        """Insert `changes`, in place of any stored rows with the same keys."""
+        with cached(changes):
+            stored = self.read(self.partitions_of(changes))
+            unchanged = join_on(stored, changes.select(*keys), keys, "anti")
+            self.replace_partitions(unchanged.unionByName(changes), write_id)
+
+    def stage(self, rows: DataFrame, arrange: bool = True) -> "StagedRows":
+        """Write rows where readers do not see them yet.
+
+        `arrange` gathers each partition's rows into few files, splitting large partitions.
+        """
+        if self._schema:
+            rows = rows.to(self._schema)
+        if self.partition_by and arrange:
+            rows = rows.hint("rebalance", self.partition_by)
+        target = self.folder.new_child("write=")
+        options = {"maxRecordsPerFile": ROWS_PER_FILE, **WRITE_OPTIONS[self.file_format]}
+        rows.write.save(target.path, self.file_format, partitionBy=self.partition_by, **options)
+        return StagedRows(self, target, rows.schema)
+
+    def _current(self) -> _Version:
+        note = self._notes.last("*.json")
+        return _Version(**self._notes.read_note(note)) if note else _Version()
+
+    def _paths(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
+        wanted = version.folders if partitions is None else partitions
+        folders = (folder for name in wanted for folder in version.folders.get(name, []))
+        return [f"{self.folder.path}/{folder}" for folder in folders]
+
+    def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
+        if not paths:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        options = {"basePath": self.folder.path, **READ_OPTIONS[self.file_format]}
+        return self.spark.read.load(paths, self.file_format, schema, **options).select(schema.names)
+
+    def _commit(self, version: _Version, written: OwnFolder) -> None:
+        """Publish a version, then remove this object's own writes that are long out of use."""
+        self._notes.write_note(f"{version.number:012d}.json", asdict(version))
+        self._last_used[written] = version.number
+        in_use = {path.split("/")[0] for paths in version.folders.values() for path in paths}
+        for folder, last_used in list(self._last_used.items()):
+            if folder.name in in_use:
+                self._last_used[folder] = version.number
+            elif version.number - last_used > KEPT_VERSIONS:
+                folder.remove()
+                del self._last_used[folder]
+
+
+class StagedRows:
+    """Rows that are written but not yet part of their table, so they can still be checked."""
+
+    def __init__(self, table: VersionedTable, folder: OwnFolder, schema: StructType):
+        self._table = table
+        self._folder = folder
+        self._schema = schema
+        self._base = table._current()
+        if table.partition_by:
+            names = folder.glob(f"{table.partition_by}=*")
+            self._folders = {name.split("=")[1]: [f"{folder.name}/{name}"] for name in names}
+        else:
+            self._folders = {_WHOLE_TABLE: [folder.name]}
+
+    def read(self) -> DataFrame:
+        """The rows as stored."""
+        return self._table._read(self._schema, [self._folder.path] if self._folders else [])
+
+    def append(self, write_id: WriteId = None) -> None:
+        """Add the rows to the table."""
+        stored = self._base.folders
+        grown = {name: stored.get(name, []) + added for name, added in self._folders.items()}
+        self._publish(stored | grown, write_id)
+
+    def replace(self, write_id: WriteId = None) -> None:
+        """Make the rows the whole table."""
+        self._publish(self._folders, write_id)
+
+    def replace_partitions(self, write_id: WriteId = None) -> None:
+        """Let the rows take the place of the partitions that they fall into."""
+        self._publish(self._base.folders | self._folders, write_id)
+
+    def _publish(self, folders: dict[str, list[str]], write_id: WriteId) -> None:
+        base = self._base
+        version = _Version(
+            number=base.number + 1,
+            schema=self._schema.jsonValue(),
+            folders=folders,
+            last_batch=write_id if isinstance(write_id, int) else base.last_batch,
+            loads=[*base.loads, write_id] if isinstance(write_id, str) else base.loads,
+        )
+        self._table._commit(version, self._folder)

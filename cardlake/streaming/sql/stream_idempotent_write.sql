@@ -1,0 +1,2 @@
+-- uses: write_lake
+SELECT * FROM write_lake
