@@ -9,6 +9,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,13 +31,17 @@ _USES = re.compile(r"-- uses: (.+)")
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the `queries` modules, by name."""
-    found = {}
-    for package in _PACKAGES:
-        module = import_module(f"cardlake.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
+    modules = (import_module(f"cardlake.{package}.queries") for package in _PACKAGES)
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others to use, in their order."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
 
 
 def sql_statements() -> dict[str, str]:

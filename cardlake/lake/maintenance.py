@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.measures import totals
 from cardlake.operators.curate import curate
-from cardlake.operators.dedup import distinct_transactions, key_columns, ranked_copy
+from cardlake.operators.dedup import distinct_transactions, key_columns, key_hash, ranked_copy
 from cardlake.operators.joins import broadcast_if_small, join_on
 from cardlake.operators.pricing import at_historical_rate, convert_currency
 from cardlake.schemas import LAKE_FIELDS, TRANSACTION_KEY
@@ -48,15 +48,14 @@ def compact(source: Lake, lake: VersionedTable, rows_per_file: int = COMPACT_ROW
 
     The new files take over only if they hold the same number of rows. The source stays as it is.
     """
-    tx = source.read()
+    tx = source.read_with_origin()
     days = broadcast_if_small(tx.groupBy("event_day").agg(F.count("*").alias("rows_that_day")))
     # The source file is part of the hash so that identical rows spread out as well.
     row_hash = F.xxhash64(*LAKE_FIELDS, "source_file")
     file_no = F.pmod(row_hash, F.ceil(F.col("rows_that_day") / rows_per_file))
-    located = tx.withColumn("source_file", F.col("_metadata.file_path"))
-    arranged = join_on(located, days, ["event_day"], "inner").repartition("event_day", file_no)
+    arranged = join_on(tx, days, ["event_day"], "inner").repartition("event_day", file_no)
 
-    staged = lake.stage(arranged.select(*tx.columns), arrange=False)
+    staged = lake.stage(arranged.drop("source_file"), arrange=False)
     expected = days.agg(*totals("rows_that_day")).first()[0]
     written = staged.read().count()
     if written != expected:
@@ -72,17 +71,18 @@ def deduplicate(lake: VersionedTable) -> None:
     """
     stored = lake.read()
     counts = ("n_copies", "n_batches")
-    stored = stored.withColumns({name: F.lit(1) for name in counts if name not in stored.columns})
+    missing = [name for name in ("batch_id", *counts) if name not in stored.columns]
+    stored = stored.withColumns(dict.fromkeys(missing, F.lit(None).cast("bigint")))
     tx = stored.drop(*counts)
     survivors = (
         stored.fillna(1, list(counts))
-        .groupBy(*key_columns(tx), "batch_id")
+        .groupBy(key_hash(), *key_columns(tx), "batch_id")
         .agg(
             F.min(ranked_copy(tx)).alias("copy"),
             F.sum("n_copies").alias("n_copies"),
             F.max("n_batches").alias("n_batches"),
         )
-        .groupBy(*key_columns(tx))
+        .groupBy(key_hash(), *key_columns(tx))
         .agg(F.min("copy").alias("copy"), *totals(*counts))
     )
     lake.replace(survivors.select("*", "copy.*").select(*tx.columns, *counts))
@@ -96,5 +96,4 @@ def restate(tx: DataFrame, rates: DataFrame, lake: VersionedTable) -> None:
     if "stored_rate" not in tx.columns:
         tx = tx.withColumn("stored_rate", F.col("exchange_rate"))
     priced = at_historical_rate(tx.drop("rate_offset"), rates)
-    rate = F.when(F.col("event_ts").isNull(), F.col("stored_rate")).otherwise(F.col("exchange_rate"))
-    lake.replace(convert_currency(priced, rate))
+    lake.replace(convert_currency(priced, F.nvl2("event_ts", "exchange_rate", "stored_rate")))

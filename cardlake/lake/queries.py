@@ -41,8 +41,8 @@ def refresh_serving_table(
         serving.refresh()
         view = serving.rows().agg(F.count("*"), F.count_distinct("date_text"), total("amount_usd"))
         seen.append((load_no, serving.row_count(), *view.first()))
-    schema = "load_no int, table_rows bigint, view_rows bigint, n_dates bigint, total_usd decimal(38,2)"
-    return present(small_frame(spark, seen, schema))
+    counts = "load_no int, table_rows bigint, view_rows bigint, n_dates bigint"
+    return present(small_frame(spark, seen, f"{counts}, total_usd decimal(38,2)"))
 
 
 def query_lake_period(

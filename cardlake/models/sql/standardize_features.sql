@@ -1,6 +1,7 @@
 -- uses: export_features
 WITH usable AS (
-    SELECT row_id, amount_abs AS z_amount, hour_of_day AS z_hour, chip AS z_chip, is_error AS z_error
+    SELECT row_id, amount_abs AS z_amount, hour_of_day AS z_hour, chip AS z_chip,
+           is_error AS z_error
     FROM export_features
     WHERE amount_abs IS NOT NULL AND hour_of_day IS NOT NULL
 )

@@ -36,10 +36,21 @@ def distinct_keys(tx: DataFrame) -> DataFrame:
     return tx.groupBy(*key_columns(tx)).agg(F.max("is_fraud").alias("is_fraud"))
 
 
-def distinct_transactions(tx: DataFrame) -> DataFrame:
-    """One whole row per transaction key, the same one whatever the order of the input."""
-    survivors = tx.groupBy(*key_columns(tx)).agg(F.min(ranked_copy(tx)).alias("copy"))
-    return survivors.select("*", "copy.*").select(*tx.columns)
+def distinct_transactions(tx: DataFrame, *columns: str) -> DataFrame:
+    """One whole row per transaction key, the same one whatever the order of the input.
+
+    Naming the `columns` that are wanted keeps the others out of the shuffle.
+    """
+    columns = columns or tx.columns
+    needed = {*TRANSACTION_KEY, "is_fraud", *TIE_BREAKERS, *columns}
+    tx = tx.select([name for name in tx.columns if name in needed])
+    survivors = tx.groupBy(key_hash(), *key_columns(tx)).agg(F.min(ranked_copy(tx)).alias("copy"))
+    return survivors.select("*", "copy.*").select(*columns)
+
+
+def key_hash() -> Column:
+    """Grouping by this first lets Spark sort copies together without comparing their texts."""
+    return F.xxhash64(*TRANSACTION_KEY)
 
 
 def key_columns(tx: DataFrame) -> list[str]:

@@ -43,4 +43,5 @@ def pseudo_user_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_platform(spark: SparkSession) -> Platform:
-    return Platform(spark, new_workspace(spark), new_name("transactions"), new_name("v_transactions"))
+    table = new_name("transactions")
+    return Platform(spark, new_workspace(spark), table, f"v_{table}")

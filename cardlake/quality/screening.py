@@ -18,7 +18,9 @@ def screen_messages(messages: DataFrame, path: str) -> VersionedTable:
     The `empty` and `malformed` folders are the dead letters: they keep the original `payload`.
     """
     original = F.when(F.col("decode_status") != "ok", F.col("payload")).alias("payload")
-    decoded = decode_transactions(messages).select(*POSITION, "decode_status", *RAW_FIELDS, original)
+    decoded = decode_transactions(messages).select(
+        *POSITION, "decode_status", *RAW_FIELDS, original
+    )
     table = VersionedTable(messages.sparkSession, path, partition_by="decode_status")
     table.stage(decoded, arrange=False).replace()
     return table

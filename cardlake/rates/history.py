@@ -1,4 +1,4 @@
-"""The history in a table of valid rates, by quote time: a late message takes its place in the past."""
+"""The history of valid rates, by quote time: a late message takes its place in the past."""
 
 from decimal import Decimal
 from fractions import Fraction
@@ -21,7 +21,9 @@ def validity_periods(rates: DataFrame) -> DataFrame:
     an equal rate share a period.
     """
     quotes = (
-        _timed(rates).groupBy("currency", "quoted_at").agg(F.max_by("rate", "log_offset").alias("rate"))
+        _timed(rates)
+        .groupBy("currency", "quoted_at")
+        .agg(F.max_by("rate", "log_offset").alias("rate"))
     )
     return streaks(quotes, ["currency"], ["quoted_at"], "rate").select(
         "currency",
@@ -57,13 +59,16 @@ def daily_summary(rates: DataFrame) -> DataFrame:
     )
 
 
-def suspect_rates(rates: DataFrame, tx: DataFrame, tolerance: Decimal = Decimal("0.02")) -> DataFrame:
+def suspect_rates(
+    rates: DataFrame, tx: DataFrame, tolerance: Decimal = Decimal("0.02")
+) -> DataFrame:
     """Dollar rates further than `tolerance` from their week's median, and what they misprice.
 
     `n_tx` counts the transactions whose historical rate is that very message, and `error_vnd` is
     how far it puts them off. The transactions are summed per minute before they meet the rates.
     """
-    quotes = materialize(_timed(dollar_rates(rates)).withColumn("week", F.trunc("quoted_at", "week")))
+    monday = F.trunc("quoted_at", "week")
+    quotes = materialize(_timed(dollar_rates(rates)).withColumn("week", monday))
     medians = exact_quantile(quotes, ["week"], "rate", Fraction(1, 2))
     deviation = F.col("rate") - F.col("week_median")
     suspects = quotes.join(medians.withColumnRenamed("rate", "week_median"), "week").where(

@@ -9,7 +9,7 @@ from cardlake.operators.curate import dated
 from cardlake.operators.dedup import distinct_transactions
 from cardlake.schemas import CARD, TRANSACTION_KEY
 
-# 2^15 registers take 16 KB and give a standard error of 0.6%.
+# 2^15 registers take 32 KB and give a standard error of 0.6%.
 SKETCH_BITS = 15
 
 # The rank error of a quantile is at most 1 / accuracy.
@@ -74,9 +74,7 @@ def weighted_sample(tx: DataFrame, one_in: int = 20) -> DataFrame:
     """
     key_hash = F.xxhash64(*TRANSACTION_KEY, *map(F.isnull, TRANSACTION_KEY))
     drawn = F.pmod(key_hash, F.lit(one_in)) == 0
-    return distinct_transactions(tx.where(is_fraud() | drawn)).select(
-        *TRANSACTION_KEY,
-        "merchant_state",
-        "is_fraud",
-        F.when(is_fraud(), 1).otherwise(one_in).alias("weight"),
+    sample = distinct_transactions(
+        tx.where(is_fraud() | drawn), *TRANSACTION_KEY, "merchant_state", "is_fraud"
     )
+    return sample.withColumn("weight", F.when(is_fraud(), 1).otherwise(one_in))

@@ -98,7 +98,7 @@ def fraud_by_category_and_chip(tx: DataFrame) -> DataFrame:
     """Fraud among distinct transactions by merchant category and card reading, with subtotals."""
     breakdown = F.get(F.lit(["both", "mcc", "chip", "all"]), F.grouping_id().cast("int"))
     return (
-        distinct_transactions(tx)
+        distinct_transactions(tx, "mcc", "use_chip", "amount_usd", "is_fraud")
         .cube("mcc", "use_chip")
         .agg(
             breakdown.alias("breakdown"),
@@ -112,7 +112,7 @@ def fraud_by_category_and_chip(tx: DataFrame) -> DataFrame:
 def fraud_by_error_type(tx: DataFrame) -> DataFrame:
     """Fraud among distinct transactions under each terminal error; null stands for none."""
     return (
-        distinct_transactions(tx)
+        distinct_transactions(tx, "errors", "user_id", "is_fraud")
         .select(F.explode_outer(error_types()).alias("error_type"), "user_id", "is_fraud")
         .groupBy("error_type")
         .agg(count_known("user_id").alias("n_users"), *fraud_counts())

@@ -101,8 +101,9 @@ def fraud_linked_groups(tx: DataFrame, min_shared: int = 2) -> DataFrame:
     A user and a merchant are linked by `min_shared` distinct fraudulent payments in a known
     state. Web shops have no state, which keeps them from tying everyone together.
     """
+    frauds = tx.where(is_fraud() & known("user_id", "merchant_name"))
     links = materialize(
-        distinct_transactions(tx.where(is_fraud() & known("user_id", "merchant_name")))
+        distinct_transactions(frauds, "user_id", "merchant_name", "merchant_state")
         .where(known("merchant_state"))
         .groupBy(
             F.concat(F.lit(_USER_MARK), "user_id").alias("user"),

@@ -43,7 +43,7 @@ def fraud_hotspots(tx: DataFrame, min_tx: int = 20, min_z: float = 3.0) -> DataF
         .otherwise("all")
     )
     groups = materialize(
-        distinct_transactions(tx)
+        distinct_transactions(tx, *_PLACE, "merchant_name", "is_fraud")
         .groupingSets([list(_PLACE), ["merchant_name"], []], *_PLACE, "merchant_name")
         .agg(kind.alias("hotspot_type"), *fraud_counts())
         .where((F.col("n_tx") >= min_tx) | (F.col("hotspot_type") == "all"))

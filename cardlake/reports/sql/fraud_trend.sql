@@ -7,5 +7,6 @@ WITH periods AS (
     WHERE event_ts IS NOT NULL
     GROUP BY 1, 2
 )
-SELECT *, fraud_rate - lag(fraud_rate) OVER (PARTITION BY grain ORDER BY period_start) AS rate_change
+SELECT *,
+       fraud_rate - lag(fraud_rate) OVER (PARTITION BY grain ORDER BY period_start) AS rate_change
 FROM periods

@@ -112,27 +112,25 @@ def unusual_amounts(tx: DataFrame, min_history: int = 10, min_z: float = 3.0) ->
         .where((F.col("n_prior") >= min_history) & (z_score(F.col("largest")) > min_z))
         .select("user_id", "event_ts", "n_prior", "prior_cents", "spread")
     )
+    findings = ("n_prior", "prior_mean", "z_score")
     prior_mean = F.col("prior_cents").cast("double") / (100 * F.col("n_prior"))
     return (
         purchases.join(broadcast_if_small(notable), ["user_id", "event_ts"])
         .withColumns({"prior_mean": prior_mean, "z_score": z_score(cents)})
         .where(F.col("z_score") > min_z)
-        .groupBy(*TRANSACTION_KEY)
-        .agg(*[F.max(name).alias(name) for name in ("is_fraud", "n_prior", "prior_mean", "z_score")])
+        .groupBy(*TRANSACTION_KEY, *findings)
+        .agg(F.max("is_fraud").alias("is_fraud"))
+        .select(*TRANSACTION_KEY, "is_fraud", *findings)
     )
 
 
 def user_profiles(tx: DataFrame) -> DataFrame:
     """Every user's spending habits, and whether errors or fraud are more common than overall."""
+    columns = ("user_id", "card_id", "merchant_name", "amount_usd", "errors", "is_fraud")
     payments = materialize(
-        distinct_transactions(tx.where(known("user_id"))).select(
-            "user_id",
-            "card_id",
-            "amount_usd",
-            "is_fraud",
-            if_known("merchant_name").alias("merchant_name"),
-            error_flag().alias("is_error"),
-        )
+        distinct_transactions(tx.where(known("user_id")), *columns)
+        .withColumns({"merchant_name": if_known("merchant_name"), "is_error": error_flag()})
+        .drop("errors")
     )
     most_visited_first = F.struct((-F.col("n_tx")).alias("size"), "merchant_name")
     users = (

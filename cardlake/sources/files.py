@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardlake.schemas import RAW_FIELDS
 
-_DIALECT = {"header": "true", "escape": '"'}
+# Quotes are escaped by doubling them. Backslashes and NUL characters are ordinary.
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # CSV has null as nothing and empty text as "". Spark reads both as null, unless its null marker
 # is a text that never occurs; this one is wrapped in a Unicode non-character.
@@ -44,3 +45,13 @@ def read_transactions_csv(spark: SparkSession, path: str, multi_line: bool = Tru
             for name, header in RAW_FIELDS.items()
         ]
     )
+
+
+def follow_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the files that land in a folder, one per row, so each can have its own header."""
+    return spark.readStream.text(path, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_name",
+        "_metadata.file_modification_time AS landed_at",
+        "value AS csv_text",
+    )

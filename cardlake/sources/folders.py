@@ -82,6 +82,12 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def settle_note(self, name: str, content: Any) -> Any:
+        """Write a note unless it exists, and return what it says."""
+        if not self.has(name):
+            self.write_note(name, content)
+        return self.read_note(name)
+
     def _matches(self, pattern: str) -> Any:
         return self._files.globStatus(self._locate(pattern)) or []
 

@@ -1,5 +1,7 @@
 """The six Parquet tables of a data folder, which the named queries read."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.functions.transactions import vnd_amount
@@ -38,15 +40,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def follow_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its present and future files."""
-    reader = configure(spark).readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return follow_parquet(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def follow_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Stream a Parquet file or folder that has the columns of the table called `layout`."""
     # Written as a glob because the file source takes a plain path to be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, name = posixpath.split(path.rstrip("/"))
+    pattern = posixpath.join(parent, "{" + name + "}")
+    return configure(spark).readStream.schema(TABLE_SCHEMAS[layout]).parquet(pattern)
 
 
 def replay_table(

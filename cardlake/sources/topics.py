@@ -15,6 +15,7 @@ from cardlake.sources.folders import BatchFolder, Folder
 MAX_PER_BATCH = 10_000
 BULK_MESSAGES_PER_FILE = 2_000_000
 
+_KAFKA_SCHEME = "kafka://"
 _TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
@@ -76,17 +77,17 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """A topic kept as Parquet files, for pipelines without a broker. Publishing is exactly once.
+    """A topic kept as Parquet files, for use without a broker. Publishing is exactly once.
 
-    A batch is made of whole files, so readers must know the publisher's `messages_per_file`.
+    A batch is made of whole files, so `messages_per_file` is also the smallest cap on a batch.
+    It is fixed when the topic is first opened.
     """
 
     def __init__(self, spark: SparkSession, path: str, messages_per_file: int = MAX_PER_BATCH):
         self.spark = spark
         self.folder = BatchFolder(spark, path)
         self.folders = (self.folder,)
-        self.messages_per_file = messages_per_file
-        self.folder.create()
+        self.messages_per_file = self.folder.settle_note("_messages_per_file", messages_per_file)
 
     def stream(self, max_per_batch: int | None = MAX_PER_BATCH) -> DataFrame:
         """Follow the topic from its first message."""
@@ -110,6 +111,14 @@ class FolderTopic:
         self.folder.add_batch(batch_no, writer.parquet)
 
 
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic at `kafka://servers/name`, or else in the folder of that path."""
+    if location.startswith(_KAFKA_SCHEME):
+        servers, name = location.removeprefix(_KAFKA_SCHEME).split("/")
+        return KafkaTopic(spark, servers, name)
+    return FolderTopic(spark, location)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages."""
     return records.select(

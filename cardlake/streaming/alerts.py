@@ -141,7 +141,8 @@ class VolumeAlerts(StreamJob):
             counts.where(known("merchant_state"))
             .withColumn("baseline", n_past / self.history_hours)
             .where(F.col("changed") & (hour >= first_hour + self.history_hours))
-            .where((F.col("n_tx") >= self.min_tx) & (F.col("n_tx") > self.factor * F.col("baseline")))
+            .where(F.col("n_tx") >= self.min_tx)
+            .where(F.col("n_tx") > self.factor * F.col("baseline"))
         )
         self.alerts.upsert(due.select(*group, "n_tx", "baseline"), group, batch_no)
 

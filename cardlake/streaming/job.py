@@ -110,13 +110,9 @@ class StreamJob(ABC):
 
     def _claim_outputs(self, progress: Folder) -> None:
         """Tie the outputs to this progress: under any other, batch numbers mean other rows."""
-        if not progress.has(_JOB_ID):
-            progress.write_note(_JOB_ID, uuid.uuid4().hex)
-        job_id = progress.read_note(_JOB_ID)
+        job_id = progress.settle_note(_JOB_ID, uuid.uuid4().hex)
         for output in self._outputs:
-            if not output.has(_JOB_ID):
-                output.write_note(_JOB_ID, job_id)
-            elif output.read_note(_JOB_ID) != job_id:
+            if output.settle_note(_JOB_ID, job_id) != job_id:
                 raise ForeignProgressError(
                     f"{output.path} was not written with the progress in {progress.path}. "
                     "Restore the original progress, or write to a new location."

@@ -23,6 +23,8 @@ from cardlake.streaming.ingest import MessageJournal, RateSource, TopicArchive,
 from cardlake.streaming.publish import FilePublisher
 from cardlake.streaming.repeats import RepeatFilter
 
+_BATCHES_PER_ARCHIVE = 10
+
 
 def publish_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every record of the delivered files, and decode the published messages."""
@@ -65,11 +67,17 @@ def stream_bounded_batches(
 
 
 def ingest_stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic into a CSV lake at the latest rate; return its distinct transactions."""
+    """Ingest the topic into a CSV lake at the latest rate; return its distinct transactions.
+
+    The default cap on a batch suits a live topic. It is raised for an archive so large that its
+    replay would otherwise be thousands of batches too small to occupy a cluster.
+    """
+    n_messages = tables.read_table(spark, data_dir, "tx_messages").count()
+    max_per_batch = max(MAX_PER_BATCH, n_messages // _BATCHES_PER_ARCHIVE)
     work = new_workspace(spark)
     lake = Lake(spark, f"{work}/lake")
     ingest = TransactionIngest(lake, f"{work}/job", _all_rates(spark, data_dir))
-    ingest.run(_messages(spark, data_dir, MAX_PER_BATCH))
+    ingest.run(_messages(spark, data_dir, max_per_batch))
     return present(distinct_transactions(lake.read().select(*LAKE_FIELDS)))
 
 

@@ -2,8 +2,7 @@
 WITH blanked AS (
     SELECT origin, ingest_ts, log_partition, log_offset, amount_usd, exchange_rate, is_fraud,
            event_day,
-           nullif(COLUMNS('^(user_id|card_id|(year|month|day|time)_text|merchant_.*|zip|fraud_label)$'),
-                  '')
+           nullif(COLUMNS('(user|card)_id|(year|month|day|time)_text|merchant_|zip|label'), '')
     FROM typed_transactions
     WHERE origin = 'lake' OR decode_status = 'ok'
 )

@@ -23,7 +23,7 @@ _DIRT = {
     "time_text": [None, "", "6:21", "24:00", "12:30:45", "noon", "7", "12:00\n"],
     "amount_text": [None, "", "N/A", "$1,234.50", "$$2", "$1e3", " $5.0 ", "-$20", "$0", "$1.005"],
     "use_chip": [None, "", "yes", "Chip Read"],
-    "merchant_name": [None, "", ' "Odd", Ltd ', "two\nlines", "cr\r\nlf", "back\\", "Café", "😀", "～"],
+    "merchant_name": [None, "", ' "Odd", Ltd ', "a\nb", "a\r\nb", "back\\", "Café", "😀", "～"],
     "merchant_city": [None, "", " North"],
     "merchant_state": [None, "", "aa", " AA ", " "],
     "zip": [None, "", "#1"],
@@ -188,7 +188,7 @@ def _polls(draw):
 
 
 def _files(draw, payments):
-    texts = ["", "﻿", ",".join(RAW_FIELDS.values()), "User,User,Card\n1,2,3\n4\n\n,\n \n"]
+    texts = ["", "\ufeff", ",".join(RAW_FIELDS.values()), "User,User,Card\n1,2,3\n4\n\n,\n \n"]
     for size in (1, 5, 20, 40, 300):
         names = draw.sample(list(RAW_FIELDS), 15 if size > 5 else 13)
         text = io.StringIO()
@@ -197,8 +197,8 @@ def _files(draw, payments):
         for fields in draw.sample(payments, size):
             cells = [*(fields[name] for name in names), "a note", "stray"]
             writer.writerow(cells[: draw.choice([12] + [16] * 20 + [17])])
-        texts.append(draw.choice(["", "﻿"]) + text.getvalue())
+        texts.append(draw.choice(["", "\ufeff"]) + text.getvalue())
     return [
-        {"file_id": n, "file_name": "cards.csv", "landed_at": datetime(2024, 4, 1), "csv_text": text}
+        {"file_id": n, "file_name": "tx.csv", "landed_at": datetime(2024, 4, 1), "csv_text": text}
         for n, text in enumerate(texts + texts[-2:])
     ]

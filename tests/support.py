@@ -4,7 +4,6 @@ import json
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from decimal import Decimal
 from itertools import zip_longest
 
 import duckdb
@@ -60,8 +59,12 @@ def message(offset, arrival, body, partition=0):
     """A topic message. `body` is a payment, or else the payload itself."""
     if isinstance(body, dict):
         body = json.dumps({RAW_FIELDS[name]: value for name, value in body.items()})
-    payload = body.encode() if isinstance(body, str) else body
-    return {"log_offset": offset, "log_partition": partition, "ingest_ts": arrival, "payload": payload}
+    return {
+        "log_offset": offset,
+        "log_partition": partition,
+        "ingest_ts": arrival,
+        "payload": body.encode() if isinstance(body, str) else body,
+    }
 
 
 def rate_message(offset, rate, quoted_at=NOON, arrival=None, currency="USD"):
@@ -171,7 +174,8 @@ def _plain_rows(table):
 
 
 def _order(row):
-    return [(value is None, float(f"{value:.9e}") if type(value) is float else value) for value in row]
+    rounded = (float(f"{value:.9e}") if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in rounded]
 
 
 def _same(got, wanted):
