@@ -21,7 +21,7 @@ from cardlake.sources.catalog import ServingTable
 from cardlake.sources.files import follow_delivered_files, read_transactions_csv
 from cardlake.sources.lake import Lake
 from cardlake.sources.tables import follow_parquet
-from cardlake.sources.topics import MAX_PER_BATCH, open_topic
+from cardlake.sources.topics import BULK_MAX_PER_BATCH, MAX_PER_BATCH, open_topic
 from cardlake.streaming import alerts, counters
 from cardlake.streaming.ingest import TopicArchive, TransactionIngest
 from cardlake.streaming.publish import FilePublisher
@@ -58,7 +58,7 @@ def publish_rates(
 
 def follow_rates(spark: SparkSession, source: str, rates: str, interval: str | None = None) -> None:
     """Keep the table of valid rates, which the ingest and the backfill price from."""
-    messages = open_topic(spark, source).stream(max_per_batch=None)
+    messages = open_topic(spark, source).stream(BULK_MAX_PER_BATCH)
     RateLog(spark, rates).start(messages, interval).awaitTermination()
 
 

@@ -57,10 +57,10 @@ def compact(source: Lake, lake: VersionedTable, rows_per_file: int = COMPACT_ROW
 
     staged = lake.stage(arranged.drop("source_file"), arrange=False)
     expected = days.agg(*totals("rows_that_day")).first()[0]
-    written = staged.read().count()
+    written = lake.read_staged(staged).count()
     if written != expected:
         raise RowCountMismatch(f"{source.folder.path} has {expected} rows, its copy {written}.")
-    staged.replace()
+    lake.replace_by_staged(staged)
 
 
 def deduplicate(lake: VersionedTable) -> None:

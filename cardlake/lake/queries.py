@@ -11,7 +11,7 @@ from cardlake.operators.frames import present, small_frame
 from cardlake.schemas import TRANSACTION_KEY
 from cardlake.session import materialize, new_name, new_workspace
 from cardlake.sources.catalog import ServingTable, define_session_view
-from cardlake.sources.lake import Lake
+from cardlake.sources.lake import ROWS_PER_FILE, Lake
 from cardlake.sources.tables import archived_rates, lake_transactions, read_table
 
 _PLACE = ("merchant_city", "merchant_state", "zip")
@@ -68,13 +68,15 @@ def backfill_export_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(lake.read(), *TRANSACTION_KEY, "event_ts", *_PLACE, *priced)
 
 
-def compact_lake(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
-    """Land the stored batches as CSV in several loads, compact them, and list the new folders."""
+def compact_lake(spark: SparkSession, data_dir: str, files_per_day: int = 3) -> DataFrame:
+    """Land the stored rows as several CSV files a day, compact them, and list the new folders."""
     work = new_workspace(spark)
     tx = lake_transactions(spark, data_dir)
+    n_rows, n_days = tx.agg(F.count("*"), F.count_distinct("event_day")).first()
+    rows_per_file = n_rows // (files_per_day * max(n_days, 1))
     landing = Lake(spark, f"{work}/landing")
-    for load_no in range(n_loads):
-        landing.append(tx.where(F.pmod("batch_id", F.lit(n_loads)) == load_no))
+    landing.append(tx, min(max(rows_per_file, 1), ROWS_PER_FILE))
+
     lake = maintenance.typed_lake(spark, f"{work}/typed")
     maintenance.compact(landing, lake)
     return present(overviews.folder_contents(lake))

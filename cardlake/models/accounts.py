@@ -1,9 +1,8 @@
 """Pseudo-users: each account's own transactions, clustered apart from everyone else's.
 
-Ordinary accounts are clustered whole inside a task. Those too large for that are clustered all
-at once by joins and aggregations. Both ways follow the same steps, without randomness: begin with
-one centre, and in each pass move the centres to the means of their points, adding the
-worst-fitting point as a further centre while there are too few.
+An ordinary account is clustered inside a task, without randomness. Accounts too large for that
+start from the centres of a coarse grid over their points, and then make the same passes over all
+their points together, by joins and aggregations.
 """
 
 from itertools import count
@@ -14,14 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.values import known
+from cardlake.models import small_kmeans
 from cardlake.models.features import FEATURES, usable, weighted_points, with_features
-from cardlake.models.kmeans import MAX_PASSES, TOLERANCE
 from cardlake.models.segments import N_SEGMENTS
+from cardlake.models.small_kmeans import MAX_PASSES, TOLERANCE
 from cardlake.operators.joins import broadcast_if_small
 from cardlake.session import new_workspace, spill
 
 MAX_ROWS_IN_TASK = 1_000_000
 
+# In standard deviations.
+_CELL_WIDTH = 0.02
+
+_AXES = range(len(FEATURES))
 _SCHEMA = "row_id bigint, user_id string, n_segments int, segment int"
 
 
@@ -56,23 +60,11 @@ def _cluster_in_task(account: pa.Table, k: int) -> pa.Table:
     centred = points - weights @ points / len(values)
     deviations = np.sqrt(weights @ centred**2 / len(values))
     points = centred / np.where(np.ptp(points, axis=0) > 0, deviations, np.inf)
-    k = min(k, len(points))
-
-    centres = np.zeros((1, len(FEATURES)))
-    for n_passes in count(1):
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-        segments = distances.argmin(axis=1)
-        members = (segments == np.flatnonzero(np.bincount(segments))[:, None]) * weights
-        means = members @ points / members.sum(axis=1, keepdims=True)
-        if len(means) < k:
-            means = np.vstack([means, points[distances.min(axis=1).argmax()]])
-        elif n_passes >= MAX_PASSES or ((means - centres) ** 2).sum(axis=1).max() <= TOLERANCE**2:
-            break
-        centres = means
-
+    centres = small_kmeans.fit(points, weights, k)
+    segments = small_kmeans.squared_distances(points, centres).argmin(axis=1)
     return (
         account.select(["row_id", "user_id"])
-        .append_column("n_segments", pa.array(np.full(len(values), k, np.int32)))
+        .append_column("n_segments", pa.array(np.full(len(values), len(centres), np.int32)))
         .append_column("segment", pa.array(segments[point_of_row].astype(np.int32)))
     )
 
@@ -83,11 +75,7 @@ def _cluster_across_tasks(rows: DataFrame, k: int) -> DataFrame:
     scaled = rows.join(scales, "user_id").select("row_id", "user_id", _scaled().alias("point"))
     points = weighted_points(scaled, ["user_id", "point"])
 
-    accounts = points.groupBy("user_id").agg(
-        F.least(F.count("*"), F.lit(k)).cast("int").alias("n_segments"),
-        F.lit([[0.0] * len(FEATURES)]).alias("centres"),
-        F.lit(False).alias("is_done"),
-    )
+    accounts = _first_centres(points, k)
     for n_passes in count(1):
         accounts = spill(accounts, f"{workspace}/{n_passes}")
         unfinished = accounts.where(~F.col("is_done"))
@@ -98,6 +86,34 @@ def _cluster_across_tasks(rows: DataFrame, k: int) -> DataFrame:
     return _nearest(scaled, accounts).select("row_id", "user_id", "n_segments", "segment")
 
 
+def _first_centres(points: DataFrame, k: int) -> DataFrame:
+    """Cluster each account's grid cells. At variance 1, even a vast account fills few of them."""
+
+    def fit(cells: pa.Table) -> pa.Table:
+        means = np.array(cells["mean"].to_pylist())
+        centres = small_kmeans.fit(means, cells["weight"].to_numpy(), k)
+        account = {
+            "user_id": cells["user_id"][0].as_py(),
+            "n_segments": min(k, sum(cells["n_points"].to_pylist())),
+            "centres": centres.tolist(),
+        }
+        return pa.Table.from_pylist([account])
+
+    cell = [F.expr(f"floor(point[{axis}] / {_CELL_WIDTH}) AS cell_{axis}") for axis in _AXES]
+    return (
+        points.groupBy("user_id", *cell)
+        .agg(_mean_point(), F.sum("weight").alias("weight"), F.count("*").alias("n_points"))
+        .groupBy("user_id")
+        .applyInArrow(fit, "user_id string, n_segments bigint, centres array<array<double>>")
+        .withColumns({"n_segments": F.col("n_segments").cast("int"), "is_done": F.lit(False)})
+    )
+
+
+def _mean_point() -> Column:
+    means = [f"sum(point[{axis}] * weight) / sum(weight)" for axis in _AXES]
+    return F.array(*map(F.expr, means)).alias("mean")
+
+
 def _scales(rows: DataFrame) -> DataFrame:
     """Each account's mean and deviation per feature; the deviation of a constant is null."""
     measures = []
@@ -114,7 +130,7 @@ def _scaled() -> Column:
 
 
 def _squared_distance(one: Column, other: Column) -> Column:
-    steps = [one[axis] - other[axis] for axis in range(len(FEATURES))]
+    steps = [one[axis] - other[axis] for axis in _AXES]
     return sum(step * step for step in steps)
 
 
@@ -130,21 +146,27 @@ def _nearest(points: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _next_centres(points: DataFrame, accounts: DataFrame, must_stop: bool) -> DataFrame:
     """One pass for all accounts. Only an account's few segment means are ever gathered."""
-    axes = range(len(FEATURES))
-    mean = F.array(*[F.expr(f"sum(point[{axis}] * weight) / sum(weight)") for axis in axes])
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "mean", "size")))
     found = (
         _nearest(points, accounts)
         .groupBy("user_id", "segment")
-        .agg(mean.alias("mean"), F.min(F.struct(-F.col("distance"), "point")).alias("worst"))
+        .agg(
+            _mean_point(),
+            F.sum("weight").alias("size"),
+            F.min(F.struct(-F.col("distance"), "point")).alias("worst"),
+        )
         .groupBy("user_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("segment", "mean")))["mean"].alias("means"),
+            in_order["mean"].alias("means"),
+            in_order["size"].alias("sizes"),
             F.min("worst")["point"].alias("worst"),
         )
     )
     is_complete = F.array_size("means") == F.col("n_segments")
-    longest_move = F.array_max(F.zip_with("means", "centres", _squared_distance))
-    is_done = is_complete & ((longest_move <= TOLERANCE**2) | F.lit(must_stop))
+    moves = F.zip_with("means", "centres", _squared_distance)
+    excess = F.zip_with(moves, "sizes", lambda move, size: (move - TOLERANCE**2) * size)
+    has_converged = F.aggregate(excess, F.lit(0.0), lambda so_far, more: so_far + more) <= 0
+    is_done = is_complete & (has_converged | F.lit(must_stop))
     centres = (
         F.when(is_done, F.col("centres"))
         .when(is_complete, F.col("means"))

@@ -31,10 +31,9 @@ def weighted_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each different vector once, with the number of its rows as `weight`.
 
     Amounts, hours and flags have only so many combinations, so a fit scans the transactions once
-    and then iterates over far fewer points. They are sorted to make a seeded fit repeatable.
+    and then iterates over far fewer points.
     """
-    points = rows.groupBy(*columns).agg(F.count("*").alias("weight"))
-    return materialize(points.sortWithinPartitions(*columns))
+    return materialize(rows.groupBy(*columns).agg(F.count("*").alias("weight")))
 
 
 def weighted_sums(columns: Sequence[str]) -> list[Column]:

@@ -4,6 +4,7 @@ A trait is a short text such as `hours:1` or `error:card expired`. Traits come f
 fields, never from its label or position, so the same model scores batches and streams.
 """
 
+import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -25,6 +26,7 @@ MAX_TRAITS = 500
 PRIOR_STRENGTH = 2.0
 
 _MODEL_FILE = "scorecard.json"
+_ERROR = "error"
 _TERMINAL_FIELDS = {"use_chip", "errors"}
 
 
@@ -33,7 +35,7 @@ class Scorecard:
     """The log-odds of fraud: a base value, plus a weight for each trait that a payment has."""
 
     base: float
-    weights: dict[str, float]
+    weights: dict[str, dict[str, float]]
     uses_terminal: bool
 
     @classmethod
@@ -61,7 +63,10 @@ class Scorecard:
             standardization=False,
             tol=1e-4,
         ).fit(encoding.transform(cases))
-        weights = dict(sorted(zip(encoding.vocabulary, regression.coefficients.toArray().tolist())))
+        weights = {}
+        for trait, weight in sorted(zip(encoding.vocabulary, regression.coefficients.toArray())):
+            name, value = trait.split(":", 1)
+            weights.setdefault(name, {})[value] = float(weight)
         return cls(regression.intercept, weights, uses_terminal)
 
     @classmethod
@@ -75,17 +80,19 @@ class Scorecard:
 
     def score(self, tx: DataFrame) -> DataFrame:
         """Add `score`, the probability of fraud. It is never null, whatever fields are missing."""
-        weight_of = F.map_from_arrays(
-            F.lit(list(self.weights)).cast("array<string>"),
-            F.lit(list(self.weights.values())).cast("array<double>"),
-        )
-        log_odds = F.aggregate(
-            _traits(self.uses_terminal),
-            F.lit(self.base),
-            lambda so_far, trait: so_far + F.coalesce(weight_of[trait], F.lit(0.0)),
-        )
+        log_odds = F.lit(self.base)
+        for name, value in _trait_values(self.uses_terminal).items():
+            log_odds += self._weight(name, value)
+        if self.uses_terminal:
+            log_odds = F.aggregate(
+                _errors(), log_odds, lambda so_far, error: so_far + self._weight(_ERROR, error)
+            )
         return tx.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
+    def _weight(self, name: str, value: Column) -> Column:
+        by_value = F.from_json(F.lit(json.dumps(self.weights.get(name, {}))), "map<string,double>")
+        return F.coalesce(by_value[value], F.lit(0.0))
+
 
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row with the counts and `roc_auc`: how often a fraud outscores an honest payment.
@@ -101,6 +108,16 @@ def score_quality(scored: DataFrame) -> DataFrame:
 
 
 def _traits(uses_terminal: bool) -> Column:
+    """All traits of a row, as texts of the form `name:value`."""
+    values = _trait_values(uses_terminal)
+    traits = F.array(*[F.concat(F.lit(f"{name}:"), value) for name, value in values.items()])
+    if not uses_terminal:
+        return traits
+    errors = F.transform(_errors(), lambda error: F.concat(F.lit(f"{_ERROR}:"), error))
+    return F.concat(traits, errors)
+
+
+def _trait_values(uses_terminal: bool) -> dict[str, Column]:
     """Hours and sizes come in fine and coarse bands, so that thin bands borrow from neighbours."""
     hour = hour_of_day()
     size = F.floor(F.log2(F.abs("amount_usd") + 1))
@@ -114,10 +131,8 @@ def _traits(uses_terminal: bool) -> Column:
     }
     if uses_terminal:
         values |= {"reading": F.lower("use_chip"), "any error": error_flag()}
-    traits = F.array(
-        *[F.concat_ws(":", F.lit(name), value.cast("string")) for name, value in values.items()]
-    )
-    if not uses_terminal:
-        return traits
-    errors = F.transform(error_types(), lambda error: F.concat(F.lit("error:"), error))
-    return F.concat(traits, F.coalesce(errors, F.array()))
+    return {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in values.items()}
+
+
+def _errors() -> Column:
+    return F.coalesce(error_types(), F.array())

@@ -1,0 +1,71 @@
+"""k-means for a bounded set of weighted points: one account, or a coarse summary of many rows."""
+
+from itertools import count
+
+import numpy as np
+from numpy.random import Generator
+from numpy.typing import ArrayLike
+
+MAX_PASSES = 100
+
+# A fit has converged once the typical point's centre moves less than this, in standard deviations.
+TOLERANCE = 1e-3
+
+# Squared distances below this are rounding noise.
+SAME_POINT = 1e-24
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row for each point and a column for each centre."""
+    steps = points[:, None] - centres
+    return np.einsum("pca,pca->pc", steps, steps)
+
+
+def fit(
+    points: np.ndarray, weights: np.ndarray, k: int, centres: np.ndarray | None = None
+) -> np.ndarray:
+    """Up to `k` centres, each of them nearest to at least one point.
+
+    Each pass moves the centres to the means of their points, and adds the worst-fitting point as
+    a further centre while there are too few. Without `centres` it begins with a single one.
+    """
+    centres = np.zeros_like(points[:1]) if centres is None else centres
+    for n_passes in count(1):
+        distances = squared_distances(points, centres)
+        segments = distances.argmin(axis=1)
+        members = (segments == np.flatnonzero(np.bincount(segments))[:, None]) * weights
+        sizes = members.sum(axis=1)
+        means = members @ points / sizes[:, None]
+        misfits = distances.min(axis=1)
+        if len(means) < k and misfits.max() > SAME_POINT:
+            means = np.vstack([means, points[misfits.argmax()]])
+        elif len(means) < k:
+            return means
+        elif n_passes >= MAX_PASSES or has_converged(centres, means, sizes):
+            return centres
+        centres = means
+
+
+def best_fit(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int, n_starts: int = 10
+) -> np.ndarray:
+    """The cheapest of several fits, each from its own k-means++ seeding."""
+    draw = np.random.default_rng(seed)
+    fits = [fit(points, weights, k, _seeds(points, weights, k, draw)) for _ in range(n_starts)]
+    return min(fits, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
+
+
+def has_converged(before: ArrayLike, after: ArrayLike, sizes: ArrayLike) -> bool:
+    """Whether all centres are still there, and have on average all but stopped."""
+    if len(before) != len(after):
+        return False
+    moves = (np.subtract(after, before) ** 2).sum(axis=1)
+    return bool(moves @ sizes <= TOLERANCE**2 * np.sum(sizes))
+
+
+def _seeds(points: np.ndarray, weights: np.ndarray, k: int, draw: Generator) -> np.ndarray:
+    chosen, odds = [], weights
+    while len(chosen) < k and odds.any():
+        chosen.append(draw.choice(len(points), p=odds / odds.sum()))
+        odds = weights * squared_distances(points, points[chosen]).min(axis=1)
+    return points[chosen]

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.operators.joins import join_on
 from cardlake.session import new_workspace, spill
 
 
@@ -34,7 +35,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's higher neighbours to its lowest one."""
     shortcuts = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(shortcuts, "low", "left").select(
+    return join_on(edges, shortcuts, ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
@@ -43,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        join_on(edges, _lowest_neighbours(edges), ["high"], "inner")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

@@ -38,7 +38,7 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     """A few computed rows, such as model parameters. Sent as Arrow, they need no Python worker."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
-    return spark.createDataFrame(table).coalesce(1)
+    return spark.createDataFrame(table)
 
 
 def top_rows(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:

@@ -9,12 +9,16 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from cardlake.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.cardlake.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns, with nulls equal."""
+    """An inner, left, semi or anti join on equally named columns, with nulls equal.
+
+    It is also the join for hot keys. Spark splits a skewed partition only if both sides are
+    shuffled for the join itself, and a plain join would reuse the layout of an aggregate instead.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -16,8 +16,9 @@ from cardlake.operators.ordered import running_max, scan_in_order
 from cardlake.schemas import DEFAULT_RATE, PAYMENT_CURRENCY, POSITION, RATE_TYPE
 from cardlake.session import materialize
 
-# Quoted minutes are searched in two steps, block and then minute, to keep both lists short.
-_BLOCK = timedelta(hours=6)
+# A quoted minute is looked for close to the event first, so that few rows read a long list.
+_NEAR_BLOCK = timedelta(minutes=15)
+_WIDE_BLOCK = timedelta(hours=6)
 
 
 def convert_currency(tx: DataFrame, rate: Column | Decimal | int) -> DataFrame:
@@ -26,15 +27,26 @@ def convert_currency(tx: DataFrame, rate: Column | Decimal | int) -> DataFrame:
     return tx.withColumn("exchange_rate", exchange_rate).withColumn("amount_vnd", vnd_amount())
 
 
-def latest_rate(rates: DataFrame) -> Decimal:
-    """The dollar rate that is last in the log, whatever its quote time, or the default."""
-    last = dollar_rates(rates).orderBy(F.desc("log_offset")).select("rate").first()
-    return last.rate if last else Decimal(DEFAULT_RATE)
+class LatestRate:
+    """The dollar rate that is last in a growing log, whatever its quote time, or the default."""
+
+    def __init__(self) -> None:
+        self._rate = Decimal(DEFAULT_RATE)
+        self._offset: int | None = None
+
+    def update(self, rates: DataFrame) -> Decimal:
+        """Look for a newer rate. Files that hold only older offsets are skipped."""
+        newer = dollar_rates(rates)
+        if self._offset is not None:
+            newer = newer.where(F.col("log_offset") > self._offset)
+        if last := newer.orderBy(F.desc("log_offset")).select("rate", "log_offset").first():
+            self._rate, self._offset = last
+        return self._rate
 
 
 def at_latest_rate(tx: DataFrame, rates: DataFrame) -> DataFrame:
     """Price all transactions at the current rate."""
-    return convert_currency(tx, latest_rate(rates))
+    return convert_currency(tx, LatestRate().update(rates))
 
 
 def at_historical_rate(tx: DataFrame, rates: DataFrame) -> DataFrame:
@@ -44,10 +56,11 @@ def at_historical_rate(tx: DataFrame, rates: DataFrame) -> DataFrame:
     minutes, so the as-of search runs once per minute that occurs rather than once per
     transaction, and the transactions meet its result in a plain equi-join.
     """
+    event_minutes = tx.select(F.col("event_ts").alias("minute")).distinct()
     timeline = (
         _quotes(rates)
         .select("minute", "quote")
-        .unionByName(tx.select(F.col("event_ts").alias("minute")), allowMissingColumns=True)
+        .unionByName(event_minutes, allowMissingColumns=True)
         .groupBy("minute")
         .agg(F.max("quote").alias("quote"))
     )
@@ -69,7 +82,7 @@ def at_rate_known_on_arrival(messages: DataFrame, rates: DataFrame) -> DataFrame
     """
     quotes = materialize(_quotes(rates))
     mixed = (
-        _with_quoted_minute(messages, quotes)
+        materialize(_with_quoted_minute(messages, quotes))
         .withColumn("_is_message", F.lit(True))
         .unionByName(quotes.withColumn("_is_message", F.lit(False)), allowMissingColumns=True)
     )
@@ -103,38 +116,43 @@ def _quotes(rates: DataFrame) -> DataFrame:
 
 def _with_quoted_minute(messages: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add the latest `minute` up to the event time for which a quote had arrived."""
-    blocks = broadcast_if_small(
-        quotes.groupBy(F.col("minute").alias("at"))
-        .agg(F.min("ingest_ts").alias("known_since"))
-        .groupBy(slot_number("at", _BLOCK).alias("block"))
-        .agg(
-            F.collect_list(F.struct("at", "known_since")).alias("minutes"),
-            F.min("known_since").alias("known_since"),
+    minutes = quotes.groupBy(F.col("minute").alias("at")).agg(F.min("ingest_ts").alias("known_at"))
+    near, wide = _blocks(minutes, _NEAR_BLOCK), _blocks(minutes, _WIDE_BLOCK)
+    own_block = slot_number("event_ts", _WIDE_BLOCK)
+
+    rows = messages.withColumn("minute", F.lit(None))
+    rows = _search(rows, near, slot_number("event_ts", _NEAR_BLOCK))
+    rows = _search(rows, wide, own_block)
+
+    # One entry per block of history, however many quotes there are.
+    calendar = wide.agg(F.collect_list(F.struct(F.col("block").alias("at"), "known_at")))
+    rows = rows.withColumns({"calendar": calendar.scalar(), "own_block": own_block})
+    earlier_block = _latest_known("calendar", F.col("own_block") - 1)
+    rows = _search(rows, wide, F.when(F.col("own_block").isNotNull(), earlier_block))
+    return rows.drop("calendar", "own_block")
+
+
+def _blocks(minutes: DataFrame, width: timedelta) -> DataFrame:
+    """The quoted minutes of each block of time, and when the first of them became known."""
+    return broadcast_if_small(
+        minutes.groupBy(slot_number("at", width).alias("block")).agg(
+            F.collect_list(F.struct("at", "known_at")).alias("minutes"),
+            F.min("known_at").alias("known_at"),
         )
     )
-    # One entry per six hours of history, however many quotes there are.
-    calendar = blocks.agg(F.collect_list(F.struct(F.col("block").alias("at"), "known_since")))
 
-    def latest_known(entries: Column, up_to: Column) -> Column:
-        known = F.filter(
-            entries,
-            lambda entry: (entry["at"] <= up_to) & (entry["known_since"] <= F.col("ingest_ts")),
-        )
-        return F.array_max(known["at"])
-
-    def search(rows: DataFrame) -> DataFrame:
-        found = F.coalesce("minute", latest_known(F.col("minutes"), F.col("event_ts")))
-        return (
-            rows.join(blocks.select("block", "minutes"), "block", "left")
-            .withColumn("minute", found)
-            .drop("block", "minutes")
-        )
 
-    own_block = slot_number("event_ts", _BLOCK)
-    earlier_block = F.when(F.col("minute").isNull(), latest_known(F.col("calendar"), own_block - 1))
-    nearby = search(messages.withColumns({"minute": F.lit(None), "block": own_block}))
-    return search(
-        nearby.withColumn("calendar", calendar.scalar())
-        .withColumn("block", earlier_block)
-        .drop("calendar")
+def _search(rows: DataFrame, blocks: DataFrame, block: Column) -> DataFrame:
+    """Let the rows that have no `minute` yet look for it in one block each."""
+    return (
+        rows.withColumn("block", F.when(F.col("minute").isNull(), block))
+        .join(blocks.select("block", "minutes"), "block", "left")
+        .withColumn("minute", F.coalesce("minute", _latest_known("minutes", F.col("event_ts"))))
+        .drop("block", "minutes")
     )
+
+
+def _latest_known(entries: str, up_to: Column) -> Column:
+    arrival = F.col("ingest_ts")
+    known = F.filter(entries, lambda entry: (entry["at"] <= up_to) & (entry["known_at"] <= arrival))
+    return F.array_max(known["at"])

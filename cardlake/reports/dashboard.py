@@ -109,7 +109,7 @@ class DailySummary:
 
 
 def _define_view(table: VersionedTable, summary: str, view: str) -> None:
-    if locations := table.locations(summary):
+    if locations := table.locations([summary]):
         select = f"SELECT * FROM parquet.`{locations[0]}`"
     else:
         columns = table.read().drop("report_name").dtypes

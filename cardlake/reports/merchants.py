@@ -122,15 +122,11 @@ def fraud_linked_groups(tx: DataFrame, min_shared: int = 2) -> DataFrame:
         .groupBy("node")
         .agg(F.count("*").alias("n_links"))
     )
-    return (
-        members.join(degrees, "node")
-        .join(sizes, "component")
-        .select(
-            F.when(is_user, "user").otherwise("merchant").alias("member_type"),
-            F.substr("node", F.lit(2)).alias("member_name"),
-            F.substr("component", F.lit(2)).alias("group_id"),
-            "n_users",
-            "n_merchants",
-            "n_links",
-        )
+    return join_on(members.join(degrees, "node"), sizes, ["component"], "inner").select(
+        F.when(is_user, "user").otherwise("merchant").alias("member_type"),
+        F.substr("node", F.lit(2)).alias("member_name"),
+        F.substr("component", F.lit(2)).alias("group_id"),
+        "n_users",
+        "n_merchants",
+        "n_links",
     )

@@ -16,10 +16,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For sessions that the library starts. They keep a long-running stream of small batches quick:
+# old checkpoints go away, generated code stays compiled, and a batch's files are written in
+# parallel.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

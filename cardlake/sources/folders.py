@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The files of a batch are named with this and the batch number, so that names sort by batch.
+BATCH_PREFIX = "batch-"
+
 
 class Folder:
     """A folder and the few operations on it that Spark's readers and writers lack."""
@@ -115,22 +118,15 @@ class BatchFolder(Folder):
     twice, nor as a mix of two attempts, and the folder stays readable by any engine.
     """
 
-    FILE_PREFIX = "batch-"
-
-    @classmethod
-    def file_prefix(cls, batch_no: int) -> str:
-        """How the names of a batch's files begin. Names sort by batch."""
-        return f"{cls.FILE_PREFIX}{batch_no:012d}"
-
     def last_batch(self) -> int | None:
         """The greatest batch that is completely in place."""
         note = (self / "_batches").last("*.done")
-        return int(note.removeprefix(self.FILE_PREFIX).removesuffix(".done")) if note else None
+        return int(note.removeprefix(BATCH_PREFIX).removesuffix(".done")) if note else None
 
     def add_batch(self, batch_no: int, write: Callable[[str], None], depth: int = 0) -> None:
         """Add what `write` puts at the path it is given, `depth` folder levels deep."""
         notes = self / "_batches"
-        batch = self.file_prefix(batch_no)
+        batch = _batch_name(batch_no)
         if notes.has(f"{batch}.done"):
             return
 
@@ -147,3 +143,14 @@ class BatchFolder(Folder):
         notes.move(f"{batch}.staged", f"{batch}.done")
         if attempt:
             attempt.remove()
+
+
+def up_to_batch(last_batch: int | None) -> str:
+    """A SQL condition that makes a scan of a `BatchFolder` skip the files of later batches."""
+    first_hidden = _batch_name(0 if last_batch is None else last_batch + 1)
+    file = "_metadata.file_name"
+    return f"NOT startswith({file}, '{BATCH_PREFIX}') OR {file} < '{first_hidden}'"
+
+
+def _batch_name(batch_no: int) -> str:
+    return f"{BATCH_PREFIX}{batch_no:012d}"

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from cardlake.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA
 from cardlake.sources.folders import BatchFolder, Folder
 
+# Small batches keep a live job's delay short; large files and batches suit a backlog.
 MAX_PER_BATCH = 10_000
 BULK_MESSAGES_PER_FILE = 2_000_000
+BULK_MAX_PER_BATCH = 2000 * BULK_MESSAGES_PER_FILE
 
 _KAFKA_SCHEME = "kafka://"
 _TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*c(\d+)\.")
@@ -27,7 +29,7 @@ class Topic(Protocol):
     # The storage that a publishing job must have to itself.
     folders: tuple[Folder, ...]
 
-    def stream(self, max_per_batch: int | None = MAX_PER_BATCH) -> DataFrame:
+    def stream(self, max_per_batch: int = MAX_PER_BATCH) -> DataFrame:
         """Follow the topic from its first message."""
 
     def read(self) -> DataFrame:
@@ -62,7 +64,7 @@ class KafkaTopic:
         """The connector's settings for writing."""
         return {"topic": self.name, "kafka.acks": "all", **self._options}
 
-    def stream(self, max_per_batch: int | None = MAX_PER_BATCH) -> DataFrame:
+    def stream(self, max_per_batch: int = MAX_PER_BATCH) -> DataFrame:
         """Follow the topic from its first message."""
         options = self.source_options(max_per_batch)
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
@@ -89,17 +91,18 @@ class FolderTopic:
         self.folders = (self.folder,)
         self.messages_per_file = self.folder.settle_note("_messages_per_file", messages_per_file)
 
-    def stream(self, max_per_batch: int | None = MAX_PER_BATCH) -> DataFrame:
+    def stream(self, max_per_batch: int = MAX_PER_BATCH) -> DataFrame:
         """Follow the topic from its first message."""
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
-        if max_per_batch is not None:
-            if max_per_batch < self.messages_per_file:
-                raise ValueError(
-                    f"Batches of {max_per_batch} are smaller than this topic's files, "
-                    f"which hold up to {self.messages_per_file} messages."
-                )
-            reader = reader.option("maxFilesPerTrigger", max_per_batch // self.messages_per_file)
-        return reader.parquet(self.folder.path)
+        if max_per_batch < self.messages_per_file:
+            raise ValueError(
+                f"Batches of {max_per_batch} are smaller than this topic's files, "
+                f"which hold up to {self.messages_per_file} messages."
+            )
+        return (
+            self.spark.readStream.schema(MESSAGE_SCHEMA)
+            .option("maxFilesPerTrigger", max_per_batch // self.messages_per_file)
+            .parquet(self.folder.path)
+        )
 
     def read(self) -> DataFrame:
         """The messages that are in the topic now."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardlake.operators.frames import small_frame
 from cardlake.operators.joins import join_on
 from cardlake.session import cached
 from cardlake.sources.files import READ_OPTIONS, WRITE_OPTIONS
@@ -19,21 +20,33 @@ from cardlake.sources.folders import Folder, OwnFolder
 
 ROWS_PER_FILE = 5_000_000
 
+# A stream's appends are merged into one folder whenever this many have come together.
+APPENDS_PER_MERGE = 100
+
 # Readers that started on an older version have this many further writes in which to finish.
 KEPT_VERSIONS = 20
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE_TABLE = ""
 
 # What makes a write take effect only once: a stream's rising batch number, or a load's name.
 WriteId = int | str | None
 
 
-@dataclass
+@dataclass(frozen=True)
+class StagedRows:
+    """Rows that are written but not yet part of their table."""
+
+    location: OwnFolder
+    folders: list[str]
+    schema: StructType
+
+
+@dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+    unmerged: list[str] = field(default_factory=list)
     last_batch: int = -1
     loads: list[str] = field(default_factory=list)
 
@@ -61,6 +74,7 @@ class VersionedTable:
         self.file_format = file_format
         self._schema = StructType.fromDDL(schema) if schema else None
         self._notes = self.folder / "_versions"
+        self._known = _Version()
         self._last_used: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
@@ -77,33 +91,43 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema) if version.schema else self._schema
         if schema is None:
             raise FileNotFoundError(f"No table has been written at {self.folder.path}.")
-        return self._read(schema, self._paths(version, partitions))
+        return self._read(schema, _folders_of(version, partitions))
 
-    def locations(self, partition: str) -> list[str]:
-        """The plain Parquet folders that hold a partition now."""
-        return self._paths(self._current(), [partition])
+    def locations(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The plain folders of data files that make up the table now, for other tools to read."""
+        return self._paths(_folders_of(self._current(), partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` fall into."""
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions that `rows` fall into, if the table has partitions."""
         if not self.partition_by:
-            return [_WHOLE_TABLE]
+            return None
         name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
-        return [row[0] for row in rows.select(name).distinct().collect()]
+        return {row[0] for row in rows.select(name).distinct().collect()}
 
     def append(self, rows: DataFrame, write_id: WriteId = None) -> None:
         """Add rows."""
-        if not self.has(write_id):
-            self.stage(rows).append(write_id)
+        base = self._current()
+        if not base.has(write_id):
+            staged = self.stage(rows)
+            unmerged = [*base.unmerged, staged.location.name]
+            self._publish(base, base.folders, staged, write_id, unmerged)
+            if len(unmerged) >= APPENDS_PER_MERGE:
+                self._merge_appends()
 
     def replace(self, rows: DataFrame, write_id: WriteId = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        if not self.has(write_id):
-            self.stage(rows).replace(write_id)
+        base = self._current()
+        if not base.has(write_id):
+            self._publish(base, [], self.stage(rows), write_id)
 
     def replace_partitions(self, rows: DataFrame, write_id: WriteId = None) -> None:
         """Replace the partitions that `rows` fall into and leave the others as they are."""
-        if not self.has(write_id):
-            self.stage(rows).replace_partitions(write_id)
+        base = self._current()
+        if not base.has(write_id):
+            staged = self.stage(rows)
+            replaced = set(map(_partition, staged.folders))
+            kept = [folder for folder in base.folders if _partition(folder) not in replaced]
+            self._publish(base, kept, staged, write_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], write_id: WriteId = None) -> None:
         """Insert `changes`, in place of any stored rows with the same keys."""
@@ -112,7 +136,7 @@ class VersionedTable:
             unchanged = join_on(stored, changes.select(*keys), keys, "anti")
             self.replace_partitions(unchanged.unionByName(changes), write_id)
 
-    def stage(self, rows: DataFrame, arrange: bool = True) -> "StagedRows":
+    def stage(self, rows: DataFrame, arrange: bool = True) -> StagedRows:
         """Write rows where readers do not see them yet.
 
         `arrange` gathers each partition's rows into few files, splitting large partitions.
@@ -124,76 +148,87 @@ class VersionedTable:
         target = self.folder.new_child("write=")
         options = {"maxRecordsPerFile": ROWS_PER_FILE, **WRITE_OPTIONS[self.file_format]}
         rows.write.save(target.path, self.file_format, partitionBy=self.partition_by, **options)
-        return StagedRows(self, target, rows.schema)
+        pattern = f"{target.name}/*=*" if self.partition_by else target.name
+        return StagedRows(target, self.folder.glob(pattern), rows.schema)
+
+    def read_staged(self, staged: StagedRows) -> DataFrame:
+        """Staged rows as they are stored, to check them before they take over."""
+        return self._read(staged.schema, staged.folders)
+
+    def replace_by_staged(self, staged: StagedRows) -> None:
+        """Make staged rows the whole table."""
+        self._publish(self._current(), [], staged)
+
+    def _merge_appends(self) -> None:
+        base = self._current()
+        small = [folder for folder in base.folders if _write(folder) in base.unmerged]
+        kept = [folder for folder in base.folders if _write(folder) not in base.unmerged]
+        rows = self._read(StructType.fromJson(base.schema), small)
+        self._publish(base, kept, self.stage(rows.hint("rebalance")))
 
     def _current(self) -> _Version:
-        note = self._notes.last("*.json")
-        return _Version(**self._notes.read_note(note)) if note else _Version()
+        """The notes are listed only when another writer has added one."""
+        if self._notes.has(_note_name(self._known.number + 1)):
+            self._known = _Version(**self._notes.read_note(self._notes.last("*.json")))
+        return self._known
 
-    def _paths(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
-        wanted = version.folders if partitions is None else partitions
-        folders = (folder for name in wanted for folder in version.folders.get(name, []))
+    def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.folder.path}/{folder}" for folder in folders]
 
-    def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
-        if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema.toNullable().toDDL())
         options = {"basePath": self.folder.path, **READ_OPTIONS[self.file_format]}
-        return self.spark.read.load(paths, self.file_format, schema, **options).select(schema.names)
-
-    def _commit(self, version: _Version, written: OwnFolder) -> None:
-        """Publish a version, then remove this object's own writes that are long out of use."""
-        self._notes.write_note(f"{version.number:012d}.json", asdict(version))
-        self._last_used[written] = version.number
-        in_use = {path.split("/")[0] for paths in version.folders.values() for path in paths}
-        for folder, last_used in list(self._last_used.items()):
-            if folder.name in in_use:
-                self._last_used[folder] = version.number
-            elif version.number - last_used > KEPT_VERSIONS:
-                folder.remove()
-                del self._last_used[folder]
+        stored = self.spark.read.load(self._paths(folders), self.file_format, schema, **options)
+        return stored.select(schema.names)
 
-
-class StagedRows:
-    """Rows that are written but not yet part of their table, so they can still be checked."""
-
-    def __init__(self, table: VersionedTable, folder: OwnFolder, schema: StructType):
-        self._table = table
-        self._folder = folder
-        self._schema = schema
-        self._base = table._current()
-        if table.partition_by:
-            names = folder.glob(f"{table.partition_by}=*")
-            self._folders = {name.split("=")[1]: [f"{folder.name}/{name}"] for name in names}
-        else:
-            self._folders = {_WHOLE_TABLE: [folder.name]}
-
-    def read(self) -> DataFrame:
-        """The rows as stored."""
-        return self._table._read(self._schema, [self._folder.path] if self._folders else [])
-
-    def append(self, write_id: WriteId = None) -> None:
-        """Add the rows to the table."""
-        stored = self._base.folders
-        grown = {name: stored.get(name, []) + added for name, added in self._folders.items()}
-        self._publish(stored | grown, write_id)
-
-    def replace(self, write_id: WriteId = None) -> None:
-        """Make the rows the whole table."""
-        self._publish(self._folders, write_id)
-
-    def replace_partitions(self, write_id: WriteId = None) -> None:
-        """Let the rows take the place of the partitions that they fall into."""
-        self._publish(self._base.folders | self._folders, write_id)
-
-    def _publish(self, folders: dict[str, list[str]], write_id: WriteId) -> None:
-        base = self._base
+    def _publish(
+        self,
+        base: _Version,
+        kept: list[str],
+        staged: StagedRows,
+        write_id: WriteId = None,
+        unmerged: Sequence[str] = (),
+    ) -> None:
+        """Write the version after `base`. This fails if another writer has done so meanwhile."""
         version = _Version(
             number=base.number + 1,
-            schema=self._schema.jsonValue(),
-            folders=folders,
+            schema=staged.schema.jsonValue(),
+            folders=kept + staged.folders,
+            unmerged=list(unmerged),
             last_batch=write_id if isinstance(write_id, int) else base.last_batch,
             loads=[*base.loads, write_id] if isinstance(write_id, str) else base.loads,
         )
-        self._table._commit(version, self._folder)
+        self._notes.write_note(_note_name(version.number), asdict(version))
+        self._known = version
+        self._last_used[staged.location] = version.number
+        self._remove_own_old_writes(version)
+
+    def _remove_own_old_writes(self, version: _Version) -> None:
+        in_use = set(map(_write, version.folders))
+        for location, last_used in list(self._last_used.items()):
+            if location.name in in_use:
+                self._last_used[location] = version.number
+            elif version.number - last_used > KEPT_VERSIONS:
+                location.remove()
+                del self._last_used[location]
+
+
+def _note_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _folders_of(version: _Version, partitions: Collection[str] | None) -> list[str]:
+    if partitions is None:
+        return version.folders
+    return [folder for folder in version.folders if _partition(folder) in partitions]
+
+
+def _write(folder: str) -> str:
+    """The first part of a folder such as `write=1f3a/event_day=2024-02-01`."""
+    return folder.partition("/")[0]
+
+
+def _partition(folder: str) -> str:
+    """The partition value in such a folder; empty if there is none."""
+    return folder.partition("/")[2].partition("=")[2]

@@ -11,8 +11,9 @@ from cardlake.functions.measures import if_fraud, n_fraud, total, totals
 from cardlake.functions.transactions import fraud_flag, vnd_amount
 from cardlake.operators.curate import curate, dated, with_event_columns
 from cardlake.operators.decode import decodable_transactions
-from cardlake.operators.dedup import distinct_keys, distinct_transactions
+from cardlake.operators.dedup import distinct_keys, distinct_transactions, key_hash
 from cardlake.operators.frames import empty_text_as_null
+from cardlake.operators.joins import broadcast_if_small, join_on
 from cardlake.operators.pricing import at_latest_rate
 from cardlake.schemas import ARRIVAL_ORDER, TRANSACTION_KEY, schema_of
 from cardlake.session import materialize
@@ -63,7 +64,7 @@ class LakeMerge(StreamJob):
         merged = (
             self.lake.read(self.lake.partitions_of(rows))
             .unionByName(arrivals, allowMissingColumns=True)
-            .groupBy(*_DATED_KEY)
+            .groupBy(key_hash(), *_DATED_KEY)
             .agg(
                 F.max(F.struct(*ARRIVAL_ORDER, "fraud_label")).alias("last"),
                 F.max(F.struct("from_history", *ARRIVAL_ORDER, *kept)).alias("base"),
@@ -118,9 +119,11 @@ class CombinedTotals(StreamJob):
             .where(F.col("event_day").isin(days))
             .withColumnRenamed("is_fraud", "was_fraud")
         )
+        batch_keys = broadcast_if_small(rows.select(*TRANSACTION_KEY).distinct())
         is_new = F.col("was_fraud").isNull()
         news = materialize(
-            counted.unionByName(rows, allowMissingColumns=True)
+            join_on(counted, batch_keys, TRANSACTION_KEY, "semi")
+            .unionByName(rows, allowMissingColumns=True)
             .groupBy(*_DATED_KEY)
             .agg(F.max("was_fraud").alias("was_fraud"), F.max("is_fraud").alias("is_fraud"))
             .where(is_new | (F.col("is_fraud") > F.col("was_fraud")))

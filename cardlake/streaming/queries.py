@@ -86,7 +86,7 @@ def ingest_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_workspace(spark)
     locations = (f"{work}/lake", f"{work}/job")
     messages = _messages(spark, data_dir)
-    crash_after_batch(MessageJournal(spark, *locations), messages)
+    crash_after_batch(MessageJournal(spark, *locations), messages, batch_no=1)
     MessageJournal(spark, *locations).run(messages)
     journal = MessageJournal(spark, *locations).run(messages)
     return present(journal.lake.read(), *POSITION, "date_text", "amount_usd", "is_fraud")
@@ -98,7 +98,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, f"{work}/lake")
     ingest = TransactionIngest(lake, f"{work}/job", _all_rates(spark, data_dir))
     messages = _messages(spark, data_dir)
-    crash_after_batch(ingest, messages)
+    crash_after_batch(ingest, messages, batch_no=1)
     ingest.run(messages)
     return present(distinct_transactions(lake.read().select(*LAKE_FIELDS)))
 

@@ -10,7 +10,7 @@ from cardlake.schemas import LAKE_FIELDS
 from cardlake.session import new_name
 from cardlake.sources.lake import Lake
 from cardlake.sources.tables import archived_rates, lake_transactions
-from cardlake.sources.versioned import StagedRows, VersionedTable
+from cardlake.sources.versioned import VersionedTable
 from tests.support import (
     NOON,
     after,
@@ -59,7 +59,7 @@ def test_a_compacted_lake_that_lost_rows_does_not_take_over(spark, lake, tmp_pat
     maintenance.compact(landing, lake)
     landing.append(priced(spark, [payment()]))
 
-    monkeypatch.setattr(StagedRows, "read", lambda _: spark.range(1))
+    monkeypatch.setattr(VersionedTable, "read_staged", lambda *_: spark.range(1))
     with pytest.raises(maintenance.RowCountMismatch):
         maintenance.compact(landing, lake)
     assert (lake.read().count(), landing.read().count()) == (1, 2)

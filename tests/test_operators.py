@@ -15,7 +15,7 @@ from cardlake.operators.curate import curate
 from cardlake.operators.decode import decode_transactions
 from cardlake.operators.dedup import distinct_transactions
 from cardlake.operators.frames import small_frame
-from cardlake.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from cardlake.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_on
 from tests.support import (
     NOON,
     after,
@@ -110,6 +110,23 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark):
             assert join in physical_plan(spark.range(10**9).join(broadcast_if_small(lookup), "id"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_hot_key_of_a_shuffle_join_is_split(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, id, 0) AS key")
+    lookup = rows.groupBy("key").count()
+    tiny_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with settings(spark, tiny_partitions):
+        for joined in (
+            join_on(rows, lookup, ["key"], "left"),
+            rows.join(broadcast_if_small(lookup), "key"),
+        ):
+            assert len(joined.collect()) == 60_000
+            assert "skew=true" in physical_plan(joined)
+
+
 def test_the_surviving_copy_is_one_whole_row(spark):
     copies = [
         payment(merchant_city="A", zip="1"),
@@ -129,8 +146,11 @@ def test_a_run_survives_a_gap_of_exactly_an_hour(spark):
 
 def test_the_latest_rate_goes_by_log_order(spark):
     log = [rate_message(1, 24100), rate_message(2, 24200, after(days=-9)), rate_message(3, 0)]
-    assert pricing.latest_rate(rates_of(spark, [*log, rate_message(4, 1, currency="EUR")])) == 24200
-    assert pricing.latest_rate(rates_of(spark, [])) == 25000
+    log.append(rate_message(4, 1, currency="EUR"))
+    latest = pricing.LatestRate()
+    seen = [latest.update(rates_of(spark, log[:n])) for n in range(5)]
+    assert seen == [25000, 24100, 24200, 24200, 24200]
+    assert pricing.LatestRate().update(rates_of(spark, log)) == 24200
 
 
 def test_the_historical_rate_reaches_across_centuries(spark):

@@ -100,7 +100,7 @@ def test_a_half_placed_batch_is_hidden_and_then_completed(spark, lake, serving,
     stop_during_batch(lake, three_days, 1, monkeypatch)
     serving.refresh()
     assert serving.row_count() == 2
-    assert values(serving.rows(), "user_id") == ["first"]
+    assert values(serving.rows(), "user_id") == values(lake.read(), "user_id") == ["first"]
 
     lake.append_batch(three_days.withColumn("user_id", F.lit("retried")), 1)
     serving.refresh()
@@ -138,10 +138,10 @@ def test_writes_with_a_known_id_change_nothing(table):
 
 def test_an_upsert_matches_null_keys_and_skips_other_partitions(table):
     table.replace(rows(table, ("a", "x", 1), (None, None, 2), (None, "y", 3)))
-    untouched = table.locations("a")
+    untouched = table.locations(["a"])
     table.upsert(rows(table, (None, None, 20), ("b", "z", 4)), ["key"])
     assert contents(table) == [("a", "x", 1), ("b", "z", 4), (None, "y", 3), (None, None, 20)]
-    assert table.locations("a") == untouched
+    assert table.locations(["a"]) == untouched
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
@@ -151,12 +151,25 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert contents(table) == [("a", "x", 1)]
 
 
-def test_the_slower_of_two_writers_fails(table):
-    slower = table.stage(rows(table, ("a", "slower", 1)))
-    table.append(rows(table, ("a", "faster", 1)))
+def test_the_slower_of_two_writers_fails(spark, table, tmp_path, monkeypatch):
+    slower = VersionedTable(spark, str(tmp_path), partition_by="part")
+
+    def overtaken(new_rows):
+        table.append(rows(table, ("a", "faster", 1)))
+        return VersionedTable.stage(slower, new_rows)
+
+    monkeypatch.setattr(slower, "stage", overtaken)
     with pytest.raises(FileExistsError):
-        slower.append()
-    assert contents(table) == [("a", "faster", 1)]
+        slower.append(rows(table, ("a", "slower", 1)))
+    assert contents(slower) == [("a", "faster", 1)]
+
+
+def test_small_appends_are_merged(table, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_MERGE", 3)
+    for batch_no in (0, 1, 2, 2, 3, 4, 5, 6):
+        table.append(rows(table, ("a", "x", batch_no)), batch_no)
+    assert values(table.read(), "n") == list(range(7))
+    assert len(table.locations()) == 3
 
 
 def test_only_superseded_writes_of_the_same_run_are_removed(spark, table, tmp_path, monkeypatch):

@@ -255,7 +255,7 @@ def test_a_restarted_publisher_sends_only_new_deliveries(spark, topic, tmp_path)
         frame(spark, "tx_files", [file]).write.parquet(f"{tmp_path}/tx_files.parquet", "append")
         return tables.follow_table(spark, str(tmp_path), "tx_files")
 
-    crash_after_batch(FilePublisher(topic, f"{tmp_path}/job"), deliver(1))
+    crash_after_batch(FilePublisher(topic, f"{tmp_path}/job"), deliver(1), batch_no=0)
     FilePublisher(topic, f"{tmp_path}/job").run(deliver(2))
     assert values(topic.read(), "log_partition", "log_offset") == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
