@@ -130,11 +130,10 @@ def restate(spark: SparkSession, typed_lake: str, rates: str) -> None:
     maintenance.restate(lake.read(), RateLog(spark, rates).read(), lake)
 
 
-def segment(
-    spark: SparkSession, export: str, output: str, k: int = segments.N_SEGMENTS
-) -> DataFrame:
-    """Sort an export's transactions into behavioural segments, and write them as CSV."""
-    return segments.export_segments(curate(_read_export(spark, export)), output, k)
+def segment(spark: SparkSession, export: str, output: str, k: int = segments.N_SEGMENTS) -> str:
+    """Sort an export's transactions into behavioural segments, and name the folder of CSV files."""
+    (folder,) = segments.export_segments(curate(_read_export(spark, export)), output, k).locations()
+    return folder
 
 
 def daily_fraud(

@@ -20,7 +20,7 @@ from cardlake.models.small_kmeans import MAX_PASSES, TOLERANCE
 from cardlake.operators.joins import broadcast_if_small
 from cardlake.session import new_workspace, spill
 
-MAX_ROWS_IN_TASK = 1_000_000
+MAX_ROWS_IN_TASK = 100_000
 
 # In standard deviations.
 _CELL_WIDTH = 0.02

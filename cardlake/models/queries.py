@@ -10,6 +10,7 @@ from cardlake.models import accounts, segments
 from cardlake.models.features import FEATURES
 from cardlake.models.fraud_score import Scorecard, score_quality
 from cardlake.operators.frames import present
+from cardlake.schemas import RAW_FIELDS
 from cardlake.session import materialize, new_workspace
 from cardlake.sources.folders import Folder
 from cardlake.sources.tables import export_transactions
@@ -35,8 +36,8 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export as CSV with features and segments added, and read all of it back."""
-    tx = export_transactions(spark, data_dir)
-    return present(segments.export_segments(tx, new_workspace(spark)))
+    export = segments.export_segments(export_transactions(spark, data_dir), new_workspace(spark))
+    return present(export.read().toDF("row_id", *RAW_FIELDS, *segments.EXPORT_FIELDS))
 
 
 def segment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     it takes an aggregate to be about as large as its input. Above the limit the join shuffles,
     and adaptive execution splits the partitions of hot keys.
     """
+    return hint_by_size(materialize(lookup))
+
+
+def hint_by_size(lookup: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for a lookup that is stored already."""
     limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    lookup = materialize(lookup)
     return lookup.hint("broadcast" if _size_in_bytes(lookup) <= int(limit) else "merge")
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.measures import fraud_counts, fraud_rate
+from cardlake.functions.measures import fraud_rate
 from cardlake.models.accounts import segment_accounts
-from cardlake.operators.curate import dated
+from cardlake.operators.pricing import convert_currency
+from cardlake.reports.fraud import fraud_trend
 from cardlake.reports.users import consecutive_transactions, risky_users
-from cardlake.schemas import TRANSACTION_KEY
+from cardlake.schemas import DEFAULT_RATE, TRANSACTION_KEY
 from cardlake.session import materialize
 
 
@@ -22,21 +23,20 @@ def with_pseudo_users(tx: DataFrame) -> DataFrame:
 def pseudo_user_pages(tx: DataFrame) -> DataFrame:
     """Three pages in one table, told apart by `page`.
 
-    `risk` ranks the twenty riskiest pseudo-users by `rank_no`. `runs` lists their runs of
-    consecutive transactions, and `trend` their months; both span `period_start` to `period_end`.
+    `risk` ranks the twenty riskiest pseudo-users by `rank_no`. `runs` lists every pseudo-user's
+    runs of consecutive transactions, from `period_start` to `period_end`. `trend` gives their
+    months, each with the `rate_change` since the one before.
     """
-    tx = materialize(with_pseudo_users(tx).select(*TRANSACTION_KEY, "event_ts", "is_fraud"))
+    needed = (*TRANSACTION_KEY, "event_ts", "event_day", "is_fraud")
+    tx = materialize(with_pseudo_users(tx).select(*needed))
     risk = risky_users(tx).withColumn("page", F.lit("risk"))
     runs = (
         consecutive_transactions(tx)
         .withColumnsRenamed({"first_ts": "period_start", "last_ts": "period_end"})
         .select("*", fraud_rate(), F.lit("runs").alias("page"))
     )
-    trend = (
-        dated(tx)
-        .groupBy("user_id", F.date_trunc("month", "event_ts").alias("period_start"))
-        .agg(F.max("event_ts").alias("period_end"), *fraud_counts(), F.lit("trend").alias("page"))
-    )
+    months = fraud_trend(convert_currency(tx, DEFAULT_RATE), ["month"], by=["user_id"])
+    trend = months.withColumn("page", F.lit("trend"))
     pages = risk.unionByName(runs, allowMissingColumns=True)
     return pages.unionByName(trend, allowMissingColumns=True).select(
         "page",
@@ -47,4 +47,5 @@ def pseudo_user_pages(tx: DataFrame) -> DataFrame:
         "n_tx",
         "n_fraud",
         "fraud_rate",
+        "rate_change",
     )

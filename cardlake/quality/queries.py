@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.operators.frames import present
 from cardlake.quality import audits, screening
 from cardlake.session import new_workspace
-from cardlake.sources.tables import lake_transactions, read_table
+from cardlake.sources.tables import lake_transactions, read_for_parsing, read_table
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic as raw fields, with the broken ones stored apart."""
-    messages = read_table(spark, data_dir, "tx_messages")
+    messages = read_for_parsing(spark, data_dir, "tx_messages")
     return screening.screen_messages(messages, new_workspace(spark)).read().drop("payload")
 
 
@@ -23,12 +23,12 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_export_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were lost, added or resent between the export and the topic."""
     export = read_table(spark, data_dir, "card_transactions")
-    return present(audits.reconcile(export, read_table(spark, data_dir, "tx_messages")))
+    return present(audits.reconcile(export, read_for_parsing(spark, data_dir, "tx_messages")))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's messages reached the topic."""
-    return audits.late_arrivals(read_table(spark, data_dir, "tx_messages"))
+    return audits.late_arrivals(read_for_parsing(spark, data_dir, "tx_messages"))
 
 
 def audit_lake_batches(spark: SparkSession, data_dir: str) -> DataFrame:

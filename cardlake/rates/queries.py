@@ -88,7 +88,7 @@ def suspect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "rate_polls")
+    return tables.read_for_parsing(spark, data_dir, "rate_polls")
 
 
 def _published_rates(spark: SparkSession, data_dir: str) -> DataFrame:

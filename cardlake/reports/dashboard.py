@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.measures import if_fraud, n_fraud, n_tx, total, totals
 from cardlake.operators.curate import dated
-from cardlake.session import cached
+from cardlake.session import materialize
 from cardlake.sources.catalog import sql_name
 from cardlake.sources.versioned import VersionedTable
 
@@ -79,7 +79,7 @@ class DailySummary:
         if self._table.has(name):
             return
         group = ("month", "event_day", "merchant_state")
-        added = (
+        added = materialize(
             dated(tx)
             .withColumn("month", F.trunc("event_day", "month"))
             .groupBy(*group)
@@ -91,17 +91,16 @@ class DailySummary:
                 F.max("written_at").alias("last_written_at"),
             )
         )
-        with cached(added):
-            merged = (
-                self._table.read(self._table.partitions_of(added))
-                .unionByName(added)
-                .groupBy(*group)
-                .agg(
-                    *totals("n_tx", "n_fraud", "total_vnd", "n_loads"),
-                    F.max("last_written_at").alias("last_written_at"),
-                )
+        merged = (
+            self._table.read(self._table.partitions_of(added))
+            .unionByName(added)
+            .groupBy(*group)
+            .agg(
+                *totals("n_tx", "n_fraud", "total_vnd", "n_loads"),
+                F.max("last_written_at").alias("last_written_at"),
             )
-            self._table.replace_partitions(merged, write_id=name)
+        )
+        self._table.replace_partitions(merged, write_id=name)
 
     def read(self) -> DataFrame:
         """The summary of all loads so far."""

@@ -65,9 +65,12 @@ def fraud_trend(tx: DataFrame, grains: Sequence[str] = GRAINS, by: Sequence[str]
     )
 
 
-def fraud_loss(tx: DataFrame) -> DataFrame:
-    """The damage from fraud per month, for `undated` rows, and over `all` of them."""
-    months = tx.groupBy(F.trunc("event_day", "month").alias("month")).agg(
+def fraud_loss(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The damage from fraud per month, for `undated` rows, and over `all` of them.
+
+    `by` gives each group these figures of its own.
+    """
+    months = tx.groupBy(*by, F.trunc("event_day", "month").alias("month")).agg(
         n_fraud(),
         F.count(if_fraud("amount_usd")).alias("n_amounts"),
         total("amount_usd").alias("total_usd"),
@@ -75,7 +78,7 @@ def fraud_loss(tx: DataFrame) -> DataFrame:
         total(if_fraud("amount_vnd")).alias("fraud_vnd"),
         F.max(if_fraud("amount_usd")).alias("max_fraud_usd"),
     )
-    overall = months.agg(
+    overall = months.groupBy(*by).agg(
         F.lit("all").alias("period_text"),
         *totals("n_fraud", "n_amounts", "total_usd", "fraud_usd", "fraud_vnd"),
         F.max("max_fraud_usd").alias("max_fraud_usd"),
@@ -84,6 +87,7 @@ def fraud_loss(tx: DataFrame) -> DataFrame:
     periods = overall.unionByName(months.withColumn("period_text", month_text).drop("month"))
     loss = F.col("fraud_usd").cast("double")
     return periods.select(
+        *by,
         "period_text",
         "n_fraud",
         "fraud_usd",

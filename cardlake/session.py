@@ -29,13 +29,13 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("cardlake")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -45,6 +45,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -91,10 +107,7 @@ def spill(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a `with` block, unless they are cached already."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Keep `rows` cached for the length of a `with` block."""
     rows.persist()
     try:
         yield rows

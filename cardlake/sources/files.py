@@ -27,6 +27,9 @@ READ_OPTIONS = {
     "csv": {**_DIALECT, "lineSep": "\n", "multiLine": "true", "nullValue": _NEVER_OCCURS},
 }
 
+# A file stream would otherwise skip a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_transactions_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read an export as the fifteen raw fields, bound by header name; absent ones are null.
@@ -49,7 +52,8 @@ def read_transactions_csv(spark: SparkSession, path: str, multi_line: bool = Tru
 
 def follow_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """Stream the files that land in a folder, one per row, so each can have its own header."""
-    return spark.readStream.text(path, wholetext=True).selectExpr(
+    files = spark.readStream.options(**ANY_FILE_AGE).text(path, wholetext=True)
+    return files.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_name",
         "_metadata.file_modification_time AS landed_at",

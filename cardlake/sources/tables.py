@@ -9,6 +9,7 @@ from cardlake.operators.curate import curate, with_event_columns
 from cardlake.operators.decode import decode_rates, valid_rates
 from cardlake.schemas import RATE_TYPE, RAW_FIELDS, USD_TYPE
 from cardlake.session import configure, new_workspace
+from cardlake.sources.files import ANY_FILE_AGE
 from cardlake.sources.topics import replay
 
 TABLE_SCHEMAS = {
@@ -40,6 +41,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of documents or messages, spread over all cores if its files would leave some idle.
+
+    They compress so well that a small file can hold minutes of parsing.
+    """
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its present and future files."""
     return follow_parquet(spark, f"{data_dir}/{name}.parquet", name)
@@ -50,7 +61,8 @@ def follow_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
     # Written as a glob because the file source takes a plain path to be a folder.
     parent, name = posixpath.split(path.rstrip("/"))
     pattern = posixpath.join(parent, "{" + name + "}")
-    return configure(spark).readStream.schema(TABLE_SCHEMAS[layout]).parquet(pattern)
+    reader = configure(spark).readStream.schema(TABLE_SCHEMAS[layout]).options(**ANY_FILE_AGE)
+    return reader.parquet(pattern)
 
 
 def replay_table(

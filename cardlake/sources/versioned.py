@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake.operators.frames import small_frame
-from cardlake.operators.joins import join_on
-from cardlake.session import cached
+from cardlake.operators.joins import hint_by_size, join_on
+from cardlake.session import materialize
 from cardlake.sources.files import READ_OPTIONS, WRITE_OPTIONS
 from cardlake.sources.folders import Folder, OwnFolder
 
@@ -131,10 +131,10 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], write_id: WriteId = None) -> None:
         """Insert `changes`, in place of any stored rows with the same keys."""
-        with cached(changes):
-            stored = self.read(self.partitions_of(changes))
-            unchanged = join_on(stored, changes.select(*keys), keys, "anti")
-            self.replace_partitions(unchanged.unionByName(changes), write_id)
+        changes = materialize(changes)
+        stored = self.read(self.partitions_of(changes))
+        unchanged = join_on(stored, hint_by_size(changes.select(*keys)), keys, "anti")
+        self.replace_partitions(unchanged.unionByName(changes), write_id)
 
     def stage(self, rows: DataFrame, arrange: bool = True) -> StagedRows:
         """Write rows where readers do not see them yet.

@@ -16,6 +16,7 @@ from cardlake.operators import runs
 from cardlake.operators.curate import curate
 from cardlake.operators.decode import decodable_transactions, decode_transactions
 from cardlake.operators.dedup import distinct_keys
+from cardlake.operators.joins import hint_by_size
 from cardlake.operators.ordered import max_before, scan_in_order
 from cardlake.schemas import ARRIVAL_ORDER, CARD, POSITION, TRANSACTION_KEY, schema_of
 from cardlake.session import materialize
@@ -181,7 +182,7 @@ class UseAfterFraud(AppendJob):
             .groupBy(*CARD)
             .agg(F.max("report_ts").alias("report_ts"))
         )
-        watched = events.join(last_reports, list(CARD), "semi")
+        watched = events.join(hint_by_size(last_reports), list(CARD), "semi")
         uses = scan_in_order(watched, CARD, ARRIVAL_ORDER, reported_at=max_before("report_ts"))
         self.output.append(uses.where(within("reported_at", "ingest_ts", self.period)), batch_no)
 

@@ -7,20 +7,19 @@ from cardlake.functions.measures import fraud_rate, n_fraud, n_tx, total, totals
 from cardlake.functions.values import known
 from cardlake.operators.curate import curate, dated
 from cardlake.operators.decode import decodable_transactions
+from cardlake.operators.joins import broadcast_if_small
 from cardlake.operators.ordered import running_sum, scan_in_order
 from cardlake.schemas import ARRIVAL_ORDER, schema_of
-from cardlake.streaming.job import StreamJob
+from cardlake.streaming.job import AggregateJob, StreamJob
 
 
-class HourlyFraud(StreamJob):
+class HourlyFraud(AggregateJob):
     """Volume and fraud per event hour and state.
 
     There is no watermark, so a message revises its hour however late it is. Spark's state holds
     one small row per hour and state, whatever the traffic.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = schema_of(
@@ -66,7 +65,7 @@ class MerchantRisk(StreamJob):
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         # The stored counts have no arrival time, so they sort first and open each running sum.
-        active = rows.select("merchant_name").distinct()
+        active = broadcast_if_small(rows.select("merchant_name").distinct())
         stored = self.merchants.read().join(active, "merchant_name", "semi")
         steps = scan_in_order(
             rows.unionByName(stored, allowMissingColumns=True),

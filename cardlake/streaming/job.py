@@ -8,14 +8,14 @@ stops, the repeated batch then finds either the old memory or nothing left to do
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlake.session import cached
+from cardlake.session import cached, settings
 from cardlake.sources.folders import Folder
 from cardlake.sources.versioned import VersionedTable
 
@@ -35,6 +35,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    query_settings: Mapping[str, str] = {}
 
     # Jobs that go over a batch just once, and have no stateful operator, need no cache.
     caches_batches = True
@@ -73,14 +74,15 @@ class StreamJob(ABC):
         progress = self.folder / "progress"
         self._claim_outputs(progress)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._query = (
+        writer = (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .foreachBatch(on_batch)
-            .start()
         )
+        with settings(source.sparkSession, self.query_settings):
+            self._query = writer.start()
         return self._query
 
     def run(self, source: DataFrame) -> Self:
@@ -137,6 +139,17 @@ class AppendJob(StreamJob):
         return self.output.read()
 
 
+class AggregateJob(StreamJob):
+    """A job whose stream is a running aggregate, so each batch holds the groups that changed.
+
+    Each task combines its rows first and the groups are few, so the state needs few partitions.
+    Every one of them costs a file per batch.
+    """
+
+    output_mode = "update"
+    query_settings = {"spark.sql.shuffle.partitions": "8"}
+
+
 def latest_arrival(messages: DataFrame) -> Column:
     """The greatest `ingest_ts` of a batch, as a constant. It is the clock that expires memory."""
     micros = messages.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from cardlake.operators.joins import BROADCAST_LIMIT_SETTING
-from cardlake.session import build_session
+from cardlake.session import build_session, settings
 from tests import awkward_data
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,6 @@
 
 import json
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import zip_longest
 
@@ -144,22 +143,6 @@ def assert_same_rows(actual, expected):
         assert got and wanted and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
 
 
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def physical_plan(result):
     """The plan that Spark chose, as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,8 @@
 """The command line, driven from delivered files to the typed lake."""
 
 import csv
+import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,6 +62,15 @@ def test_the_jobs_one_by_one(spark, run, names, tmp_path):
     assert values(lake.read(), "rate_offset", "exchange_rate") == [(0, 24100), (1, 24200)]
 
 
+def test_a_late_delivery_with_an_old_date_is_published(spark, run, tmp_path):
+    publish = "publish-files --files @/files --sink @/topic --progress @/publisher"
+    run(publish)
+    (tmp_path / "files" / "old.csv").write_text("User\n1\n")
+    os.utime(tmp_path / "files" / "old.csv", (1e9, 1e9))
+    run(publish)
+    assert open_topic(spark, f"{tmp_path}/topic").read().count() == 5
+
+
 def test_the_whole_chain(run, names):
     report = run(f"daily-fraud --files @/files --polls @/polls.parquet --path @/platform {names}")
     assert "241000.0" in report and "242000.0" in report
@@ -72,7 +83,9 @@ def test_serving(spark, run, names):
 
 
 def test_segmenting_a_csv_export(run):
-    assert "segment" in run("segment --export @/files/first.csv --output @/segments")
+    folder = Path(run("segment --export @/files/first.csv --output @/segments").strip())
+    (file,) = folder.glob("*.csv")
+    assert [row["pseudo_user"] for row in csv.DictReader(file.open())] == ["0", "0"]
 
 
 def test_named_queries(run, awkward_dir):

@@ -16,6 +16,7 @@ from cardlake.operators.decode import decode_transactions
 from cardlake.operators.dedup import distinct_transactions
 from cardlake.operators.frames import small_frame
 from cardlake.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_on
+from cardlake.session import settings
 from tests.support import (
     NOON,
     after,
@@ -26,7 +27,6 @@ from tests.support import (
     priced,
     rate_message,
     rates_of,
-    settings,
     values,
 )
 

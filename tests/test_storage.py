@@ -18,7 +18,7 @@ from cardlake.sources.folders import BatchFolder, Folder
 from cardlake.sources.lake import Lake
 from cardlake.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from cardlake.sources.versioned import VersionedTable
-from tests.support import NOON, after, payment, priced, settings, values
+from tests.support import NOON, after, payment, priced, values
 
 
 @pytest.fixture
@@ -79,7 +79,7 @@ def test_each_date_gets_one_file(spark, data_dir):
 
 def test_a_large_date_is_written_by_several_tasks(spark, lake):
     busy_day = priced(spark, [payment(user_id=str(n)) for n in range(5000)]).repartition(8)
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+    with session.settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
         lake.append(busy_day)
     assert len(lake.read().inputFiles()) > 1 and lake.read().count() == 5000
 
