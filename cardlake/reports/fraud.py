@@ -22,6 +22,7 @@ from cardlake.functions.transactions import error_types
 from cardlake.functions.values import known
 from cardlake.operators.curate import dated
 from cardlake.operators.dedup import distinct_keys, distinct_transactions
+from cardlake.operators.joins import broadcast_if_small
 from cardlake.schemas import CARD
 
 GRAINS = ("day", "month", "year")
@@ -128,17 +129,21 @@ def fraud_loss_after_refunds(tx: DataFrame, period: timedelta = REFUND_PERIOD) -
 
     A refund answers the latest purchase of the same size on the same card at the same merchant,
     within `period`; among simultaneous ones, a fraudulent purchase. So instead of pairing rows,
-    each minute with purchases asks whether a refund comes before the next such minute.
+    each minute with purchases asks whether a refund comes before the next such minute. Only
+    payments that look like a fraudulent purchase are considered at all.
     """
     amount = F.col("amount_usd")
-    payments = distinct_keys(dated(tx).where(known(*CARD, "merchant_name") & (amount != 0)))
+    alike = [*CARD, "merchant_name", "size"]
+    sized = tx.where(known(*CARD, "merchant_name")).withColumn("size", F.abs(amount))
+    defrauded = broadcast_if_small(sized.where(is_fraud() & (amount > 0)).select(alike).distinct())
+    payments = distinct_keys(dated(sized.join(defrauded, alike, "semi")))
     minutes = payments.groupBy(*CARD, "merchant_name", F.abs(amount).alias("size"), "event_ts").agg(
         F.count_if((amount > 0) & is_fraud()).alias("n_fraud"),
         F.max(F.when(amount > 0, F.col("event_ts"))).alias("purchased_at"),
         F.max(F.when(amount < 0, F.col("event_ts"))).alias("refunded_at"),
     )
 
-    backwards = Window.partitionBy(*CARD, "merchant_name", "size").orderBy(F.desc("event_ts"))
+    backwards = Window.partitionBy(*alike).orderBy(F.desc("event_ts"))
     next_refund = F.min("refunded_at").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     next_purchase = F.min("purchased_at").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     refunded = within("event_ts", next_refund, period) & F.coalesce(

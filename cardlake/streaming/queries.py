@@ -24,6 +24,7 @@ from cardlake.streaming.publish import FilePublisher
 from cardlake.streaming.repeats import RepeatFilter
 
 _BATCHES_PER_ARCHIVE = 10
+_LISTING = ("ingest_ts", "string(msg_key) AS msg_key", "md5(payload) AS payload_md5")
 
 
 def publish_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +38,16 @@ def publish_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the transaction topic from its first message, and return all that arrived."""
+    """Follow the transaction topic from its first message, and list all that arrived."""
     archive = TopicArchive(spark, new_workspace(spark)).run(_messages(spark, data_dir))
-    return archive.read().drop("batch_no")
+    return archive.read().selectExpr(*POSITION, *_LISTING)
 
 
 def read_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the rate topic from its first message, and return all that arrived."""
+    """Follow the rate topic from its first message, and list all that arrived."""
     messages = tables.replay_table(spark, data_dir, "rate_messages")
     archive = TopicArchive(spark, new_workspace(spark)).run(messages)
-    return archive.read().drop("batch_no", "log_partition")
+    return archive.read().selectExpr("log_offset", *_LISTING)
 
 
 def stream_bounded_batches(

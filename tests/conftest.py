@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from cardlake.operators.joins import BROADCAST_LIMIT_SETTING
 from cardlake.session import build_session, settings
 from tests import awkward_data
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,11 +52,5 @@ def data_dir(request):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Keep small data spread over many partitions, and broadcast nothing that could grow."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_LIMIT_SETTING: "-1",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

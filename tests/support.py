@@ -12,12 +12,20 @@ import pyarrow.parquet as pq
 from cardlake.definitions import sql_definition
 from cardlake.operators.curate import curate
 from cardlake.operators.decode import decode_rates, valid_rates
+from cardlake.operators.joins import BROADCAST_LIMIT_SETTING
 from cardlake.operators.pricing import convert_currency
 from cardlake.schemas import DEFAULT_RATE, RAW_FIELDS
 from cardlake.sources.tables import TABLE_SCHEMAS
 
 NOON = datetime(2024, 2, 1, 12)
 
+# Settings that keep small data spread over many partitions, and broadcast nothing that could grow.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "-1",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),

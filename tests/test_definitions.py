@@ -1,28 +1,55 @@
 """Every named query against its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardlake.definitions import named_queries, sql_statements
-from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows
+from cardlake.session import settings
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, rows_of, sql_rows
 
 QUERIES = named_queries()
 DEFINED = sorted(QUERIES.keys() & sql_statements().keys())
+UNDEFINED = sorted(QUERIES.keys() - sql_statements().keys())
 
 # Plan nodes that pair all rows with all rows, or call Python once per row.
 SLOW_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def run_side_by_side(request, spark, data_dir, names):
+    """The rows and plan of each query whose test is selected. One at a time leaves cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = {test.callspec.params["name"] for test in tests}
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return rows_of(result), physical_plan(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names if name in selected}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def defined_runs(request, spark):
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
+        return data_dir, run_side_by_side(request, spark, data_dir, DEFINED)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir, UNDEFINED)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(rows_of(result), sql_rows(data_dir, name))
-    assert not [node for node in SLOW_NODES if node in physical_plan(result)]
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    rows = rows_of(QUERIES[name](spark, empty_dir))
-    if name in DEFINED:
-        assert_same_rows(rows, sql_rows(empty_dir, name))
-    else:
-        assert [row for row in rows if row.get("n_rows") != 0] == []
+def test_query_matches_its_definition(defined_runs, name):
+    data_dir, runs = defined_runs
+    rows, plan = runs[name].result()
+    assert_same_rows(rows, sql_rows(data_dir, name))
+    assert not [node for node in SLOW_NODES if node in plan]
+
+
+@pytest.mark.parametrize("name", UNDEFINED)
+def test_other_queries_cope_with_empty_tables(empty_runs, name):
+    rows, _ = empty_runs[name].result()
+    assert [row for row in rows if row.get("n_rows") != 0] == []
