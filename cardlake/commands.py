@@ -1,8 +1,10 @@
 """The jobs that a team schedules or keeps running, as functions of locations and settings.
 
 A topic is a folder or `kafka://servers/name`. An export is a Parquet table, or CSV if its path
-ends in `.csv`. A streaming job stops after the present input unless it is given an `interval`
-such as "10 seconds"; started again with the same locations, it continues where it stopped.
+ends in `.csv`. Reports and models read either the CSV lake or, faster, the typed one.
+
+A streaming job stops after the present input unless it is given an `interval` such as
+"10 seconds". Started again with the same locations, it continues where it stopped.
 """
 
 from datetime import timedelta
@@ -12,20 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.definitions import named_queries
 from cardlake.lake import maintenance
 from cardlake.models import segments
+from cardlake.models.fraud_score import Scorecard
 from cardlake.operators.curate import curate
 from cardlake.plans.platform import Platform
+from cardlake.quality.screening import validate_export
 from cardlake.rates.feed import RateFeed
 from cardlake.rates.log import LatestRates, RateLog
+from cardlake.reports import cards, estimates, fraud, merchants, places, users, volume
 from cardlake.reports.dashboard import refresh_dashboard
 from cardlake.sources.catalog import ServingTable
 from cardlake.sources.files import follow_delivered_files, read_transactions_csv
 from cardlake.sources.lake import Lake
 from cardlake.sources.tables import follow_parquet
 from cardlake.sources.topics import BULK_MAX_PER_BATCH, MAX_PER_BATCH, open_topic
+from cardlake.sources.versioned import VersionedTable
 from cardlake.streaming import alerts, counters
 from cardlake.streaming.ingest import TopicArchive, TransactionIngest
 from cardlake.streaming.publish import FilePublisher
 from cardlake.streaming.repeats import RepeatFilter
+from cardlake.streaming.scoring import FraudScoring
 
 WATCHERS = {
     "archive": TopicArchive,
@@ -39,6 +46,34 @@ WATCHERS = {
     "volume-alerts": alerts.VolumeAlerts,
 }
 
+LAKE_REPORTS = (
+    cards.card_velocity,
+    cards.rapid_place_changes,
+    estimates.amount_quantiles,
+    estimates.weighted_sample,
+    fraud.fraud_by_hour,
+    fraud.fraud_loss,
+    fraud.fraud_loss_after_refunds,
+    fraud.fraud_trend,
+    merchants.fraud_linked_groups,
+    merchants.merchants_before_fraud,
+    merchants.risky_merchants,
+    merchants.top_merchants_by_state,
+    places.fraud_hotspots,
+    places.fraud_rate_by_geo,
+    places.rolling_fraud_by_state,
+    places.top_cities_by_value,
+    users.consecutive_transactions,
+    users.risky_users,
+    users.suspicious_users,
+    users.unusual_amounts,
+    volume.abnormal_calendar_hours,
+    volume.abnormal_time_slots,
+    volume.large_transactions,
+    volume.volume_by_hour,
+    volume.weekday_weekend_pattern,
+)
+
 
 def publish_files(
     spark: SparkSession, files: str, sink: str, progress: str, interval: str | None = None
@@ -105,7 +140,20 @@ def dashboard(
     spark: SparkSession, lake: str, reports: str, view_prefix: str = "dashboard"
 ) -> DataFrame:
     """Rebuild the dashboard's summary tables from the lake."""
-    return refresh_dashboard(Lake(spark, lake).read(), reports, view_prefix)
+    return refresh_dashboard(_read_lake(spark, lake), reports, view_prefix)
+
+
+def report(spark: SparkSession, name: str, lake: str, output: str) -> DataFrame:
+    """Run one report over the lake, and store it in place of the previous one."""
+    build = _choose({function.__name__: function for function in LAKE_REPORTS}, name)
+    stored = VersionedTable(spark, output)
+    stored.replace(build(_read_lake(spark, lake)))
+    return stored.read()
+
+
+def validate(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """Split a Parquet export with row ids into accepted and quarantined rows, and count them."""
+    return validate_export(spark.read.parquet(export), output).groupBy("reasons").count()
 
 
 def backfill(spark: SparkSession, export: str, rates: str, typed_lake: str) -> None:
@@ -136,6 +184,25 @@ def segment(spark: SparkSession, export: str, output: str, k: int = segments.N_S
     return folder
 
 
+def learn_fraud_score(spark: SparkSession, lake: str, model: str) -> None:
+    """Learn a fraud score from the lake's labels, and store it in a new folder."""
+    Scorecard.fit(_read_lake(spark, lake)).save(spark, model)
+
+
+def score_fraud(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    path: str,
+    max_per_batch: int = MAX_PER_BATCH,
+    interval: str | None = None,
+) -> DataFrame:
+    """Give every message of the transaction topic a fraud probability from a stored model."""
+    job = FraudScoring(spark, path, model)
+    job.start(open_topic(spark, source).stream(max_per_batch), interval).awaitTermination()
+    return job.read()
+
+
 def daily_fraud(
     spark: SparkSession, files: str, polls: str, path: str, table: str, view: str
 ) -> DataFrame:
@@ -170,6 +237,11 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return _choose(named_queries(), name)(spark, data_dir)
 
 
+def _read_lake(spark: SparkSession, path: str) -> DataFrame:
+    typed = maintenance.typed_lake(spark, path)
+    return typed.read() if typed.exists() else Lake(spark, path).read()
+
+
 def _read_export(spark: SparkSession, path: str) -> DataFrame:
     return read_transactions_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 

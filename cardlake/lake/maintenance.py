@@ -46,7 +46,8 @@ def backfill(export: DataFrame, rates: DataFrame, lake: VersionedTable) -> None:
 def compact(source: Lake, lake: VersionedTable, rows_per_file: int = COMPACT_ROWS_PER_FILE) -> None:
     """Rewrite a landing lake's many small files into as few per day as `rows_per_file` allows.
 
-    The new files take over only if they hold the same number of rows. The source stays as it is.
+    The new files become the whole of `lake`, but only if they hold as many rows as the source.
+    The source stays as it is.
     """
     tx = source.read_with_origin()
     days = broadcast_if_small(tx.groupBy("event_day").agg(F.count("*").alias("rows_that_day")))
@@ -93,7 +94,7 @@ def restate(tx: DataFrame, rates: DataFrame, lake: VersionedTable) -> None:
 
     Undated rows keep their rate. `stored_rate` keeps the rate that a row was first stored with.
     """
-    if "stored_rate" not in tx.columns:
-        tx = tx.withColumn("stored_rate", F.col("exchange_rate"))
+    earliest_known = [name for name in ("stored_rate", "exchange_rate") if name in tx.columns]
+    tx = tx.withColumn("stored_rate", F.coalesce(*earliest_known))
     priced = at_historical_rate(tx.drop("rate_offset"), rates)
     lake.replace(convert_currency(priced, F.nvl2("event_ts", "exchange_rate", "stored_rate")))

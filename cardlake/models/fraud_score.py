@@ -4,8 +4,8 @@ A trait is a short text such as `hours:1` or `error:card expired`. Traits come f
 fields, never from its label or position, so the same model scores batches and streams.
 """
 
-import json
 from dataclasses import asdict, dataclass
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -90,7 +90,8 @@ class Scorecard:
         return tx.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
     def _weight(self, name: str, value: Column) -> Column:
-        by_value = F.from_json(F.lit(json.dumps(self.weights.get(name, {}))), "map<string,double>")
+        entries = chain.from_iterable(self.weights.get(name, {}).items())
+        by_value = F.create_map(*map(F.lit, entries)).cast("map<string,double>")
         return F.coalesce(by_value[value], F.lit(0.0))
 
 

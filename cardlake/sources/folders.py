@@ -20,6 +20,9 @@ class Folder:
         self.path = path.rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
+        # The SQL catalog would take a relative path to lie within its warehouse.
+        if not self._locate().isAbsolute():
+            self.path = self._files.makeQualified(self._locate()).toString()
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

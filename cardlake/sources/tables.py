@@ -10,7 +10,7 @@ from cardlake.operators.decode import decode_rates, valid_rates
 from cardlake.schemas import RATE_TYPE, RAW_FIELDS, USD_TYPE
 from cardlake.session import configure, new_workspace
 from cardlake.sources.files import ANY_FILE_AGE
-from cardlake.sources.topics import replay
+from cardlake.sources.topics import BULK_MAX_PER_BATCH, replay
 
 TABLE_SCHEMAS = {
     # The issuer's export, split into columns but otherwise raw.
@@ -66,7 +66,7 @@ def follow_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, max_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_per_batch: int = BULK_MAX_PER_BATCH
 ) -> DataFrame:
     """An archived topic as a stream of several batches, in order of arrival."""
     archive = read_table(spark, data_dir, name)

@@ -143,7 +143,7 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 
 def replay(
-    archive: DataFrame, path: str, max_per_batch: int | None = None, min_batches: int = 3
+    archive: DataFrame, path: str, max_per_batch: int = BULK_MAX_PER_BATCH, min_batches: int = 3
 ) -> DataFrame:
     """Stream archived messages in their order of arrival, by way of a new folder at `path`.
 
@@ -151,9 +151,7 @@ def replay(
     Spark picks files up. A batch spans several files so that it is read in parallel.
     """
     spark = archive.sparkSession
-    batch_size = max(1, archive.count() // min_batches)
-    if max_per_batch:
-        batch_size = min(batch_size, max_per_batch)
+    batch_size = min(archive.count() // min_batches, max_per_batch)
     per_task = batch_size // spark.sparkContext.defaultParallelism
     file_size = min(max(1, per_task), BULK_MESSAGES_PER_FILE)
 
@@ -161,10 +159,11 @@ def replay(
     archive.orderBy(*order).write.option("maxRecordsPerFile", file_size).parquet(path)
     n_files = _stamp_in_order(Folder(spark, path))
 
+    # Rounding up avoids a last batch of leftovers, unless it would make the batches too few.
     files_per_batch = math.ceil(n_files / min_batches)
     if files_per_batch * (min_batches - 1) >= n_files:
         files_per_batch = max(1, n_files // min_batches)
-    cap = min(files_per_batch * file_size, max_per_batch or math.inf)
+    cap = min(files_per_batch * file_size, max_per_batch)
     return FolderTopic(spark, path, file_size).stream(cap)
 
 

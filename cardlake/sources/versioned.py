@@ -191,9 +191,12 @@ class VersionedTable:
         unmerged: Sequence[str] = (),
     ) -> None:
         """Write the version after `base`. This fails if another writer has done so meanwhile."""
+        # Columns that only the kept folders have stay, and read as null in the new ones.
+        earlier = StructType.fromJson(base.schema) if kept else []
+        extra = [column for column in earlier if column.name not in staged.schema.names]
         version = _Version(
             number=base.number + 1,
-            schema=staged.schema.jsonValue(),
+            schema=StructType([*staged.schema, *extra]).jsonValue(),
             folders=kept + staged.folders,
             unmerged=list(unmerged),
             last_batch=write_id if isinstance(write_id, int) else base.last_batch,

@@ -46,6 +46,9 @@ class StreamJob(ABC):
         self._outputs = (self.folder, *outputs)
         self._query: StreamingQuery | None = None
 
+    def set_up(self) -> None:
+        """Whatever must be in place before the first batch. It runs at every start."""
+
     def prepare(self, source: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself."""
         return source
@@ -73,6 +76,7 @@ class StreamJob(ABC):
 
         progress = self.folder / "progress"
         self._claim_outputs(progress)
+        self.set_up()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(source)

@@ -60,6 +60,7 @@ class LakeMerge(StreamJob):
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         arrivals = at_latest_rate(rows, self.rates()).withColumn("from_history", F.lit(False))
+        # The label comes from the last message; the rest from the history, else from that message.
         kept = ("first_label", "exchange_rate", *_DETAILS)
         merged = (
             self.lake.read(self.lake.partitions_of(rows))
@@ -102,7 +103,7 @@ class CombinedTotals(StreamJob):
             "totals", schema_of("event_day", "n_fraud", "total_usd", "fraud_usd", **counts)
         )
 
-    def count_history(self) -> None:
+    def set_up(self) -> None:
         """Start the totals from the history, unless that has been done."""
         keys = distinct_keys(self.history).withColumn("origin", F.lit("history"))
         self._add_to_totals(keys, "history")
@@ -135,7 +136,9 @@ class CombinedTotals(StreamJob):
     def read(self) -> DataFrame:
         """The totals up to the last finished batch."""
         n_tx = (F.col("n_history") + F.col("n_live")).alias("n_tx")
-        return self.totals.read().select("event_day", *_DAILY_TOTALS[:2], n_tx, *_DAILY_TOTALS[2:])
+        return self.totals.read().select(
+            "event_day", "n_history", "n_live", n_tx, "n_fraud", "total_usd", "fraud_usd"
+        )
 
     def _add_to_totals(self, keys: DataFrame, write_id: int | str) -> None:
         """A key whose `origin` is `label` was counted before and has only now turned out fraud."""

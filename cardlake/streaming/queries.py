@@ -16,7 +16,12 @@ from cardlake.schemas import LAKE_FIELDS, POSITION, RAW_FIELDS, TRANSACTION_KEY
 from cardlake.session import materialize, new_workspace
 from cardlake.sources import tables
 from cardlake.sources.lake import Lake
-from cardlake.sources.topics import BULK_MESSAGES_PER_FILE, MAX_PER_BATCH, FolderTopic
+from cardlake.sources.topics import (
+    BULK_MAX_PER_BATCH,
+    BULK_MESSAGES_PER_FILE,
+    MAX_PER_BATCH,
+    FolderTopic,
+)
 from cardlake.streaming import alerts, counters, merge, pricing, scoring
 from cardlake.streaming.drills import crash_after_batch
 from cardlake.streaming.ingest import MessageJournal, RateSource, TopicArchive, TransactionIngest
@@ -150,7 +155,6 @@ def history_plus_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals over the lake and the topic together, each transaction counted once."""
     history = tables.lake_transactions(spark, data_dir)
     job = merge.CombinedTotals(spark, new_workspace(spark), history)
-    job.count_history()
     return present(job.run(_messages(spark, data_dir)).read())
 
 
@@ -210,7 +214,9 @@ def stream_segment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(_messages(spark, data_dir)).read()
 
 
-def _messages(spark: SparkSession, data_dir: str, max_per_batch: int | None = None) -> DataFrame:
+def _messages(
+    spark: SparkSession, data_dir: str, max_per_batch: int = BULK_MAX_PER_BATCH
+) -> DataFrame:
     return tables.replay_table(spark, data_dir, "tx_messages", max_per_batch)
 
 

@@ -20,6 +20,7 @@ from tests.support import (
     message,
     payment,
     priced,
+    rate_message,
     rates_of,
     rows_of,
     values,
@@ -90,6 +91,14 @@ def test_restating_a_lake_in_place_again_changes_nothing(spark, awkward_dir, lak
     assert_same_rows(rows_of(lake.read()), once)
 
 
+def test_a_backfill_keeps_the_audit_columns_of_other_days(spark, lake):
+    rates = rates_of(spark, [rate_message(1, 24100)])
+    maintenance.restate(priced(spark, [payment()]), rates, lake)
+    maintenance.backfill(export(spark, [payment(after(days=1))]), rates, lake)
+    maintenance.restate(lake.read(), rates, lake)
+    assert values(lake.read(), "event_ts", "stored_rate") == [(NOON, 25000), (after(days=1), 24100)]
+
+
 def test_dead_letters_keep_their_bytes(spark, tmp_path):
     # The second payload is made-up garbage.
     sent = [message(n, NOON, body) for n, body in enumerate([payment(), b"\xff{", b""])]

@@ -61,6 +61,16 @@ def test_the_jobs_one_by_one(spark, run, names, tmp_path):
     run("backfill --export @/files/first.csv --rates @/rates --typed-lake @/typed")
     assert values(lake.read(), "rate_offset", "exchange_rate") == [(0, 24100), (1, 24200)]
 
+    for either_lake in ("@/lake", "@/typed"):
+        assert "2024-02" in run(f"report --name fraud_loss --lake {either_lake} --output @/loss")
+    run("learn-fraud-score --lake @/typed --model @/model")
+    assert "score" in run("score-fraud --source @/topic --model @/model --path @/scores")
+
+
+def test_validating_an_export(run, awkward_dir):
+    export = f"{awkward_dir}/card_transactions.parquet"
+    assert "bad_amount" in run(f"validate --export {export} --output @/checked")
+
 
 def test_a_late_delivery_with_an_old_date_is_published(spark, run, tmp_path):
     publish = "publish-files --files @/files --sink @/topic --progress @/publisher"

@@ -1,5 +1,6 @@
 """The lake, versioned tables, the catalog and topics."""
 
+import os
 import random
 from datetime import date, datetime
 from types import SimpleNamespace
@@ -120,6 +121,15 @@ def test_new_rows_appear_with_the_refresh(spark, lake, serving):
         assert serving.row_count() == serving.rows().count() == 3
 
 
+def test_a_lake_at_a_relative_path_with_a_space_can_be_served(spark, tmp_path):
+    lake = Lake(spark, os.path.relpath(tmp_path / "the team's lake"))
+    lake.append_batch(priced(spark, [payment()]), 0)
+    serving = ServingTable(lake, session.new_name("table"), session.new_name("view"))
+    serving.define()
+    serving.refresh()
+    assert serving.rows().count() == 1
+
+
 def test_an_export_is_bound_by_header(spark, tmp_path):
     text = '\ufeffCard,Note,User\r\n1,x,"two\r\nlines"\r\n"",x, a\\ \r\n'
     (tmp_path / "export.csv").write_bytes(text.encode())

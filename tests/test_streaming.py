@@ -68,7 +68,6 @@ def new_job(spark, awkward_dir, tmp_path_factory):
             job.load_history(history)
         elif kind is merge.CombinedTotals:
             job = kind(spark, path, history)
-            job.count_history()
         else:
             inputs = {pricing.__name__: [rates], scoring.__name__: [models]}
             job = kind(spark, path, *inputs.get(kind.__module__, []))
