@@ -1,17 +1,19 @@
 """The jobs that a team schedules or keeps running, as functions of locations and settings.
 
 A topic is a folder or `kafka://servers/name`. An export is a Parquet table, or CSV if its path
-ends in `.csv`. Reports and models read either the CSV lake or, faster, the typed one.
+ends in `.csv`. Reports and models read either the CSV lake or, faster, the typed one. A `period`
+such as "2024-02-01/2024-02-07" confines a job to those days.
 
 A streaming job stops after the present input unless it is given an `interval` such as
 "10 seconds". Started again with the same locations, it continues where it stopped.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.definitions import named_queries
+from cardlake.functions.times import Period
 from cardlake.lake import maintenance
 from cardlake.models import segments
 from cardlake.models.fraud_score import Scorecard
@@ -162,20 +164,22 @@ def backfill(spark: SparkSession, export: str, rates: str, typed_lake: str) -> N
     maintenance.backfill(_read_export(spark, export), RateLog(spark, rates).read(), lake)
 
 
-def compact(spark: SparkSession, lake: str, typed_lake: str) -> None:
-    """Rewrite the CSV lake's small files as the typed lake, with few Parquet files per day."""
-    maintenance.compact(Lake(spark, lake), maintenance.typed_lake(spark, typed_lake))
+def compact(spark: SparkSession, lake: str, typed_lake: str, period: str | None = None) -> None:
+    """Rewrite the CSV lake's small files into the typed lake, with few Parquet files per day."""
+    target = maintenance.typed_lake(spark, typed_lake)
+    maintenance.compact(Lake(spark, lake), target, _period(period))
 
 
-def deduplicate(spark: SparkSession, typed_lake: str) -> None:
+def deduplicate(spark: SparkSession, typed_lake: str, period: str | None = None) -> None:
     """Clear the typed lake of repeated transactions."""
-    maintenance.deduplicate(maintenance.typed_lake(spark, typed_lake))
+    maintenance.deduplicate(maintenance.typed_lake(spark, typed_lake), _period(period))
 
 
-def restate(spark: SparkSession, typed_lake: str, rates: str) -> None:
+def restate(spark: SparkSession, typed_lake: str, rates: str, period: str | None = None) -> None:
     """Reprice the typed lake, each transaction at the rate of its own time."""
     lake = maintenance.typed_lake(spark, typed_lake)
-    maintenance.restate(lake.read(), RateLog(spark, rates).read(), lake)
+    days = _period(period).days() if period else None
+    maintenance.restate(lake.read(days), RateLog(spark, rates).read(), lake)
 
 
 def segment(spark: SparkSession, export: str, output: str, k: int = segments.N_SEGMENTS) -> str:
@@ -237,6 +241,10 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return _choose(named_queries(), name)(spark, data_dir)
 
 
+def _period(text: str | None) -> Period | None:
+    return Period(*map(date.fromisoformat, text.split("/"))) if text else None
+
+
 def _read_lake(spark: SparkSession, path: str) -> DataFrame:
     typed = maintenance.typed_lake(spark, path)
     return typed.read() if typed.exists() else Lake(spark, path).read()

@@ -47,8 +47,11 @@ def totals(*columns: str) -> list[Column]:
 
 
 def mean(amount: Column | str) -> Column:
-    """The mean of the non-null values. Unlike `avg`, it does not cut decimals to six places."""
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+    """The mean of the non-null values.
+
+    `avg` would cut it to six places. Dividing whole cents gives equal means the very same double.
+    """
+    return F.try_divide((F.sum(amount) * 100).cast("double"), F.count(amount) * 100)
 
 
 def count_known(text: Column | str) -> Column:

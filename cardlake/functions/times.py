@@ -1,6 +1,7 @@
 """Arithmetic on timestamps and dates."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,18 @@ _MICROSECOND = timedelta(microseconds=1)
 _A_MONDAY = "0001-01-01"
 
 
+class Period(NamedTuple):
+    """A range of calendar days, both ends included."""
+
+    first_day: date
+    last_day: date
+
+    def days(self) -> set[str]:
+        """Each day as `yyyy-MM-dd`."""
+        n_days = (self.last_day - self.first_day).days + 1
+        return {(self.first_day + n * DAY).isoformat() for n in range(n_days)}
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact whole-number division toward minus infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

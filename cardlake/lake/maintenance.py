@@ -1,13 +1,15 @@
 """Jobs that build and rewrite the typed lake: Parquet with one folder per event day.
 
 Rows without an event time have a folder of their own. Each job takes effect at one moment, so a
-stop midway leaves the lake as it was.
+stop midway leaves the lake as it was. All copies of a transaction share a folder, so a job can be
+confined to a period and then neither reads nor rewrites other days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.measures import totals
+from cardlake.functions.times import Period
 from cardlake.operators.curate import curate
 from cardlake.operators.dedup import distinct_transactions, key_columns, key_hash, ranked_copy
 from cardlake.operators.joins import broadcast_if_small, join_on
@@ -43,13 +45,18 @@ def backfill(export: DataFrame, rates: DataFrame, lake: VersionedTable) -> None:
     lake.replace_partitions(load)
 
 
-def compact(source: Lake, lake: VersionedTable, rows_per_file: int = COMPACT_ROWS_PER_FILE) -> None:
+def compact(
+    source: Lake,
+    lake: VersionedTable,
+    period: Period | None = None,
+    rows_per_file: int = COMPACT_ROWS_PER_FILE,
+) -> None:
     """Rewrite a landing lake's many small files into as few per day as `rows_per_file` allows.
 
-    The new files become the whole of `lake`, but only if they hold as many rows as the source.
-    The source stays as it is.
+    The new files take over their days in `lake` only if they hold as many rows as were read. The
+    source stays as it is.
     """
-    tx = source.read_with_origin()
+    tx = source.read(period)
     days = broadcast_if_small(tx.groupBy("event_day").agg(F.count("*").alias("rows_that_day")))
     # The source file is part of the hash so that identical rows spread out as well.
     row_hash = F.xxhash64(*LAKE_FIELDS, "source_file")
@@ -61,16 +68,16 @@ def compact(source: Lake, lake: VersionedTable, rows_per_file: int = COMPACT_ROW
     written = lake.read_staged(staged).count()
     if written != expected:
         raise RowCountMismatch(f"{source.folder.path} has {expected} rows, its copy {written}.")
-    lake.replace_by_staged(staged)
+    lake.replace_partitions(staged)
 
 
-def deduplicate(lake: VersionedTable) -> None:
+def deduplicate(lake: VersionedTable, period: Period | None = None) -> None:
     """Reduce a lake to its distinct transactions.
 
     Each keeps count of the `n_copies` it stands for and of the `n_batches` that they came in,
     also through later runs.
     """
-    stored = lake.read()
+    stored = lake.read(period.days() if period else None)
     counts = ("n_copies", "n_batches")
     missing = [name for name in ("batch_id", *counts) if name not in stored.columns]
     stored = stored.withColumns(dict.fromkeys(missing, F.lit(None).cast("bigint")))
@@ -86,15 +93,16 @@ def deduplicate(lake: VersionedTable) -> None:
         .groupBy(key_hash(), *key_columns(tx))
         .agg(F.min("copy").alias("copy"), *totals(*counts))
     )
-    lake.replace(survivors.select("*", "copy.*").select(*tx.columns, *counts))
+    lake.replace_partitions(survivors.select("*", "copy.*").select(*tx.columns, *counts))
 
 
 def restate(tx: DataFrame, rates: DataFrame, lake: VersionedTable) -> None:
-    """Store transactions repriced at the rate of their own time, which may be the lake's own rows.
+    """Store whole days of transactions, such as the lake's own, at the rates of their time.
 
     Undated rows keep their rate. `stored_rate` keeps the rate that a row was first stored with.
     """
     earliest_known = [name for name in ("stored_rate", "exchange_rate") if name in tx.columns]
     tx = tx.withColumn("stored_rate", F.coalesce(*earliest_known))
     priced = at_historical_rate(tx.drop("rate_offset"), rates)
-    lake.replace(convert_currency(priced, F.nvl2("event_ts", "exchange_rate", "stored_rate")))
+    rate = F.nvl2("event_ts", "exchange_rate", "stored_rate")
+    lake.replace_partitions(convert_currency(priced, rate))

@@ -1,19 +1,18 @@
 """What a lake holds, day by day."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.measures import count_known, n_fraud, n_tx, total
+from cardlake.functions.times import Period
 from cardlake.sources.lake import Lake
 from cardlake.sources.versioned import VersionedTable
 
 
-def period_by_state(lake: Lake, first_day: date, last_day: date) -> DataFrame:
+def period_by_state(lake: Lake, period: Period) -> DataFrame:
     """Activity per day and state within a period, read from that period's folders alone."""
     return (
-        lake.read_period(first_day, last_day)
+        lake.read(period)
         .groupBy("event_day", "merchant_state")
         .agg(
             n_tx(),

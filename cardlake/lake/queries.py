@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.measures import total
+from cardlake.functions.times import Period
 from cardlake.lake import maintenance, overviews
 from cardlake.operators.frames import present, small_frame
 from cardlake.schemas import TRANSACTION_KEY
@@ -54,7 +55,7 @@ def query_lake_period(
     """Store the lake in date folders, and report on a period without reading the other dates."""
     lake = Lake(spark, new_workspace(spark))
     lake.append(lake_transactions(spark, data_dir))
-    return present(overviews.period_by_state(lake, first_day, last_day))
+    return present(overviews.period_by_state(lake, Period(first_day, last_day)))
 
 
 def backfill_export_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,6 @@ start from the centres of a coarse grid over their points, and then make the sam
 their points together, by joins and aggregations.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +16,7 @@ from cardlake.models.features import FEATURES, usable, weighted_points, with_fea
 from cardlake.models.segments import N_SEGMENTS
 from cardlake.models.small_kmeans import MAX_PASSES, TOLERANCE
 from cardlake.operators.joins import broadcast_if_small
-from cardlake.session import new_workspace, spill
+from cardlake.session import materialize, new_workspace, spill
 
 MAX_ROWS_IN_TASK = 100_000
 
@@ -49,7 +47,8 @@ def segment_accounts(
     )
     if large.isEmpty():
         return segmented
-    return segmented.unionByName(_cluster_across_tasks(rows.join(large, "user_id", "semi"), k))
+    large_rows = materialize(rows.join(large, "user_id", "semi"))
+    return segmented.unionByName(_cluster_across_tasks(large_rows, k))
 
 
 def _cluster_in_task(account: pa.Table, k: int) -> pa.Table:
@@ -75,8 +74,9 @@ def _cluster_across_tasks(rows: DataFrame, k: int) -> DataFrame:
     scaled = rows.join(scales, "user_id").select("row_id", "user_id", _scaled().alias("point"))
     points = weighted_points(scaled, ["user_id", "point"])
 
+    # Beyond `MAX_PASSES`, only an account that still has an empty segment goes on.
     accounts = _first_centres(points, k)
-    for n_passes in count(1):
+    for n_passes in range(2 * MAX_PASSES):
         accounts = spill(accounts, f"{workspace}/{n_passes}")
         unfinished = accounts.where(~F.col("is_done"))
         if unfinished.isEmpty():

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.transactions import chip_flag, error_flag, hour_of_day
+from cardlake.operators.frames import where_computed
 from cardlake.schemas import USD_TYPE
 from cardlake.session import materialize
 
@@ -23,8 +24,8 @@ def with_features(tx: DataFrame) -> DataFrame:
 
 
 def usable(featured: DataFrame) -> DataFrame:
-    """The rows that have all features."""
-    return featured.dropna(subset=list(FEATURES))
+    """The rows that have all features. The two flags are never missing."""
+    return where_computed(featured, F.isnotnull("amount_abs") & F.isnotnull("hour_of_day"))
 
 
 def weighted_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

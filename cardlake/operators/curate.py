@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import transactions
-from cardlake.operators.frames import with_computed
+from cardlake.operators.frames import where_computed
 from cardlake.schemas import LAKE_FIELDS, TRANSACTION_KEY
 
 
@@ -25,8 +25,7 @@ def with_event_columns(tx: DataFrame) -> DataFrame:
 
 def dated(tx: DataFrame) -> DataFrame:
     """The transactions that have an event time."""
-    marked = with_computed(tx, _is_dated=F.col("event_ts").isNotNull())
-    return marked.where("_is_dated").drop("_is_dated")
+    return where_computed(tx, F.col("event_ts").isNotNull())
 
 
 def first_rows(priced: DataFrame, n: int = 5) -> DataFrame:

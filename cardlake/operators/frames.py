@@ -21,6 +21,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were parsed from text, without having them parsed a second time."""
+    return with_computed(rows, _wanted=condition).where("_wanted").drop("_wanted")
+
+
 def empty_text_as_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in all text columns."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

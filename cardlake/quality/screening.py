@@ -22,7 +22,7 @@ def screen_messages(messages: DataFrame, path: str) -> VersionedTable:
         *POSITION, "decode_status", *RAW_FIELDS, original
     )
     table = VersionedTable(messages.sparkSession, path, partition_by="decode_status")
-    table.replace_by_staged(table.stage(decoded, arrange=False))
+    table.replace(table.stage(decoded, arrange=False))
     return table
 
 

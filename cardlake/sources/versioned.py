@@ -114,17 +114,17 @@ class VersionedTable:
             if len(unmerged) >= APPENDS_PER_MERGE:
                 self._merge_appends()
 
-    def replace(self, rows: DataFrame, write_id: WriteId = None) -> None:
+    def replace(self, rows: DataFrame | StagedRows, write_id: WriteId = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         base = self._current()
         if not base.has(write_id):
-            self._publish(base, [], self.stage(rows), write_id)
+            self._publish(base, [], self._staged(rows), write_id)
 
-    def replace_partitions(self, rows: DataFrame, write_id: WriteId = None) -> None:
+    def replace_partitions(self, rows: DataFrame | StagedRows, write_id: WriteId = None) -> None:
         """Replace the partitions that `rows` fall into and leave the others as they are."""
         base = self._current()
         if not base.has(write_id):
-            staged = self.stage(rows)
+            staged = self._staged(rows)
             replaced = set(map(_partition, staged.folders))
             kept = [folder for folder in base.folders if _partition(folder) not in replaced]
             self._publish(base, kept, staged, write_id)
@@ -155,9 +155,8 @@ class VersionedTable:
         """Staged rows as they are stored, to check them before they take over."""
         return self._read(staged.schema, staged.folders)
 
-    def replace_by_staged(self, staged: StagedRows) -> None:
-        """Make staged rows the whole table."""
-        self._publish(self._current(), [], staged)
+    def _staged(self, rows: DataFrame | StagedRows) -> StagedRows:
+        return rows if isinstance(rows, StagedRows) else self.stage(rows)
 
     def _merge_appends(self) -> None:
         base = self._current()

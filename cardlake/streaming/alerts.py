@@ -16,6 +16,7 @@ from cardlake.operators import runs
 from cardlake.operators.curate import curate
 from cardlake.operators.decode import decodable_transactions, decode_transactions
 from cardlake.operators.dedup import distinct_keys
+from cardlake.operators.frames import where_computed
 from cardlake.operators.joins import hint_by_size
 from cardlake.operators.ordered import max_before, scan_in_order
 from cardlake.schemas import ARRIVAL_ORDER, CARD, POSITION, TRANSACTION_KEY, schema_of
@@ -54,8 +55,8 @@ class ConsecutiveRuns(StreamJob):
     def prepare(self, source: DataFrame) -> DataFrame:
         not_late = within("event_ts", "ingest_ts", self.tolerance)
         not_early = within("ingest_ts", "event_ts", self.tolerance)
-        tx = curate(decodable_transactions(source))
-        return tx.where(known("user_id") & not_late & not_early).select(*_PAYMENT, "ingest_ts")
+        tx = curate(decodable_transactions(source)).where(known("user_id"))
+        return where_computed(tx, not_late & not_early).select(*_PAYMENT, "ingest_ts")
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         settled_before = latest_arrival(rows) - F.lit(self.tolerance)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.functions.times import Period
 from cardlake.lake import maintenance, overviews
 from cardlake.quality import screening
 from cardlake.reports import dashboard
@@ -83,6 +84,21 @@ def test_a_compacted_lake_can_be_deduplicated(spark, lake, tmp_path):
     assert values(lake.read(), "n_copies", "n_batches") == [(4, 2)]
 
 
+def test_upkeep_can_be_confined_to_a_period(spark, lake, tmp_path):
+    landing = Lake(spark, f"{tmp_path}/landing")
+    two_days = priced(spark, [payment(user_id="inside"), payment(after(days=1), user_id="outside")])
+    landing.append(two_days.union(two_days))
+    maintenance.compact(landing, lake)
+    untouched = lake.locations(["2024-02-02"])
+
+    landing.append(two_days)
+    period = Period(NOON.date(), NOON.date())
+    maintenance.compact(landing, lake, period)
+    maintenance.deduplicate(lake, period)
+    assert values(lake.read(), "user_id", "n_copies") == [("inside", 3)] + [("outside", None)] * 2
+    assert lake.locations(["2024-02-02"]) == untouched
+
+
 def test_restating_a_lake_in_place_again_changes_nothing(spark, awkward_dir, lake):
     rates = archived_rates(spark, awkward_dir)
     maintenance.restate(lake_transactions(spark, awkward_dir), rates, lake)

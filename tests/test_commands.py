@@ -56,6 +56,8 @@ def test_the_jobs_one_by_one(spark, run, names, tmp_path):
     run("compact --lake @/lake --typed-lake @/typed")
     assert values(lake.read(), "exchange_rate") == [24200, 24200]
     run("deduplicate --typed-lake @/typed")
+    run("restate --typed-lake @/typed --rates @/rates --period 2024-02-02/2024-02-29")
+    assert values(lake.read(), "exchange_rate") == [24200, 24200]
     run("restate --typed-lake @/typed --rates @/rates")
     assert values(lake.read(), "exchange_rate", "stored_rate") == [(24100, 24200), (24200, 24200)]
     run("backfill --export @/files/first.csv --rates @/rates --typed-lake @/typed")

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardlake import session
+from cardlake.functions.times import Period
 from cardlake.operators.frames import small_frame
 from cardlake.schemas import LAKE_FIELDS, MESSAGE_SCHEMA
 from cardlake.sources import queries, versioned
@@ -92,7 +93,7 @@ def test_a_period_opens_no_file_of_another_date(spark, tmp_path):
     for folder in ("2", "__HIVE_DEFAULT_PARTITION__"):
         (file,) = tmp_path.glob(f"*/*/p_Day={folder}/*.parquet")
         file.write_text("ruined on purpose")
-    assert values(lake.read_period(date(2024, 1, 1), date(2024, 2, 1)), "event_ts") == [NOON] * 2
+    assert values(lake.read(Period(date(2024, 1, 1), date(2024, 2, 1))), "event_ts") == [NOON] * 2
 
 
 def test_a_half_placed_batch_is_hidden_and_then_completed(spark, lake, serving, monkeypatch):
