@@ -115,7 +115,9 @@ class VolumeAlerts(StreamJob):
         self.min_tx = min_tx
         self.history_hours = history_hours
         counted = ("merchant_state", "hour_start", "n_tx")
-        self.alerts = self.table("alerts", schema_of(*counted, baseline="double"))
+        self.alerts = self.table(
+            "alerts", schema_of(*counted, baseline="double", month="date"), partition_by="month"
+        )
         self.counts = self.table("counts", schema_of(*counted))
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -145,8 +147,9 @@ class VolumeAlerts(StreamJob):
             .where(F.col("changed") & (hour >= first_hour + self.history_hours))
             .where(F.col("n_tx") >= self.min_tx)
             .where(F.col("n_tx") > self.factor * F.col("baseline"))
+            .select(*group, "n_tx", "baseline", F.trunc("hour_start", "month").alias("month"))
         )
-        self.alerts.upsert(due.select(*group, "n_tx", "baseline"), group, batch_no)
+        self.alerts.upsert(due, group, batch_no)
 
         # The very first hour stays as the mark from which the waiting time is counted.
         needed = (hour >= last_hour - self.history_hours) | (hour == first_hour)
@@ -154,7 +157,7 @@ class VolumeAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self.alerts.read()
+        return self.alerts.read().drop("month")
 
 
 class UseAfterFraud(AppendJob):

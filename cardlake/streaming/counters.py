@@ -49,12 +49,18 @@ class MerchantRisk(StreamJob):
     """Every merchant's fraud rate, and the moment at which it first became risky.
 
     A merchant is risky while it has `min_tx` messages, of which one in `one_in` or more is fraud.
+
+    Merchants are far too many to rewrite for each batch. So an upsert writes just the changed
+    ones, whose new rows supersede their old; those are cleared away every `tidy_every` batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_tx: int = 5, one_in: int = 5):
+    def __init__(
+        self, spark: SparkSession, path: str, min_tx: int = 5, one_in: int = 5, tidy_every: int = 50
+    ):
         super().__init__(spark, path)
         self.min_tx = min_tx
         self.one_in = one_in
+        self.tidy_every = tidy_every
         self.merchants = self.table(
             "merchants", schema_of("merchant_name", "n_tx", "n_fraud", first_risky_at="timestamp")
         )
@@ -66,7 +72,7 @@ class MerchantRisk(StreamJob):
     def process(self, rows: DataFrame, batch_no: int) -> None:
         # The stored counts have no arrival time, so they sort first and open each running sum.
         active = broadcast_if_small(rows.select("merchant_name").distinct())
-        stored = self.merchants.read().join(active, "merchant_name", "semi")
+        stored = self._newest(self.merchants.read().join(active, "merchant_name", "semi"))
         steps = scan_in_order(
             rows.unionByName(stored, allowMissingColumns=True),
             ["merchant_name"],
@@ -79,15 +85,23 @@ class MerchantRisk(StreamJob):
             *totals("n_tx", "n_fraud"),
             F.coalesce(F.min("first_risky_at"), F.min(risky_at)).alias("first_risky_at"),
         )
-        self.merchants.upsert(changed, ["merchant_name"], batch_no)
+        self.merchants.append(changed, batch_no)
+        if (batch_no + 1) % self.tidy_every == 0:
+            self.merchants.replace(self._newest(self.merchants.read()))
 
     def read(self) -> DataFrame:
         """All merchants, as of the last finished batch."""
         is_risky = self._is_risky("n_tx", "n_fraud").alias("is_risky")
-        return self.merchants.read().select(
+        return self._newest(self.merchants.read()).select(
             "merchant_name", "n_tx", "n_fraud", fraud_rate(), is_risky, "first_risky_at"
         )
 
+    @staticmethod
+    def _newest(stored: DataFrame) -> DataFrame:
+        """Counts only rise and the first risky moment never moves, so the maxima are the newest."""
+        figures = ("n_tx", "n_fraud", "first_risky_at")
+        return stored.groupBy("merchant_name").agg(*[F.max(name).alias(name) for name in figures])
+
     def _is_risky(self, messages: str, frauds: str) -> Column:
         return (F.col(messages) >= self.min_tx) & (F.col(frauds) * self.one_in >= F.col(messages))
 

@@ -109,15 +109,6 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(distinct_transactions(lake.read().select(*LAKE_FIELDS)))
 
 
-def stream_idempotent_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the stored transactions to a lake as the same batch twice, and read the lake back."""
-    tx = tables.lake_transactions(spark, data_dir)
-    lake = Lake(spark, new_workspace(spark))
-    lake.append_batch(tx, 0)
-    lake.append_batch(tx, 0)
-    return present(lake.read(), *LAKE_FIELDS)
-
-
 def stream_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each batch at the newest rate that had arrived by its end."""
     with _followed_rates(spark, data_dir) as rates:

@@ -132,11 +132,16 @@ def values(result, *columns):
 
 
 def sql_rows(data_dir, name):
-    """The rows of a SQL definition, computed by DuckDB."""
+    """The rows of a SQL definition."""
+    return run_sql(data_dir, sql_definition(name))
+
+
+def run_sql(data_dir, statement):
+    """The rows of a statement over the input tables, computed by DuckDB."""
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        result = database.sql(sql_definition(name))
+        result = database.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 

@@ -64,6 +64,7 @@ def stop_during_batch(lake, tx, batch_no, monkeypatch):
 def test_any_text_survives_the_lake(spark, tmp_path, file_format):
     draw = random.Random(7)
 
+    # Made-up text from the characters that CSV finds hardest.
     def garbage():
         return "".join(draw.choices('""\\,\r\n\t #\0\ufeffé😀a', k=draw.randrange(5)))
 

@@ -277,6 +277,20 @@ def test_memory_expires(spark, topic, tmp_path):
     assert values(runs.closed.read(), "user_id", "n_tx") == [("7", 3)]
 
 
+def test_only_changed_merchants_are_written_and_old_rows_get_cleared(spark, topic, tmp_path):
+    send(topic, *(message(n, after(seconds=n), payment(fraud_label="Yes")) for n in range(5)))
+    send(topic, message(5, after(minutes=1), payment(merchant_name="Quiet")))
+    for start in (10, 30):
+        send(topic, *(message(n, after(minutes=n), payment()) for n in range(start, start + 20)))
+    job = counters.MerchantRisk(spark, f"{tmp_path}/job", tidy_every=3).run(topic.stream())
+
+    assert values(job.merchants.read(), "n_tx") == [1, 25, 45]
+    assert values(job.read(), "merchant_name", "n_tx", "is_risky", "first_risky_at") == [
+        ("Corner Shop", 45, False, after(seconds=4)),
+        ("Quiet", 1, False, None),
+    ]
+
+
 def test_a_late_message_fuses_two_runs(spark, topic, tmp_path):
     minutes = [0, 1, 2, 122, 123, 124]
     send(topic, *(message(m, after(minutes=m), payment(after(minutes=m))) for m in minutes))
