@@ -1,5 +1,6 @@
 """The whole chains, run over the tables of a data folder."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from cardlake.session import new_name, new_workspace
 from cardlake.sources.tables import export_transactions, follow_table, replay_table
 from cardlake.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def sources_to_daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """From delivered files and fetched rate documents to each day's fraud and its cost in VND."""
@@ -24,14 +27,19 @@ def sources_to_daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_while_ingesting(
     spark: SparkSession, data_dir: str, refresh_every: timedelta = timedelta(seconds=3)
 ) -> DataFrame:
-    """Ingest the topic and the polls while refreshing the view; return its final daily figures.
+    """Ingest the topic and the polls while the view is being read; return its daily figures.
 
     A replay passes much faster than the live stream did, hence the short refresh interval.
     """
     platform = _new_platform(spark)
     messages = replay_table(spark, data_dir, "tx_messages")
     polls = follow_table(spark, data_dir, "rate_polls")
-    platform.serve(messages, polls, refresh_every=refresh_every)
+    platform.serve(
+        messages,
+        polls,
+        refresh_every=refresh_every,
+        on_refresh=lambda view: log.info("Readers now see %d rows.", view.count()),
+    )
     return present(platform.daily_fraud())
 
 
