@@ -56,18 +56,22 @@ def _cluster_in_task(account: pa.Table, k: int) -> pa.Table:
     points, point_of_row, weights = np.unique(
         values, axis=0, return_inverse=True, return_counts=True
     )
-    centred = points - weights @ points / len(values)
-    deviations = np.sqrt(weights @ centred**2 / len(values))
-    points = centred / np.where(np.ptp(points, axis=0) > 0, deviations, np.inf)
-    centres = small_kmeans.fit(points, weights, k)
-    segments = small_kmeans.squared_distances(points, centres).argmin(axis=1)
+    segments = np.arange(len(points)) if len(points) <= k else _segments_of(points, weights, k)
     return (
         account.select(["row_id", "user_id"])
-        .append_column("n_segments", pa.array(np.full(len(values), len(centres), np.int32)))
+        .append_column("n_segments", pa.array(np.full(len(values), segments.max() + 1, np.int32)))
         .append_column("segment", pa.array(segments[point_of_row].astype(np.int32)))
     )
 
 
+def _segments_of(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    shares = weights / weights.sum()
+    centred = points - shares @ points
+    scaled = centred / np.where(np.ptp(points, axis=0) > 0, np.sqrt(shares @ centred**2), np.inf)
+    centres = small_kmeans.fit(scaled, weights, k)
+    return small_kmeans.squared_distances(scaled, centres).argmin(axis=1)
+
+
 def _cluster_across_tasks(rows: DataFrame, k: int) -> DataFrame:
     workspace = new_workspace(rows.sparkSession)
     scales = broadcast_if_small(_scales(rows))
