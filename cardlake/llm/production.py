@@ -21,10 +21,10 @@ def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load(os.path.join(folder, RANK_FILE))
 
 
-def token_digests() -> list[Column]:
-    """What a reader needs to verify `token_ids` and their `decoded` bytes."""
-    return [
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
+def token_digests() -> dict[str, Column]:
+    """The columns that a reader needs to verify `token_ids` and their `decoded` bytes."""
+    return {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(packed_ids("token_ids"), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import bpe, mixing, sharding, simhash, top_k
+from cardlake.llm import bpe, mixing, quality, sharding, simhash, top_k
 from cardlake.llm.corpus import read_corpus_table
 from cardlake.llm.exact_dedup import deduplicate
+from cardlake.llm.language import identify_languages
 from cardlake.llm.production import MIX, N_SHARDS, token_digests, vocabulary
 from cardlake.llm.secret_scan import BASE_RULES, BlobLedger
+from cardlake.llm.toxicity import score_toxicity
+from cardlake.llm.training import held_out, known_labels
 from cardlake.session import new_workspace
 
 
@@ -22,7 +25,8 @@ def bpe_round_trip(
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokens = vocabulary(tokenizer_dir)
     encoded = bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), tokens)
-    return bpe.decode(encoded, tokens).select("doc_id", *token_digests())
+    digests = token_digests()
+    return bpe.decode(encoded, tokens).withColumns(digests).select("doc_id", *digests)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +42,30 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, which is predicted from 0.5."""
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    network = quality.fit(documents, _training_labels(spark, data_dir, "quality"))
+    return _predictions(quality.score(documents, network), threshold=0.5)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether it is too far from that to be trusted."""
+    languages = identify_languages(_documents(spark, data_dir), learn_from=~held_out())
+    return languages.select("doc_id", held_out(), "lang_pred", "score", "rejected")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, next to its source's target."""
     return mixing.plan_mix(_documents(spark, data_dir), MIX).drop("spans", "text_hash")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, which is predicted from 0.7."""
+    labels = _training_labels(spark, data_dir, "toxic")
+    return _predictions(score_toxicity(_documents(spark, data_dir), labels), threshold=0.7)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, for shards of nearly equal bytes in order of id."""
     return sharding.assign_shards(_documents(spark, data_dir), N_SHARDS).select(
@@ -72,6 +95,15 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return known_labels(read_corpus_table(spark, data_dir, "labels").where(~held_out()), column)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), "score", predicted)
+
+
 def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
