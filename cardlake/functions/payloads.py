@@ -13,6 +13,17 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# Spark's parser passes a number with a fraction or exponent through a double, and drops the sign
+# of -0. In payloads that may hold one, numbers are therefore parsed as text between two marks,
+# which are wrapped in a Unicode non-character.
+_MARK = "\uffffnumber\uffff"
+_FRAGILE_NUMBER = r"[:\[,]\s*+(?:-?\d++[.eE]|-0)"
+_NEXT_NUMBER = (
+    r"""(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)"""
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+_MARKED_NUMBER = f'"?{_MARK}([^\uffff]*+){_MARK}"?'
+
 
 def parse_payload(payload: Column | str, keys: Iterable[str]) -> Column:
     """Parse UTF-8 JSON for `payload_fields`. Evaluate the result once: it is used many times.
@@ -21,14 +32,14 @@ def parse_payload(payload: Column | str, keys: Iterable[str]) -> Column:
     a document that ends with the payload's own checksum shows that all of it was read.
     """
     fields = ", ".join(f"`{key}`: string" for key in keys)
-    document = F.concat(
-        F.lit('{"items":['),
-        as_column(payload).cast("string"),
-        F.lit('],"checksum":'),
-        F.crc32(payload).cast("string"),
-        F.lit("}"),
-    )
-    schema = f"items array<struct<{fields}>>, checksum bigint, unreadable string"
+    text = as_column(payload).cast("string")
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    items = F.when(
+        text.rlike(_FRAGILE_NUMBER), F.concat(F.lit('{"marked":true,"items":['), marked)
+    ).otherwise(F.concat(F.lit('{"items":['), text))
+    checksum = F.crc32(payload).cast("string")
+    document = F.concat(items, F.lit('],"checksum":'), checksum, F.lit("}"))
+    schema = f"marked boolean, items array<struct<{fields}>>, checksum bigint, unreadable string"
     return F.from_json(document, schema, _STRICT_JSON)
 
 
@@ -42,9 +53,15 @@ def is_one_object(parsed: Column, payload: Column | str) -> Column:
     )
 
 
-def payload_fields(parsed: Column, payload: Column | str) -> Column:
-    """The wanted top-level keys as a struct of texts; null unless the payload is one object."""
-    return F.when(is_one_object(parsed, payload), F.get(parsed["items"], 0))
+def payload_fields(parsed: Column, payload: Column | str, keys: Iterable[str]) -> Column:
+    """The wanted top-level keys as a struct of texts; null unless the payload is one object.
+
+    A value that is not a string gives its JSON text, with numbers exactly as they were written.
+    """
+    fields = F.get(parsed["items"], 0)
+    unmarked = (F.regexp_replace(fields[key], _MARKED_NUMBER, "$1").alias(key) for key in keys)
+    texts = F.when(parsed["marked"], F.struct(*unmarked)).otherwise(fields)
+    return F.when(is_one_object(parsed, payload), texts)
 
 
 def json_payload(fields: Mapping[str, Column | str]) -> Column:

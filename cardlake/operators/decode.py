@@ -81,5 +81,5 @@ def valid_rates(decoded: DataFrame) -> DataFrame:
 
 def _with_fields(messages: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     parsed = with_computed(messages, _parsed=parse_payload("payload", keys))
-    fields = payload_fields(F.col("_parsed"), "payload")
+    fields = payload_fields(F.col("_parsed"), "payload", keys)
     return with_computed(parsed, _fields=fields).drop("_parsed")

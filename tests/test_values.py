@@ -85,6 +85,15 @@ def test_only_a_single_json_object_is_decoded(spark):
     assert decode_each(spark, decode_transactions, expected, "decode_status", "user_id") == expected
 
 
+def test_json_numbers_keep_their_text(spark):
+    numbers = ["12.50", "1e3", "-2.0E-1", "12345678.0", "1234567890123456.78", "-0", "[1.50,2]"]
+    expected = {f'{{"Card": 0.10, "User": {text}}}': (text, "0.10") for text in numbers}
+    expected[r'{"Card": "a\": 1.50, \\", "User" : 7 }'] = ("7", 'a": 1.50, \\')
+    broken = ["01.5", "1.", "1.5.5", "1e", '1.5 "x"', "1.5, 2.5: 1"]
+    expected |= {f'{{"Card": 0.10, "User": {text}}}': (None, None) for text in broken}
+    assert decode_each(spark, decode_transactions, expected, "user_id", "card_id") == expected
+
+
 def test_a_missing_rate_key_resets_but_a_null_rate_does_not(spark):
     expected = {
         '{"rate": 25410}': (25410, False),
