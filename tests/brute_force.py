@@ -35,7 +35,7 @@ def xml_quotes(document):
         return {}
     return {
         entry.getAttribute("CurrencyCode"): quote(entry.getAttribute("Transfer"))
-        for entry in reversed(root.getElementsByTagName("Exrate"))
+        for entry in reversed(root.getElementsByTagNameNS(None, "Exrate"))
         if entry.hasAttribute("CurrencyCode")
     }
 
