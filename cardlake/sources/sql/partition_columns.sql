@@ -1,5 +1,6 @@
+-- A folder's name, with its level, has at most 255 bytes.
 SELECT row_id,
-       nullif(regexp_extract(year_text, '^[0-9A-Za-z]{1,16}$'), '') AS "p_Year",
-       nullif(regexp_extract(month_text, '^[0-9A-Za-z]{1,16}$'), '') AS "p_Month",
-       nullif(regexp_extract(day_text, '^[0-9A-Za-z]{1,16}$'), '') AS "p_Day"
+       CASE WHEN strlen('p_Year=' || year_text) <= 255 THEN nullif(year_text, '') END AS "p_Year",
+       CASE WHEN strlen('p_Month=' || month_text) <= 255 THEN nullif(month_text, '') END AS "p_Month",
+       CASE WHEN strlen('p_Day=' || day_text) <= 255 THEN nullif(day_text, '') END AS "p_Day"
 FROM card_transactions
