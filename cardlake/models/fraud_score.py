@@ -1,7 +1,7 @@
 """A fraud score that analysts can read: logistic regression over a payment's traits.
 
-A trait is a short text such as `hours:1` or `error:card expired`. Traits come from a row's own
-fields, never from its label or position, so the same model scores batches and streams.
+A trait is a short text such as `hours:1` or `refund:true`. Traits come from a row's own fields,
+never from its label or position, so the same model scores batches and streams.
 """
 
 from dataclasses import asdict, dataclass
@@ -19,8 +19,9 @@ from cardlake.operators.ordered import running_sum, scan_in_order
 from cardlake.session import materialize
 from cardlake.sources.folders import Folder
 
-# The model has at most this many weights; rarer traits count as neutral.
-MAX_TRAITS = 500
+# Free text is hashed into this many traits per field, so that every text has a weight however
+# many different ones occur. `text_slot` tells which.
+TEXT_SLOTS = 1024
 
 # How strongly weights are pulled toward 0, in transactions' worth of evidence.
 PRIOR_STRENGTH = 2.0
@@ -54,8 +55,7 @@ class Scorecard:
         if n_frauds in (0, n_rows):
             return cls(0.0, {}, uses_terminal)
 
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
-        encoding = encoder.fit(cases)
+        encoding = CountVectorizer(inputCol="traits", outputCol="features").fit(cases)
         regression = LogisticRegression(
             labelCol="is_fraud",
             weightCol="n_tx",
@@ -95,6 +95,11 @@ class Scorecard:
         return F.coalesce(by_value[value], F.lit(0.0))
 
 
+def text_slot(text: Column) -> Column:
+    """The trait value under which a lower-cased chip reading or error is weighed."""
+    return F.pmod(F.xxhash64(text), F.lit(TEXT_SLOTS)).cast("string")
+
+
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row with the counts and `roc_auc`: how often a fraud outscores an honest payment.
 
@@ -131,9 +136,9 @@ def _trait_values(uses_terminal: bool) -> dict[str, Column]:
         "online": ~known("merchant_state"),
     }
     if uses_terminal:
-        values |= {"reading": F.lower("use_chip"), "any error": error_flag()}
+        values |= {"reading": text_slot(F.lower("use_chip")), "any error": error_flag()}
     return {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in values.items()}
 
 
 def _errors() -> Column:
-    return F.coalesce(error_types(), F.array())
+    return F.array_distinct(F.transform(F.coalesce(error_types(), F.array()), text_slot))
