@@ -1,7 +1,11 @@
-"""File formats, written and read so that every text survives unchanged."""
+"""File formats in which every text survives unchanged, and readers for the files of others."""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlake.schemas import RAW_FIELDS
 
@@ -31,23 +35,27 @@ READ_OPTIONS = {
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+def as_glob(path: str) -> str:
+    """A pattern for just this path. A file stream takes a plain path to be a folder."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, "{" + name + "}")
+
+
 def read_transactions_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read an export as the fifteen raw fields, bound by header name; absent ones are null.
 
-    All files under `path` must have the same header, or the read fails rather than mix up
-    columns. Turn `multi_line` off if no cell holds a line break: large files can then be split
-    between tasks.
+    Names match exactly, and the last of a repeated one counts. All files under `path` must have
+    the same header, or the read fails rather than mix up columns. Cells keep their text, except
+    that in a file whose lines end in CRLF, a CRLF within a quoted cell reads as LF.
+
+    Turn `multi_line` off if no cell holds a line break: a large file is then split between tasks.
     """
-    cells = spark.read.options(
-        **_DIALECT, multiLine=multi_line, nullValue=_NEVER_OCCURS, enforceSchema=False
-    ).csv(path)
-    absent = F.lit(None).cast("string")
-    return cells.select(
-        *[
-            (cells[header] if header in cells.columns else absent).alias(name)
-            for name, header in RAW_FIELDS.items()
-        ]
-    )
+    return _read_export(spark, spark.read, path, multi_line)
+
+
+def follow_transactions_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """`read_transactions_csv` as a stream of the export's present and future files."""
+    return _read_export(spark, spark.readStream.options(**ANY_FILE_AGE), as_glob(path), multi_line)
 
 
 def follow_delivered_files(spark: SparkSession, path: str) -> DataFrame:
@@ -59,3 +67,32 @@ def follow_delivered_files(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_modification_time AS landed_at",
         "value AS csv_text",
     )
+
+
+def _read_export(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, multi_line: bool
+) -> DataFrame:
+    options = {**_DIALECT, "multiLine": multi_line, "nullValue": _NEVER_OCCURS}
+    lines = spark.read.options(**options).csv(path, header=False)
+    header = list(lines.first() or [None])
+
+    # Spark compares each file's header by itself, but only with names that it can tell apart.
+    is_plain = all(header) and len({name.lower() for name in header}) == len(header)
+    if not is_plain:
+        _require_same_header(lines, header)
+    places = [f"cell_{place}" for place in range(len(header))]
+    columns = [StructField(name, StringType()) for name in (header if is_plain else places)]
+    cells = reader.options(**options, enforceSchema=not is_plain).csv(path, StructType(columns))
+
+    place_of = dict(zip(header, places))
+    return cells.toDF(*places).selectExpr(
+        *[f"string({place_of.get(key, 'NULL')}) AS {name}" for name, key in RAW_FIELDS.items()]
+    )
+
+
+def _require_same_header(lines: DataFrame, header: list[str | None]) -> None:
+    if len(lines.inputFiles()) > 1 and lines.columns:
+        is_header = F.array(*lines.columns).eqNullSafe(F.lit(header).cast("array<string>"))
+        files = lines.groupBy("_metadata.file_path").agg(F.bool_or(is_header).alias("has_header"))
+        if odd_one := files.where(~F.col("has_header")).first():
+            raise ValueError(f"{odd_one.file_path} does not have the header {header}.")
