@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.measures import fraud_rate
+from cardlake.functions.values import known
 from cardlake.models.accounts import segment_accounts
 from cardlake.operators.pricing import convert_currency
 from cardlake.reports.fraud import fraud_trend
@@ -13,11 +14,14 @@ from cardlake.session import materialize
 
 
 def with_pseudo_users(tx: DataFrame) -> DataFrame:
-    """The usable rows of an export, with `user_id` replaced by `<account>/<segment>`."""
-    names = segment_accounts(tx).select(
-        "row_id", F.concat_ws("/", "user_id", "segment").alias("user_id")
-    )
-    return tx.drop("user_id").join(names, "row_id")
+    """All rows of known accounts, with `user_id` replaced by `<account>/<segment>`.
+
+    Payments without a readable amount or hour have no segment, and form `<account>/unassigned`.
+    """
+    segment = F.coalesce(F.col("segment").cast("string"), F.lit("unassigned"))
+    segments = segment_accounts(tx).select("row_id", "segment")
+    segmented = tx.where(known("user_id")).join(segments, "row_id", "left")
+    return segmented.withColumn("user_id", F.concat_ws("/", "user_id", segment)).drop("segment")
 
 
 def pseudo_user_pages(tx: DataFrame) -> DataFrame:
