@@ -2,7 +2,8 @@
 
 A topic is a folder or `kafka://servers/name`. An export is a Parquet table, or CSV if its path
 ends in `.csv`. Reports and models read either the CSV lake or, faster, the typed one. A `period`
-such as "2024-02-01/2024-02-07" confines a job to those days.
+such as "2024-02-01/2024-02-07" confines a job to those days. `splittable` promises that no cell of
+a CSV export holds a line break, which lets many tasks read one large file.
 
 A streaming job stops after the present input unless it is given an `interval` such as
 "10 seconds". Started again with the same locations, it continues where it stopped.
@@ -13,10 +14,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.definitions import named_queries
+from cardlake.functions.markup import HTML_RATE_CELL
 from cardlake.functions.times import Period
+from cardlake.functions.transactions import CHIP_VALUES
 from cardlake.lake import maintenance
 from cardlake.models import segments
 from cardlake.models.fraud_score import Scorecard
+from cardlake.models.kmeans import MAX_PASSES
 from cardlake.operators.curate import curate
 from cardlake.plans.platform import Platform
 from cardlake.quality.screening import validate_export
@@ -25,14 +29,18 @@ from cardlake.rates.log import LatestRates, RateLog
 from cardlake.reports import cards, estimates, fraud, merchants, places, users, volume
 from cardlake.reports.dashboard import refresh_dashboard
 from cardlake.sources.catalog import ServingTable
-from cardlake.sources.files import follow_delivered_files, read_transactions_csv
+from cardlake.sources.files import (
+    follow_delivered_files,
+    follow_transactions_csv,
+    read_transactions_csv,
+)
 from cardlake.sources.lake import Lake
+from cardlake.sources.stored import StoredTable
 from cardlake.sources.tables import follow_parquet
 from cardlake.sources.topics import BULK_MAX_PER_BATCH, MAX_PER_BATCH, open_topic
-from cardlake.sources.versioned import VersionedTable
 from cardlake.streaming import alerts, counters
 from cardlake.streaming.ingest import TopicArchive, TransactionIngest
-from cardlake.streaming.publish import FilePublisher
+from cardlake.streaming.publish import ExportPublisher, FilePublisher
 from cardlake.streaming.repeats import RepeatFilter
 from cardlake.streaming.scoring import FraudScoring
 
@@ -85,11 +93,24 @@ def publish_files(
     publisher.start(follow_delivered_files(spark, files), interval).awaitTermination()
 
 
+def publish_export(
+    spark: SparkSession, export: str, sink: str, progress: str, splittable: bool = False
+) -> None:
+    """Publish every row of one CSV export, of any size, to the transaction topic."""
+    rows = follow_transactions_csv(spark, export, multi_line=not splittable)
+    ExportPublisher(open_topic(spark, sink), progress).run(rows)
+
+
 def publish_rates(
-    spark: SparkSession, polls: str, sink: str, progress: str, interval: str | None = None
+    spark: SparkSession,
+    polls: str,
+    sink: str,
+    progress: str,
+    rate_cell: int = HTML_RATE_CELL,
+    interval: str | None = None,
 ) -> None:
     """Publish the dollar rate of every poll in a table of fetched documents to the rate topic."""
-    feed = RateFeed(open_topic(spark, sink), progress)
+    feed = RateFeed(open_topic(spark, sink), progress, rate_cell=rate_cell)
     feed.start(follow_parquet(spark, polls, "rate_polls"), interval).awaitTermination()
 
 
@@ -112,7 +133,7 @@ def ingest(
 ) -> None:
     """Turn the transaction topic into a cleaned, converted and deduplicated CSV lake."""
     rate_log = RateLog(spark, rates)
-    job = TransactionIngest(Lake(spark, lake), progress, rate_log.read, historical, repeat_horizon)
+    job = TransactionIngest(Lake(spark, lake), progress, rate_log, historical, repeat_horizon)
     job.start(open_topic(spark, source).stream(max_per_batch), interval).awaitTermination()
 
 
@@ -148,7 +169,7 @@ def dashboard(
 def report(spark: SparkSession, name: str, lake: str, output: str) -> DataFrame:
     """Run one report over the lake, and store it in place of the previous one."""
     build = _choose({function.__name__: function for function in LAKE_REPORTS}, name)
-    stored = VersionedTable(spark, output)
+    stored = StoredTable(spark, output)
     stored.replace(build(_read_lake(spark, lake)))
     return stored.read()
 
@@ -158,10 +179,13 @@ def validate(spark: SparkSession, export: str, output: str) -> DataFrame:
     return validate_export(spark.read.parquet(export), output).groupBy("reasons").count()
 
 
-def backfill(spark: SparkSession, export: str, rates: str, typed_lake: str) -> None:
+def backfill(
+    spark: SparkSession, export: str, rates: str, typed_lake: str, splittable: bool = False
+) -> None:
     """Load an export into the typed lake, each transaction at the rate of its own time."""
     lake = maintenance.typed_lake(spark, typed_lake)
-    maintenance.backfill(_read_export(spark, export), RateLog(spark, rates).read(), lake)
+    rows = _read_export(spark, export, splittable)
+    maintenance.backfill(rows, RateLog(spark, rates).read(), lake)
 
 
 def compact(spark: SparkSession, lake: str, typed_lake: str, period: str | None = None) -> None:
@@ -182,10 +206,19 @@ def restate(spark: SparkSession, typed_lake: str, rates: str, period: str | None
     maintenance.restate(lake.read(days), RateLog(spark, rates).read(), lake)
 
 
-def segment(spark: SparkSession, export: str, output: str, k: int = segments.N_SEGMENTS) -> str:
+def segment(
+    spark: SparkSession,
+    export: str,
+    output: str,
+    k: int = segments.N_SEGMENTS,
+    chip_values: str = ",".join(CHIP_VALUES),
+    max_passes: int = MAX_PASSES,
+    splittable: bool = False,
+) -> str:
     """Sort an export's transactions into behavioural segments, and name the folder of CSV files."""
-    (folder,) = segments.export_segments(curate(_read_export(spark, export)), output, k).locations()
-    return folder
+    tx = curate(_read_export(spark, export, splittable))
+    model = segments.fit_segments(tx, k, chip_values=chip_values.split(","), max_passes=max_passes)
+    return segments.export_segments(tx, output, model).folder.path
 
 
 def learn_fraud_score(spark: SparkSession, lake: str, model: str) -> None:
@@ -208,10 +241,16 @@ def score_fraud(
 
 
 def daily_fraud(
-    spark: SparkSession, files: str, polls: str, path: str, table: str, view: str
+    spark: SparkSession,
+    files: str,
+    polls: str,
+    path: str,
+    table: str,
+    view: str,
+    rate_cell: int = HTML_RATE_CELL,
 ) -> DataFrame:
     """Run the whole chain, from delivered files and fetched documents to each day's fraud."""
-    platform = Platform(spark, path, table, view)
+    platform = Platform(spark, path, table, view, rate_cell)
     platform.load(follow_delivered_files(spark, files), follow_parquet(spark, polls, "rate_polls"))
     return platform.daily_fraud()
 
@@ -225,10 +264,11 @@ def serve(
     view: str,
     max_per_batch: int = MAX_PER_BATCH,
     refresh_minutes: int = 10,
+    rate_cell: int = HTML_RATE_CELL,
     interval: str | None = None,
 ) -> None:
     """Run the rate feed, the ingest and the refresh of the view side by side."""
-    Platform(spark, path, table, view).serve(
+    Platform(spark, path, table, view, rate_cell).serve(
         open_topic(spark, source).stream(max_per_batch),
         follow_parquet(spark, polls, "rate_polls"),
         interval,
@@ -250,8 +290,10 @@ def _read_lake(spark: SparkSession, path: str) -> DataFrame:
     return typed.read() if typed.exists() else Lake(spark, path).read()
 
 
-def _read_export(spark: SparkSession, path: str) -> DataFrame:
-    return read_transactions_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+def _read_export(spark: SparkSession, path: str, splittable: bool) -> DataFrame:
+    if path.endswith(".csv"):
+        return read_transactions_csv(spark, path, multi_line=not splittable)
+    return spark.read.parquet(path)
 
 
 def _choose[Choice](choices: dict[str, Choice], name: str) -> Choice:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cardlake.functions.values import known, number
 from cardlake.schemas import USD_TYPE
 
+# The texts of `use_chip` that mean a chip was read, unless a job is told others.
+CHIP_VALUES = ("Yes",)
+
 _DATE = "[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}"
 _HOUR = "(?:[01]?[0-9]|2[0-3])"
 _TIME = f"{_HOUR}:[0-5][0-9]"
@@ -64,7 +67,7 @@ def fraud_flag() -> Column:
     return F.col("fraud_label").eqNullSafe("Yes").cast("int")
 
 
-def chip_flag(chip_values: Sequence[str] = ("Yes",)) -> Column:
+def chip_flag(chip_values: Sequence[str] = CHIP_VALUES) -> Column:
     """1 if `use_chip` is one of the texts that mean a chip was read, else 0."""
     return F.when(F.col("use_chip").isin(*chip_values), 1).otherwise(0)
 

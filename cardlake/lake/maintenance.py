@@ -1,7 +1,7 @@
 """Jobs that build and rewrite the typed lake: Parquet with one folder per event day.
 
-Rows without an event time have a folder of their own. Each job takes effect at one moment, so a
-stop midway leaves the lake as it was. All copies of a transaction share a folder, so a job can be
+Rows without an event time have a folder of their own. Each job takes effect wholly or not at all,
+so a stop midway loses nothing. All copies of a transaction share a folder, so a job can be
 confined to a period and then neither reads nor rewrites other days.
 """
 
@@ -16,7 +16,7 @@ from cardlake.operators.joins import broadcast_if_small, join_on
 from cardlake.operators.pricing import at_historical_rate, convert_currency
 from cardlake.schemas import LAKE_FIELDS, TRANSACTION_KEY
 from cardlake.sources.lake import Lake
-from cardlake.sources.versioned import NULL_PARTITION, VersionedTable
+from cardlake.sources.stored import NULL_PARTITION, StoredTable
 
 COMPACT_ROWS_PER_FILE = 2_000_000
 
@@ -25,12 +25,12 @@ class RowCountMismatch(RuntimeError):
     """A rewritten lake does not hold as many rows as the original."""
 
 
-def typed_lake(spark: SparkSession, path: str) -> VersionedTable:
+def typed_lake(spark: SparkSession, path: str) -> StoredTable:
     """The typed lake at `path`."""
-    return VersionedTable(spark, path, partition_by="event_day")
+    return StoredTable(spark, path, partition_by="event_day")
 
 
-def backfill(export: DataFrame, rates: DataFrame, lake: VersionedTable) -> None:
+def backfill(export: DataFrame, rates: DataFrame, lake: StoredTable) -> None:
     """Load the distinct transactions of a raw export, each at the rate of its own time.
 
     The days that the export covers are replaced and all others stay. Undated rows belong to no
@@ -47,7 +47,7 @@ def backfill(export: DataFrame, rates: DataFrame, lake: VersionedTable) -> None:
 
 def compact(
     source: Lake,
-    lake: VersionedTable,
+    lake: StoredTable,
     period: Period | None = None,
     rows_per_file: int = COMPACT_ROWS_PER_FILE,
 ) -> None:
@@ -71,7 +71,7 @@ def compact(
     lake.replace_partitions(staged)
 
 
-def deduplicate(lake: VersionedTable, period: Period | None = None) -> None:
+def deduplicate(lake: StoredTable, period: Period | None = None) -> None:
     """Reduce a lake to its distinct transactions.
 
     Each keeps count of the `n_copies` it stands for and of the `n_batches` that they came in,
@@ -96,7 +96,7 @@ def deduplicate(lake: VersionedTable, period: Period | None = None) -> None:
     lake.replace_partitions(survivors.select("*", "copy.*").select(*tx.columns, *counts))
 
 
-def restate(tx: DataFrame, rates: DataFrame, lake: VersionedTable) -> None:
+def restate(tx: DataFrame, rates: DataFrame, lake: StoredTable) -> None:
     """Store whole days of transactions, such as the lake's own, at the rates of their time.
 
     Undated rows keep their rate. `stored_rate` keeps the rate that a row was first stored with.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.measures import count_known, n_fraud, n_tx, total
 from cardlake.functions.times import Period
 from cardlake.sources.lake import Lake
-from cardlake.sources.versioned import VersionedTable
+from cardlake.sources.stored import StoredTable
 
 
 def period_by_state(lake: Lake, period: Period) -> DataFrame:
@@ -23,7 +23,7 @@ def period_by_state(lake: Lake, period: Period) -> DataFrame:
     )
 
 
-def folder_contents(lake: VersionedTable) -> DataFrame:
+def folder_contents(lake: StoredTable) -> DataFrame:
     """The rows, merchants, money and data files in each folder of a typed lake."""
     return (
         lake.read()
@@ -39,7 +39,7 @@ def folder_contents(lake: VersionedTable) -> DataFrame:
     )
 
 
-def restatement(lake: VersionedTable) -> DataFrame:
+def restatement(lake: StoredTable) -> DataFrame:
     """Per day of a restated lake, how far the first rates had put the totals off."""
     stored_vnd = F.col("amount_usd") * F.col("stored_rate")
     return (

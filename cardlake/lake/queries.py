@@ -41,7 +41,7 @@ def refresh_serving_table(
         lake.append(tx.where(in_load))
         serving.refresh()
         view = serving.rows().agg(F.count("*"), F.count_distinct("date_text"), total("amount_usd"))
-        seen.append((load_no, serving.row_count(), *view.first()))
+        seen.append((load_no, spark.table(serving.table).count(), *view.first()))
     counts = "load_no int, table_rows bigint, view_rows bigint, n_dates bigint"
     return present(small_frame(spark, seen, f"{counts}, total_usd decimal(38,2)"))
 

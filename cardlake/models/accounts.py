@@ -1,37 +1,52 @@
 """Pseudo-users: each account's own transactions, clustered apart from everyone else's.
 
-An ordinary account is clustered inside a task, without randomness. Accounts too large for that
-start from the centres of a coarse grid over their points, and then make the same passes over all
-their points together, by joins and aggregations.
+Every account is clustered by one method, without randomness. It starts with a single centre. Each
+pass moves the centres to the means of their points, and adds the worst-fitting point as a further
+centre while there are too few. Size only picks the plan: an ordinary account makes its passes
+inside a task, and larger ones make theirs together, by joins and aggregations.
 """
 
+import logging
+from collections.abc import Sequence
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.transactions import CHIP_VALUES
 from cardlake.functions.values import known
-from cardlake.models import small_kmeans
 from cardlake.models.features import FEATURES, usable, weighted_points, with_features
+from cardlake.models.kmeans import MAX_PASSES, SAME_POINT
 from cardlake.models.segments import N_SEGMENTS
-from cardlake.models.small_kmeans import MAX_PASSES, TOLERANCE
 from cardlake.operators.joins import broadcast_if_small
 from cardlake.session import materialize, new_workspace, spill
 
+log = logging.getLogger(__name__)
+
 MAX_ROWS_IN_TASK = 100_000
 
-# In standard deviations.
-_CELL_WIDTH = 0.02
+# A fit has converged once the typical point's centre moves less than this, in standard deviations.
+_MAX_MOVE = 1e-3
 
 _AXES = range(len(FEATURES))
-_SCHEMA = "row_id bigint, user_id string, n_segments int, segment int"
+_SCHEMA = "row_id bigint, user_id string, n_segments int, segment int, converged boolean"
+_UNCONVERGED = "The segments of account %r did not converge in %d passes."
 
 
 def segment_accounts(
-    tx: DataFrame, k: int = N_SEGMENTS, max_rows_in_task: int = MAX_ROWS_IN_TASK
+    tx: DataFrame,
+    k: int = N_SEGMENTS,
+    max_rows_in_task: int = MAX_ROWS_IN_TASK,
+    chip_values: Sequence[str] = CHIP_VALUES,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
-    """The `segment` of each usable row within its account, and that account's `n_segments`."""
-    rows = usable(with_features(tx.where(known("user_id")))).select(
+    """The `segment` of each usable row within its account, and that account's `n_segments`.
+
+    An account that is stopped by `max_passes` is logged, and its rows are not `converged`.
+    """
+    rows = usable(with_features(tx.where(known("user_id")), chip_values)).select(
         "row_id", "user_id", *[F.col(name).cast("double") for name in FEATURES]
     )
     large = broadcast_if_small(
@@ -43,73 +58,82 @@ def segment_accounts(
         rows.join(large, "user_id", "anti")
         .repartition(n_tasks, "user_id")
         .groupBy("user_id")
-        .applyInArrow(lambda account: _cluster_in_task(account, k), _SCHEMA)
+        .applyInArrow(lambda account: _cluster_in_task(account, k, max_passes), _SCHEMA)
     )
     if large.isEmpty():
         return segmented
     large_rows = materialize(rows.join(large, "user_id", "semi"))
-    return segmented.unionByName(_cluster_across_tasks(large_rows, k))
+    return segmented.unionByName(_cluster_across_tasks(large_rows, k, max_passes))
 
 
-def _cluster_in_task(account: pa.Table, k: int) -> pa.Table:
+def _cluster_in_task(account: pa.Table, k: int, max_passes: int) -> pa.Table:
     values = np.column_stack([account[name].to_numpy() for name in FEATURES])
     points, point_of_row, weights = np.unique(
         values, axis=0, return_inverse=True, return_counts=True
     )
-    segments = np.arange(len(points)) if len(points) <= k else _segments_of(points, weights, k)
+    if len(points) <= k:
+        segments, converged = np.arange(len(points)), True
+    else:
+        scaled = _standardised(points, weights)
+        segments, converged = _passes_in_task(scaled, weights, k, max_passes)
+    if not converged:
+        log.warning(_UNCONVERGED, account["user_id"][0].as_py(), max_passes)
     return (
         account.select(["row_id", "user_id"])
         .append_column("n_segments", pa.array(np.full(len(values), segments.max() + 1, np.int32)))
         .append_column("segment", pa.array(segments[point_of_row].astype(np.int32)))
+        .append_column("converged", pa.array(np.full(len(values), converged)))
     )
 
 
-def _segments_of(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+def _standardised(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     shares = weights / weights.sum()
     centred = points - shares @ points
-    scaled = centred / np.where(np.ptp(points, axis=0) > 0, np.sqrt(shares @ centred**2), np.inf)
-    centres = small_kmeans.fit(scaled, weights, k)
-    return small_kmeans.squared_distances(scaled, centres).argmin(axis=1)
-
-
-def _cluster_across_tasks(rows: DataFrame, k: int) -> DataFrame:
+    return centred / np.where(np.ptp(points, axis=0) > 0, np.sqrt(shares @ centred**2), np.inf)
+
+
+def _passes_in_task(
+    points: np.ndarray, weights: np.ndarray, k: int, max_passes: int
+) -> tuple[np.ndarray, bool]:
+    """Each point's segment, and whether the passes converged."""
+    centres = np.zeros_like(points[:1])
+    for n_passes in count(1):
+        steps = points[:, None] - centres
+        # Both plans compare distances in single precision, so that they see the same ties.
+        distances = np.einsum("pca,pca->pc", steps, steps).astype(np.float32)
+        segments, misfits = distances.argmin(axis=1), distances.min(axis=1)
+        members = (segments == np.flatnonzero(np.bincount(segments))[:, None]) * weights
+        sizes = members.sum(axis=1)
+        means = members @ points / sizes[:, None]
+        if len(means) < k and misfits.max() > SAME_POINT:
+            means = np.vstack([means, points[misfits.argmax()]])
+        elif len(means) == len(centres):
+            converged = (((means - centres) ** 2).sum(axis=1) - _MAX_MOVE**2) @ sizes <= 0
+            if converged or n_passes >= max_passes:
+                return segments, converged
+        centres = means
+
+
+def _cluster_across_tasks(rows: DataFrame, k: int, max_passes: int) -> DataFrame:
     workspace = new_workspace(rows.sparkSession)
     scales = broadcast_if_small(_scales(rows))
     scaled = rows.join(scales, "user_id").select("row_id", "user_id", _scaled().alias("point"))
     points = weighted_points(scaled, ["user_id", "point"])
 
-    # Beyond `MAX_PASSES`, only an account that still has an empty segment goes on.
-    accounts = _first_centres(points, k)
-    for n_passes in range(2 * MAX_PASSES):
+    start = {"centres": [[0.0] * len(FEATURES)], "is_done": False, "converged": False}
+    accounts = points.select("user_id", *[F.lit(at).alias(name) for name, at in start.items()])
+    accounts = accounts.distinct()
+    for n_passes in count(1):
         accounts = spill(accounts, f"{workspace}/{n_passes}")
         unfinished = accounts.where(~F.col("is_done"))
         if unfinished.isEmpty():
             break
-        moved = _next_centres(points, unfinished, must_stop=n_passes >= MAX_PASSES)
+        moved = _next_centres(points, unfinished, k, must_stop=n_passes >= max_passes)
         accounts = accounts.where("is_done").unionByName(moved)
-    return _nearest(scaled, accounts).select("row_id", "user_id", "n_segments", "segment")
-
-
-def _first_centres(points: DataFrame, k: int) -> DataFrame:
-    """Cluster each account's grid cells. At variance 1, even a vast account fills few of them."""
-
-    def fit(cells: pa.Table) -> pa.Table:
-        means = np.array(cells["mean"].to_pylist())
-        centres = small_kmeans.fit(means, cells["weight"].to_numpy(), k)
-        account = {
-            "user_id": cells["user_id"][0].as_py(),
-            "n_segments": min(k, sum(cells["n_points"].to_pylist())),
-            "centres": centres.tolist(),
-        }
-        return pa.Table.from_pylist([account])
-
-    cell = [F.expr(f"floor(point[{axis}] / {_CELL_WIDTH}) AS cell_{axis}") for axis in _AXES]
-    return (
-        points.groupBy("user_id", *cell)
-        .agg(_mean_point(), F.sum("weight").alias("weight"), F.count("*").alias("n_points"))
-        .groupBy("user_id")
-        .applyInArrow(fit, "user_id string, n_segments bigint, centres array<array<double>>")
-        .withColumns({"n_segments": F.col("n_segments").cast("int"), "is_done": F.lit(False)})
+    if stopped := accounts.where(~F.col("converged")).first():
+        log.warning(_UNCONVERGED, stopped.user_id, max_passes)
+    return _nearest(scaled, accounts).select(
+        "row_id", "user_id", F.array_size("centres").alias("n_segments"), "segment", "converged"
     )
 
 
@@ -142,13 +166,13 @@ def _nearest(points: DataFrame, accounts: DataFrame) -> DataFrame:
     distances = F.transform("centres", lambda centre: _squared_distance(centre, F.col("point")))
     return (
         points.join(accounts, "user_id")
-        .withColumn("distances", distances)
+        .withColumn("distances", distances.cast("array<float>"))
         .withColumn("distance", F.array_min("distances"))
         .withColumn("segment", F.expr("int(array_position(distances, distance) - 1)"))
     )
 
 
-def _next_centres(points: DataFrame, accounts: DataFrame, must_stop: bool) -> DataFrame:
+def _next_centres(points: DataFrame, accounts: DataFrame, k: int, must_stop: bool) -> DataFrame:
     """One pass for all accounts. Only an account's few segment means are ever gathered."""
     in_order = F.sort_array(F.collect_list(F.struct("segment", "mean", "size")))
     found = (
@@ -157,25 +181,26 @@ def _next_centres(points: DataFrame, accounts: DataFrame, must_stop: bool) -> Da
         .agg(
             _mean_point(),
             F.sum("weight").alias("size"),
-            F.min(F.struct(-F.col("distance"), "point")).alias("worst"),
+            F.min(F.struct((-F.col("distance")).alias("fit"), "point")).alias("worst"),
         )
         .groupBy("user_id")
         .agg(
             in_order["mean"].alias("means"),
             in_order["size"].alias("sizes"),
-            F.min("worst")["point"].alias("worst"),
+            F.min("worst").alias("worst"),
         )
     )
-    is_complete = F.array_size("means") == F.col("n_segments")
+    grows = (F.array_size("means") < k) & (-F.col("worst.fit") > SAME_POINT)
+    is_settled = ~grows & (F.array_size("means") == F.array_size("centres"))
     moves = F.zip_with("means", "centres", _squared_distance)
-    excess = F.zip_with(moves, "sizes", lambda move, size: (move - TOLERANCE**2) * size)
-    has_converged = F.aggregate(excess, F.lit(0.0), lambda so_far, more: so_far + more) <= 0
-    is_done = is_complete & (has_converged | F.lit(must_stop))
+    excess = F.zip_with(moves, "sizes", lambda move, size: (move - _MAX_MOVE**2) * size)
+    converged = is_settled & (F.aggregate(excess, F.lit(0.0), lambda sum_, more: sum_ + more) <= 0)
+    is_done = is_settled if must_stop else converged
     centres = (
         F.when(is_done, F.col("centres"))
-        .when(is_complete, F.col("means"))
-        .otherwise(F.array_append("means", F.col("worst")))
+        .when(grows, F.array_append("means", F.col("worst.point")))
+        .otherwise(F.col("means"))
     )
     return accounts.join(found, "user_id").select(
-        "user_id", "n_segments", centres.alias("centres"), is_done.alias("is_done")
+        "user_id", centres.alias("centres"), is_done.alias("is_done"), converged.alias("converged")
     )

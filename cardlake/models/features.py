@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.transactions import chip_flag, error_flag, hour_of_day
+from cardlake.functions.transactions import CHIP_VALUES, chip_flag, error_flag, hour_of_day
 from cardlake.operators.frames import where_computed
 from cardlake.schemas import USD_TYPE
 from cardlake.session import materialize
@@ -17,9 +17,9 @@ FEATURE_TYPES = {"amount_abs": USD_TYPE, "hour_of_day": "int", "chip": "int", "i
 FEATURES = tuple(FEATURE_TYPES)
 
 
-def with_features(tx: DataFrame) -> DataFrame:
+def with_features(tx: DataFrame, chip_values: Sequence[str] = CHIP_VALUES) -> DataFrame:
     """Add `FEATURES` to curated transactions. A refund looks like a purchase of its size."""
-    values = (F.abs("amount_usd"), hour_of_day(), chip_flag(), error_flag())
+    values = (F.abs("amount_usd"), hour_of_day(), chip_flag(chip_values), error_flag())
     return tx.withColumns(dict(zip(FEATURES, values)))
 
 

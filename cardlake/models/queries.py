@@ -69,7 +69,7 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_within_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's transactions, split into up to four pseudo-users."""
-    return accounts.segment_accounts(export_transactions(spark, data_dir))
+    return accounts.segment_accounts(export_transactions(spark, data_dir)).drop("converged")
 
 
 def fraud_score_model(

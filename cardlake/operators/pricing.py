@@ -124,7 +124,7 @@ def _with_quoted_minute(messages: DataFrame, quotes: DataFrame) -> DataFrame:
     rows = _search(rows, near, slot_number("event_ts", _NEAR_BLOCK))
     rows = _search(rows, wide, own_block)
 
-    # One entry per block of history, however many quotes there are.
+    # Four entries for each day of the given rates, however many quotes there are.
     calendar = wide.agg(F.collect_list(F.struct(F.col("block").alias("at"), "known_at")))
     rows = rows.withColumns({"calendar": calendar.scalar(), "own_block": own_block})
     earlier_block = _latest_known("calendar", F.col("own_block") - 1)

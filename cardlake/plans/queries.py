@@ -9,8 +9,8 @@ from cardlake.operators.frames import present
 from cardlake.plans.platform import Platform
 from cardlake.plans.user_pages import pseudo_user_pages
 from cardlake.session import new_name, new_workspace
+from cardlake.sources.stored import StoredTable
 from cardlake.sources.tables import export_transactions, follow_table, replay_table
-from cardlake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def serve_while_ingesting(
 
 def pseudo_user_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the risk ranking, runs and monthly trend of the export's pseudo-users."""
-    pages = VersionedTable(spark, new_workspace(spark), partition_by="page")
+    pages = StoredTable(spark, new_workspace(spark), partition_by="page")
     pages.replace(pseudo_user_pages(export_transactions(spark, data_dir)))
     return pages.read()
 

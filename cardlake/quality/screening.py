@@ -9,10 +9,10 @@ from cardlake.operators.curate import curate
 from cardlake.operators.decode import decode_transactions
 from cardlake.schemas import POSITION, RAW_FIELDS, TRANSACTION_KEY
 from cardlake.session import materialize
-from cardlake.sources.versioned import VersionedTable
+from cardlake.sources.stored import StoredTable
 
 
-def screen_messages(messages: DataFrame, path: str) -> VersionedTable:
+def screen_messages(messages: DataFrame, path: str) -> StoredTable:
     """Decode messages into a table with one folder per `decode_status`.
 
     The `empty` and `malformed` folders are the dead letters: they keep the original `payload`.
@@ -21,7 +21,7 @@ def screen_messages(messages: DataFrame, path: str) -> VersionedTable:
     decoded = decode_transactions(messages).select(
         *POSITION, "decode_status", *RAW_FIELDS, original
     )
-    table = VersionedTable(messages.sparkSession, path, partition_by="decode_status")
+    table = StoredTable(messages.sparkSession, path, partition_by="decode_status")
     table.replace(table.stage(decoded, arrange=False))
     return table
 
@@ -43,7 +43,7 @@ def validate_export(export: DataFrame, path: str) -> DataFrame:
     Returns the verdict on each row.
     """
     accepted, quarantine, rule_counts = (
-        VersionedTable(export.sparkSession, f"{path}/{name}")
+        StoredTable(export.sparkSession, f"{path}/{name}")
         for name in ("accepted", "quarantine", "rule_counts")
     )
     checked = materialize(with_reasons(export))

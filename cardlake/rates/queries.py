@@ -9,8 +9,8 @@ from cardlake.rates import feed, history
 from cardlake.rates.log import LatestRates, RateLog
 from cardlake.session import new_workspace
 from cardlake.sources import tables
+from cardlake.sources.stored import StoredTable
 from cardlake.sources.topics import BULK_MESSAGES_PER_FILE, FolderTopic
-from cardlake.sources.versioned import VersionedTable
 
 
 def rates_from_xml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the table of which rate held from when to when."""
-    periods = VersionedTable(spark, new_workspace(spark))
+    periods = StoredTable(spark, new_workspace(spark))
     periods.replace(history.validity_periods(tables.archived_rates(spark, data_dir)))
     return present(periods.read())
 

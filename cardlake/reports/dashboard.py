@@ -7,7 +7,7 @@ from cardlake.functions.measures import if_fraud, n_fraud, n_tx, total, totals
 from cardlake.operators.curate import dated
 from cardlake.session import materialize
 from cardlake.sources.catalog import sql_name
-from cardlake.sources.versioned import VersionedTable
+from cardlake.sources.stored import StoredTable
 
 # Each summary and the columns that it groups by.
 SUMMARIES = {
@@ -56,11 +56,11 @@ def summaries(tx: DataFrame) -> DataFrame:
 
 
 def refresh_dashboard(tx: DataFrame, path: str, view_prefix: str | None = None) -> DataFrame:
-    """Replace the summaries at `path`, all at the same moment, and return them as stored.
+    """Replace the summaries at `path`, all in one commit, and return them as stored.
 
     Each is a Parquet folder of its own. With `view_prefix`, each also gets a catalog view.
     """
-    table = VersionedTable(tx.sparkSession, path, partition_by="report_name")
+    table = StoredTable(tx.sparkSession, path, partition_by="report_name")
     table.replace(summaries(tx))
     if view_prefix:
         for name in SUMMARIES:
@@ -72,7 +72,7 @@ class DailySummary:
     """Totals per day and state, kept current by merging in one load of new rows at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _DAILY_SUMMARY_SCHEMA, partition_by="month")
+        self._table = StoredTable(spark, path, _DAILY_SUMMARY_SCHEMA, partition_by="month")
 
     def add_load(self, name: str, tx: DataFrame) -> None:
         """Count the rows of a load, late ones under their old day. A known `name` is skipped."""
@@ -107,9 +107,9 @@ class DailySummary:
         return self._table.read().drop("month")
 
 
-def _define_view(table: VersionedTable, summary: str, view: str) -> None:
-    if locations := table.locations([summary]):
-        select = f"SELECT * FROM parquet.`{locations[0]}`"
+def _define_view(table: StoredTable, summary: str, view: str) -> None:
+    if table.read([summary]).inputFiles():
+        select = f"SELECT * FROM parquet.`{table.folder.path}/report_name={summary}`"
     else:
         columns = table.read().drop("report_name").dtypes
         nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cardlake.operators.frames import present
 from cardlake.reports import cards, dashboard, estimates, fraud, merchants, places, users, volume
 from cardlake.session import new_name, new_workspace
+from cardlake.sources.stored import StoredTable
 from cardlake.sources.tables import export_transactions, lake_transactions
-from cardlake.sources.versioned import VersionedTable
 
 
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def rapid_place_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, then estimate active cards and merchants from the sketches."""
-    sketches = VersionedTable(spark, new_workspace(spark))
+    sketches = StoredTable(spark, new_workspace(spark))
     sketches.replace(estimates.daily_activity_sketches(lake_transactions(spark, data_dir)))
     return estimates.active_cards(sketches.read())
 
@@ -154,7 +154,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extract for detail pages: all fraud and a weighted 5% of the rest."""
-    extract = VersionedTable(spark, new_workspace(spark))
+    extract = StoredTable(spark, new_workspace(spark))
     extract.replace(estimates.weighted_sample(lake_transactions(spark, data_dir)))
     return present(extract.read())
 

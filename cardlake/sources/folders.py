@@ -3,14 +3,18 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The files of a batch are named with this and the batch number, so that names sort by batch.
 BATCH_PREFIX = "batch-"
 
+_FILE_THREADS = ThreadPoolExecutor(16, "cardlake-files")
+
 
 class Folder:
     """A folder and the few operations on it that Spark's readers and writers lack."""
@@ -18,7 +22,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
         # The SQL catalog would take a relative path to lie within its warehouse.
         if not self._locate().isAbsolute():
@@ -66,9 +70,38 @@ class Folder:
         if not self._files.rename(self._locate(source), destination):
             raise OSError(f"Could not move {source} to {target} in {self.path}.")
 
-    def touch(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        self._files.setTimes(self._locate(name), epoch_millis, -1)
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename files side by side, skipping any that another process has moved meanwhile."""
+
+        def move(source: str) -> None:
+            try:
+                self.move(source, targets[source])
+            except (OSError, Py4JJavaError):
+                if self.has(source):
+                    raise
+
+        _for_each(move, targets)
+
+    def adopt(self, subfolder: str, files: Iterable[str], prefix: str) -> list[str]:
+        """Move files up from a subfolder, with `prefix` before their names; give the new paths."""
+        places = map(posixpath.split, files)
+        targets = {
+            posixpath.join(subfolder, folders, name): posixpath.join(folders, prefix + name)
+            for folders, name in places
+        }
+        self.move_all(targets)
+        return list(targets.values())
+
+    def touch_all(self, epoch_millis: Mapping[str, int]) -> None:
+        """Set the modification times of files, and fail if the storage ignores that."""
+
+        def touch(name: str) -> None:
+            file = self._locate(name)
+            self._files.setTimes(file, epoch_millis[name], -1)
+            if self._files.getFileStatus(file).getModificationTime() != epoch_millis[name]:
+                raise OSError(f"The storage at {self.path} does not let file times be set.")
+
+        _for_each(touch, epoch_millis)
 
     def read_note(self, name: str) -> Any:
         """Read a small JSON file."""
@@ -102,7 +135,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A uniquely named folder made by this run: the only kind that the library ever removes."""
+    """A uniquely named folder made by this run: the only kind that the library removes."""
 
     def __init__(self, parent: Folder, name: str):
         super().__init__(parent.spark, f"{parent.path}/{name}")
@@ -113,6 +146,25 @@ class OwnFolder(Folder):
         self._files.delete(self._locate(), True)
 
 
+class OwnFiles:
+    """The files that this run has put in a folder: the only ones that the library removes."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._names: set[str] = set()
+
+    def add(self, names: Iterable[str]) -> None:
+        """Note files that this run wrote."""
+        self._names.update(names)
+
+    def remove_among(self, names: Collection[str]) -> list[str]:
+        """Remove those of the files that this run wrote, and give the others."""
+        own = self._names.intersection(names)
+        _for_each(lambda name: self._folder._files.delete(self._folder._locate(name), False), own)
+        self._names -= own
+        return [name for name in names if name not in own]
+
+
 class BatchFolder(Folder):
     """A plain folder of data files to which numbered batches are added exactly once.
 
@@ -140,9 +192,7 @@ class BatchFolder(Folder):
             notes.write_note(f"{batch}.staged", attempt.name)
 
         staged = notes.read_note(f"{batch}.staged")
-        for file in (self / staged).glob("*/" * depth + "part-*"):
-            folders, name = posixpath.split(file)
-            self.move(f"{staged}/{file}", posixpath.join(folders, f"{batch}-{name}"))
+        self.adopt(staged, (self / staged).glob("*/" * depth + "part-*"), f"{batch}-")
         notes.move(f"{batch}.staged", f"{batch}.done")
         if attempt:
             attempt.remove()
@@ -157,3 +207,11 @@ def up_to_batch(last_batch: int | None) -> str:
 
 def _batch_name(batch_no: int) -> str:
     return f"{BATCH_PREFIX}{batch_no:012d}"
+
+
+def _for_each(action: Callable[[str], object], names: Iterable[str]) -> None:
+    """Run a call to the storage for many files at once, and raise only when all have ended."""
+    calls = [_FILE_THREADS.submit(action, name) for name in names]
+    for failure in [call.exception() for call in calls]:
+        if failure:
+            raise failure

@@ -51,8 +51,8 @@ def refresh_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and serve the lake, and count the rows of the refreshed table."""
-    return spark.table(_served_lake(spark, data_dir).table).agg(F.count("*").alias("n_rows"))
+    """Write and serve the lake, and count the rows that readers see after the refresh."""
+    return _served_lake(spark, data_dir).rows().agg(F.count("*").alias("n_rows"))
 
 
 def _written_lake(spark: SparkSession, data_dir: str) -> Lake:

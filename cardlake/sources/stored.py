@@ -1,10 +1,16 @@
-"""Tables that change all at once or not at all.
+"""Folders of plain files that jobs replace or add to without ever losing rows.
 
 Spark's overwrite mode deletes before it writes, so a job that stops midway loses data and cannot
-read the table it replaces. Here each write goes to a new folder, and a small numbered note then
-lists the folders that make up the table. A table takes one writer at a time.
+read the table it replaces. Here rows are staged in a hidden folder, a numbered note commits the
+write, and its files are swapped into place. Whoever opens the table next finishes a swap that was
+interrupted. Between swaps any engine can read the folder. A table takes one writer at a time.
+
+Replaced files are removed only by the run that wrote them. Those of earlier runs are kept in the
+hidden folder `_retired`, and files that the table did not write are left alone.
 """
 
+import posixpath
+import threading
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -16,37 +22,35 @@ from cardlake.operators.frames import small_frame
 from cardlake.operators.joins import hint_by_size, join_on
 from cardlake.session import materialize
 from cardlake.sources.files import READ_OPTIONS, WRITE_OPTIONS
-from cardlake.sources.folders import Folder, OwnFolder
+from cardlake.sources.folders import Folder, OwnFiles, OwnFolder
 
 ROWS_PER_FILE = 5_000_000
 
-# A stream's appends are merged into one folder whenever this many have come together.
-APPENDS_PER_MERGE = 100
-
-# Readers that started on an older version have this many further writes in which to finish.
-KEPT_VERSIONS = 20
-
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # What makes a write take effect only once: a stream's rising batch number, or a load's name.
 WriteId = int | str | None
 
+# The table's files are named with this and the number of their commit.
+_FILE_PREFIX = "commit-"
+
 
 @dataclass(frozen=True)
 class StagedRows:
     """Rows that are written but not yet part of their table."""
 
     location: OwnFolder
-    folders: list[str]
     schema: StructType
 
 
 @dataclass(frozen=True)
-class _Version:
+class _Commit:
+    """A write, and the partitions that it `replaces`; None stands for all."""
+
     number: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    unmerged: list[str] = field(default_factory=list)
+    staged: str = ""
+    replaces: list[str] | None = None
     last_batch: int = -1
     loads: list[str] = field(default_factory=list)
 
@@ -54,8 +58,8 @@ class _Version:
         return write_id <= self.last_batch if isinstance(write_id, int) else write_id in self.loads
 
 
-class VersionedTable:
-    """A table at `path`, optionally with one folder per value of a date or plain-word column.
+class StoredTable:
+    """A table at `path`, optionally with one folder per value of a date, number or plain word.
 
     With a `schema`, writes are fitted to it and the table reads as empty before its first write.
     """
@@ -73,9 +77,10 @@ class VersionedTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self._schema = StructType.fromDDL(schema) if schema else None
-        self._notes = self.folder / "_versions"
-        self._known = _Version()
-        self._last_used: dict[OwnFolder, int] = {}
+        self._notes = self.folder / "_commits"
+        self._known = _Commit()
+        self._own_files = OwnFiles(self.folder)
+        self._swapping = threading.Lock()
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -86,16 +91,24 @@ class VersionedTable:
         return self._current().has(write_id)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows. With `partitions`, no other folder is even listed."""
-        version = self._current()
-        schema = StructType.fromJson(version.schema) if version.schema else self._schema
+        """The current rows, until they are replaced. With `partitions`, no others are listed."""
+        commit = self._current()
+        schema = StructType.fromJson(commit.schema) if commit.schema else self._schema
         if schema is None:
             raise FileNotFoundError(f"No table has been written at {self.folder.path}.")
-        return self._read(schema, _folders_of(version, partitions))
+        if partitions is None:
+            paths = [self.folder.path] if commit.number else []
+        else:
+            paths = [f"{self.folder.path}/{name}" for name in self._find(self.folder, partitions)]
+        if not paths:
+            return small_frame(self.spark, [], schema.toNullable().toDDL())
+        own_files = {"basePath": self.folder.path, "pathGlobFilter": f"{_FILE_PREFIX}*"}
+        return self._load(paths, schema, **own_files)
 
-    def locations(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The plain folders of data files that make up the table now, for other tools to read."""
-        return self._paths(_folders_of(self._current(), partitions))
+    def partitions(self) -> list[str]:
+        """The partitions that have a folder, sorted as text."""
+        self._current()
+        return self._partitions_in(self.folder)
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that `rows` fall into, if the table has partitions."""
@@ -108,26 +121,21 @@ class VersionedTable:
         """Add rows."""
         base = self._current()
         if not base.has(write_id):
-            staged = self.stage(rows)
-            unmerged = [*base.unmerged, staged.location.name]
-            self._publish(base, base.folders, staged, write_id, unmerged)
-            if len(unmerged) >= APPENDS_PER_MERGE:
-                self._merge_appends()
+            self._commit(base, self.stage(rows), [], write_id)
 
     def replace(self, rows: DataFrame | StagedRows, write_id: WriteId = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         base = self._current()
         if not base.has(write_id):
-            self._publish(base, [], self._staged(rows), write_id)
+            self._commit(base, self._staged(rows), None, write_id)
 
     def replace_partitions(self, rows: DataFrame | StagedRows, write_id: WriteId = None) -> None:
         """Replace the partitions that `rows` fall into and leave the others as they are."""
         base = self._current()
         if not base.has(write_id):
             staged = self._staged(rows)
-            replaced = set(map(_partition, staged.folders))
-            kept = [folder for folder in base.folders if _partition(folder) not in replaced]
-            self._publish(base, kept, staged, write_id)
+            replaced = self._partitions_in(staged.location) if self.partition_by else None
+            self._commit(base, staged, replaced, write_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], write_id: WriteId = None) -> None:
         """Insert `changes`, in place of any stored rows with the same keys."""
@@ -145,92 +153,72 @@ class VersionedTable:
             rows = rows.to(self._schema)
         if self.partition_by and arrange:
             rows = rows.hint("rebalance", self.partition_by)
-        target = self.folder.new_child("write=")
+        target = self.folder.new_child("_staging/")
         options = {"maxRecordsPerFile": ROWS_PER_FILE, **WRITE_OPTIONS[self.file_format]}
         rows.write.save(target.path, self.file_format, partitionBy=self.partition_by, **options)
-        pattern = f"{target.name}/*=*" if self.partition_by else target.name
-        return StagedRows(target, self.folder.glob(pattern), rows.schema)
+        return StagedRows(target, rows.schema)
 
     def read_staged(self, staged: StagedRows) -> DataFrame:
         """Staged rows as they are stored, to check them before they take over."""
-        return self._read(staged.schema, staged.folders)
+        return self._load([staged.location.path], staged.schema)
 
     def _staged(self, rows: DataFrame | StagedRows) -> StagedRows:
         return rows if isinstance(rows, StagedRows) else self.stage(rows)
 
-    def _merge_appends(self) -> None:
-        base = self._current()
-        small = [folder for folder in base.folders if _write(folder) in base.unmerged]
-        kept = [folder for folder in base.folders if _write(folder) not in base.unmerged]
-        rows = self._read(StructType.fromJson(base.schema), small)
-        self._publish(base, kept, self.stage(rows.hint("rebalance")))
-
-    def _current(self) -> _Version:
-        """The notes are listed only when another writer has added one."""
-        if self._notes.has(_note_name(self._known.number + 1)):
-            self._known = _Version(**self._notes.read_note(self._notes.last("*.json")))
-        return self._known
-
-    def _paths(self, folders: list[str]) -> list[str]:
-        return [f"{self.folder.path}/{folder}" for folder in folders]
-
-    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], schema.toNullable().toDDL())
-        options = {"basePath": self.folder.path, **READ_OPTIONS[self.file_format]}
-        stored = self.spark.read.load(self._paths(folders), self.file_format, schema, **options)
-        return stored.select(schema.names)
+    def _load(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
+        options |= READ_OPTIONS[self.file_format]
+        return self.spark.read.load(paths, self.file_format, schema, **options).select(schema.names)
 
-    def _publish(
-        self,
-        base: _Version,
-        kept: list[str],
-        staged: StagedRows,
-        write_id: WriteId = None,
-        unmerged: Sequence[str] = (),
+    def _find(self, root: Folder, partitions: Collection[str] | None, files: str = "") -> list[str]:
+        """The folders of some or all partitions under `root`, or the `files` within those."""
+        if not self.partition_by:
+            return root.glob(files) if partitions is None else []
+        values = "*" if partitions is None else "{" + ",".join(partitions) + "}"
+        return root.glob(f"{self.partition_by}={values}/{files}".rstrip("/"))
+
+    def _partitions_in(self, root: Folder) -> list[str]:
+        return [name.partition("=")[2] for name in self._find(root, None)]
+
+    def _current(self) -> _Commit:
+        """The last commit. The notes are listed only when another writer has added one."""
+        with self._swapping:
+            if self._notes.has(_note_name(self._known.number + 1)):
+                self._swap(_Commit(**self._notes.read_note(self._notes.last("*.json"))))
+            return self._known
+
+    def _commit(
+        self, base: _Commit, staged: StagedRows, replaces: list[str] | None, write_id: WriteId
     ) -> None:
-        """Write the version after `base`. This fails if another writer has done so meanwhile."""
-        # Columns that only the kept folders have stay, and read as null in the new ones.
-        earlier = StructType.fromJson(base.schema) if kept else []
+        """Write the note after `base`. This fails if another writer has done so meanwhile."""
+        # Columns that only the kept files have stay, and read as null in the new ones.
+        earlier = StructType.fromJson(base.schema) if base.schema and replaces is not None else []
         extra = [column for column in earlier if column.name not in staged.schema.names]
-        version = _Version(
+        commit = _Commit(
             number=base.number + 1,
             schema=StructType([*staged.schema, *extra]).jsonValue(),
-            folders=kept + staged.folders,
-            unmerged=list(unmerged),
+            staged=staged.location.name,
+            replaces=replaces,
             last_batch=write_id if isinstance(write_id, int) else base.last_batch,
             loads=[*base.loads, write_id] if isinstance(write_id, str) else base.loads,
         )
-        self._notes.write_note(_note_name(version.number), asdict(version))
-        self._known = version
-        self._last_used[staged.location] = version.number
-        self._remove_own_old_writes(version)
+        with self._swapping:
+            self._notes.write_note(_note_name(commit.number), asdict(commit))
+            self._own_files.add(self._swap(commit))
+        staged.location.remove()
+
+    def _swap(self, commit: _Commit) -> list[str]:
+        """Do what is left of a commit: new files come in, then old ones go. Names the new ones."""
+        prefix = f"{_FILE_PREFIX}{commit.number:012d}-"
+        staged = self._find(self.folder / commit.staged, None, "part-*")
+        added = self.folder.adopt(commit.staged, staged, prefix)
 
-    def _remove_own_old_writes(self, version: _Version) -> None:
-        in_use = set(map(_write, version.folders))
-        for location, last_used in list(self._last_used.items()):
-            if location.name in in_use:
-                self._last_used[location] = version.number
-            elif version.number - last_used > KEPT_VERSIONS:
-                location.remove()
-                del self._last_used[location]
+        stored = self._find(self.folder, commit.replaces, f"{_FILE_PREFIX}*")
+        replaced = [file for file in stored if posixpath.basename(file) < prefix]
+        inherited = self._own_files.remove_among(replaced)
+        self.folder.move_all({file: f"_retired/{file}" for file in inherited})
+        self._known = commit
+        return added
 
 
 def _note_name(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _folders_of(version: _Version, partitions: Collection[str] | None) -> list[str]:
-    if partitions is None:
-        return version.folders
-    return [folder for folder in version.folders if _partition(folder) in partitions]
-
-
-def _write(folder: str) -> str:
-    """The first part of a folder such as `write=1f3a/event_day=2024-02-01`."""
-    return folder.partition("/")[0]
-
-
-def _partition(folder: str) -> str:
-    """The partition value in such a folder; empty if there is none."""
-    return folder.partition("/")[2].partition("=")[2]

@@ -1,7 +1,5 @@
 """The six Parquet tables of a data folder, which the named queries read."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.functions.transactions import vnd_amount
@@ -9,8 +7,13 @@ from cardlake.operators.curate import curate, with_event_columns
 from cardlake.operators.decode import decode_rates, valid_rates
 from cardlake.schemas import RATE_TYPE, RAW_FIELDS, USD_TYPE
 from cardlake.session import configure, new_workspace
-from cardlake.sources.files import ANY_FILE_AGE
-from cardlake.sources.topics import BULK_MAX_PER_BATCH, replay
+from cardlake.sources.files import ANY_FILE_AGE, as_glob
+from cardlake.sources.replay import replay
+
+# The batches of replays whose queries have no setting of their own.
+REPLAY_BATCH_SETTING = "spark.cardlake.replay.maxPerBatch"
+REPLAY_MIN_BATCHES_SETTING = "spark.cardlake.replay.minBatches"
+_DEFAULT_REPLAY_BATCH = 2_000_000
 
 TABLE_SCHEMAS = {
     # The issuer's export, split into columns but otherwise raw.
@@ -58,19 +61,24 @@ def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def follow_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Stream a Parquet file or folder that has the columns of the table called `layout`."""
-    # Written as a glob because the file source takes a plain path to be a folder.
-    parent, name = posixpath.split(path.rstrip("/"))
-    pattern = posixpath.join(parent, "{" + name + "}")
     reader = configure(spark).readStream.schema(TABLE_SCHEMAS[layout]).options(**ANY_FILE_AGE)
-    return reader.parquet(pattern)
+    return reader.parquet(as_glob(path))
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, max_per_batch: int = BULK_MAX_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    max_per_batch: int | None = None,
+    min_batches: int | None = None,
 ) -> DataFrame:
-    """An archived topic as a stream of several batches, in order of arrival."""
-    archive = read_table(spark, data_dir, name)
-    return replay(archive, f"{new_workspace(spark)}/{name}", max_per_batch)
+    """An archived topic as a stream, in order of arrival."""
+    return replay(
+        read_table(spark, data_dir, name),
+        f"{new_workspace(spark)}/{name}",
+        max_per_batch or int(spark.conf.get(REPLAY_BATCH_SETTING, str(_DEFAULT_REPLAY_BATCH))),
+        min_batches or int(spark.conf.get(REPLAY_MIN_BATCHES_SETTING, "1")),
+    )
 
 
 def lake_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,12 @@
 """Message topics, on Kafka or in a folder. Both carry the columns of `MESSAGE_SCHEMA`."""
 
-import math
-import re
-import time
 from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA
+from cardlake.schemas import MESSAGE_SCHEMA
 from cardlake.sources.folders import BatchFolder, Folder
 
 # Small batches keep a live job's delay short; large files and batches suit a backlog.
@@ -18,7 +15,6 @@ BULK_MESSAGES_PER_FILE = 2_000_000
 BULK_MAX_PER_BATCH = 2000 * BULK_MESSAGES_PER_FILE
 
 _KAFKA_SCHEME = "kafka://"
-_TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
 class Topic(Protocol):
@@ -140,39 +136,3 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     if "headers" in messages.columns:
         columns.append(F.col("headers").cast("array<struct<key:string,value:binary>>"))
     return messages.select(*columns)
-
-
-def replay(
-    archive: DataFrame, path: str, max_per_batch: int = BULK_MAX_PER_BATCH, min_batches: int = 3
-) -> DataFrame:
-    """Stream archived messages in their order of arrival, by way of a new folder at `path`.
-
-    The archive is sorted into files whose modification times rise, as that is the order in which
-    Spark picks files up. A batch spans several files so that it is read in parallel.
-    """
-    spark = archive.sparkSession
-    batch_size = min(archive.count() // min_batches, max_per_batch)
-    per_task = batch_size // spark.sparkContext.defaultParallelism
-    file_size = min(max(1, per_task), BULK_MESSAGES_PER_FILE)
-
-    order = [name for name in ARRIVAL_ORDER if name in archive.columns]
-    archive.orderBy(*order).write.option("maxRecordsPerFile", file_size).parquet(path)
-    n_files = _stamp_in_order(Folder(spark, path))
-
-    # Rounding up avoids a last batch of leftovers, unless it would make the batches too few.
-    files_per_batch = math.ceil(n_files / min_batches)
-    if files_per_batch * (min_batches - 1) >= n_files:
-        files_per_batch = max(1, n_files // min_batches)
-    cap = min(files_per_batch * file_size, max_per_batch)
-    return FolderTopic(spark, path, file_size).stream(cap)
-
-
-def _stamp_in_order(folder: Folder) -> int:
-    """Give sorted output files rising modification times, and count them."""
-    files = sorted(
-        folder.glob("part-*"),
-        key=lambda name: tuple(map(int, _TASK_AND_FILE_NUMBER.match(name).groups())),
-    )
-    for stamp, name in enumerate(files, start=int(time.time() * 1000) - len(files)):
-        folder.touch(name, stamp)
-    return len(files)

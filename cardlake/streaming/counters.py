@@ -50,29 +50,32 @@ class MerchantRisk(StreamJob):
 
     A merchant is risky while it has `min_tx` messages, of which one in `one_in` or more is fraud.
 
-    Merchants are far too many to rewrite for each batch. So an upsert writes just the changed
-    ones, whose new rows supersede their old; those are cleared away every `tidy_every` batches.
+    Merchants are far too many to go through for each batch. So they lie in `n_buckets` folders by
+    a hash of their name, and a batch reads and rewrites only the buckets that it touches. A job
+    keeps the number that it first started with; choose it so that a bucket is about one file.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, min_tx: int = 5, one_in: int = 5, tidy_every: int = 50
+        self, spark: SparkSession, path: str, min_tx: int = 5, one_in: int = 5, n_buckets: int = 32
     ):
         super().__init__(spark, path)
         self.min_tx = min_tx
         self.one_in = one_in
-        self.tidy_every = tidy_every
-        self.merchants = self.table(
-            "merchants", schema_of("merchant_name", "n_tx", "n_fraud", first_risky_at="timestamp")
-        )
+        self.n_buckets = self.folder.settle_note("_n_buckets", n_buckets)
+        added = {"first_risky_at": "timestamp", "bucket": "bigint"}
+        schema = schema_of("merchant_name", "n_tx", "n_fraud", **added)
+        self.merchants = self.table("merchants", schema, partition_by="bucket")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         tx = curate(decodable_transactions(source)).where(known("merchant_name"))
         return tx.selectExpr("merchant_name", *ARRIVAL_ORDER, "1 AS n_tx", "is_fraud AS n_fraud")
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
-        # The stored counts have no arrival time, so they sort first and open each running sum.
+        bucket = F.pmod(F.xxhash64("merchant_name"), F.lit(self.n_buckets))
         active = broadcast_if_small(rows.select("merchant_name").distinct())
-        stored = self._newest(self.merchants.read().join(active, "merchant_name", "semi"))
+        touched = self.merchants.partitions_of(rows.withColumn("bucket", bucket))
+        stored = self.merchants.read(touched).join(active, "merchant_name", "semi")
+        # The stored counts have no arrival time, so they sort first and open each running sum.
         steps = scan_in_order(
             rows.unionByName(stored, allowMissingColumns=True),
             ["merchant_name"],
@@ -85,23 +88,15 @@ class MerchantRisk(StreamJob):
             *totals("n_tx", "n_fraud"),
             F.coalesce(F.min("first_risky_at"), F.min(risky_at)).alias("first_risky_at"),
         )
-        self.merchants.append(changed, batch_no)
-        if (batch_no + 1) % self.tidy_every == 0:
-            self.merchants.replace(self._newest(self.merchants.read()))
+        self.merchants.upsert(changed.withColumn("bucket", bucket), ["merchant_name"], batch_no)
 
     def read(self) -> DataFrame:
         """All merchants, as of the last finished batch."""
         is_risky = self._is_risky("n_tx", "n_fraud").alias("is_risky")
-        return self._newest(self.merchants.read()).select(
+        return self.merchants.read().select(
             "merchant_name", "n_tx", "n_fraud", fraud_rate(), is_risky, "first_risky_at"
         )
 
-    @staticmethod
-    def _newest(stored: DataFrame) -> DataFrame:
-        """Counts only rise and the first risky moment never moves, so the maxima are the newest."""
-        figures = ("n_tx", "n_fraud", "first_risky_at")
-        return stored.groupBy("merchant_name").agg(*[F.max(name).alias(name) for name in figures])
-
     def _is_risky(self, messages: str, frauds: str) -> Column:
         return (F.col(messages) >= self.min_tx) & (F.col(frauds) * self.one_in >= F.col(messages))
 

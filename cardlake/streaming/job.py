@@ -8,7 +8,7 @@ stops, the repeated batch then finds either the old memory or nothing left to do
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.session import cached, settings
 from cardlake.sources.folders import Folder
-from cardlake.sources.versioned import VersionedTable
+from cardlake.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+# A job keeps the number that it first started with.
+STATE_PARTITIONS_SETTING = "spark.cardlake.statePartitions"
+_DEFAULT_STATE_PARTITIONS = "8"
+
 _JOB_ID = "_job_id"
 
 
@@ -35,7 +39,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    query_settings: Mapping[str, str] = {}
 
     # Jobs that go over a batch just once, and have no stateful operator, need no cache.
     caches_batches = True
@@ -49,6 +52,10 @@ class StreamJob(ABC):
     def set_up(self) -> None:
         """Whatever must be in place before the first batch. It runs at every start."""
 
+    def query_settings(self) -> dict[str, str]:
+        """Session settings that hold for this job alone."""
+        return {}
+
     def prepare(self, source: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself."""
         return source
@@ -85,7 +92,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(on_batch)
         )
-        with settings(source.sparkSession, self.query_settings):
+        with settings(source.sparkSession, self.query_settings()):
             self._query = writer.start()
         return self._query
 
@@ -99,9 +106,18 @@ class StreamJob(ABC):
         if self._query:
             self._query.processAllAvailable()
 
-    def table(self, name: str, schema: str, partition_by: str | None = None) -> VersionedTable:
+    def is_busy(self) -> bool:
+        """Whether the job is running, and not just waiting for input or for its next turn."""
+        query = self._query
+        return bool(query and query.isActive and not query.status["message"].startswith("Waiting"))
+
+    def failure(self) -> Exception | None:
+        """What ended the started job, if it has failed."""
+        return self._query and self._query.exception()
+
+    def table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
         """One of the job's own tables."""
-        return VersionedTable(self.spark, (self.folder / name).path, schema, partition_by)
+        return StoredTable(self.spark, (self.folder / name).path, schema, partition_by)
 
     def _run_batch(self, rows: DataFrame, batch_no: int) -> None:
         if not self.caches_batches:
@@ -151,10 +167,17 @@ class AggregateJob(StreamJob):
     """
 
     output_mode = "update"
-    query_settings = {"spark.sql.shuffle.partitions": "8"}
+
+    def query_settings(self) -> dict[str, str]:
+        n_partitions = self.spark.conf.get(STATE_PARTITIONS_SETTING, _DEFAULT_STATE_PARTITIONS)
+        return {"spark.sql.shuffle.partitions": n_partitions}
+
+
+def latest_arrival_micros(messages: DataFrame) -> int | None:
+    """The greatest `ingest_ts` of a batch, in microseconds since 1970."""
+    return messages.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]
 
 
 def latest_arrival(messages: DataFrame) -> Column:
     """The greatest `ingest_ts` of a batch, as a constant. It is the clock that expires memory."""
-    micros = messages.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]
-    return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit(latest_arrival_micros(messages)))

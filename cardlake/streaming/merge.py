@@ -13,11 +13,11 @@ from cardlake.operators.curate import curate, dated, with_event_columns
 from cardlake.operators.decode import decodable_transactions
 from cardlake.operators.dedup import distinct_keys, distinct_transactions, key_hash
 from cardlake.operators.frames import empty_text_as_null
-from cardlake.operators.joins import broadcast_if_small, join_on
-from cardlake.operators.pricing import at_latest_rate
+from cardlake.operators.joins import broadcast_if_small, hint_by_size, join_on
+from cardlake.operators.pricing import convert_currency
+from cardlake.rates.source import RateSource
 from cardlake.schemas import ARRIVAL_ORDER, TRANSACTION_KEY, schema_of
 from cardlake.session import materialize
-from cardlake.streaming.ingest import RateSource
 from cardlake.streaming.job import StreamJob
 
 _DATED_KEY = (*TRANSACTION_KEY, "event_day")
@@ -26,7 +26,7 @@ _DAILY_TOTALS = ("n_history", "n_live", "n_fraud", "total_usd", "fraud_usd")
 
 
 class LakeMerge(StreamJob):
-    """Upserts the stream into a lake of distinct transactions, rewriting only the days it hits.
+    """Upserts the stream into a lake of distinct transactions, rewriting only days that change.
 
     A transaction's last message wins. One that the lake started with takes just its fraud label;
     a new one takes all its fields and the latest rate.
@@ -59,20 +59,33 @@ class LakeMerge(StreamJob):
         return tx.select(*_DATED_KEY, *_DETAILS, "fraud_label", *ARRIVAL_ORDER)
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
-        arrivals = at_latest_rate(rows, self.rates()).withColumn("from_history", F.lit(False))
+        message = F.struct(*ARRIVAL_ORDER, "fraud_label", *_DETAILS)
+        last = rows.groupBy(key_hash(), *_DATED_KEY).agg(F.max(message).alias("last"))
+        arrivals = materialize(
+            convert_currency(last.select(*_DATED_KEY, "last.*"), self.rates.latest())
+            .drop("amount_vnd")
+            .withColumns({"from_history": F.lit(False), "first_label": F.lit(None).cast("string")})
+        )
+        # The touched days are only scanned. Just the rows that the batch names are shuffled.
+        stored = self.lake.read(self.lake.partitions_of(arrivals))
+        named = join_on(stored, hint_by_size(arrivals.select(*_DATED_KEY)), _DATED_KEY, "semi")
+
         # The label comes from the last message; the rest from the history, else from that message.
-        kept = ("first_label", "exchange_rate", *_DETAILS)
-        merged = (
-            self.lake.read(self.lake.partitions_of(rows))
+        kept = ("from_history", "first_label", "exchange_rate", *_DETAILS)
+        content = F.struct("fraud_label", *kept)
+        changes = (
+            named.withColumn("before", content)
             .unionByName(arrivals, allowMissingColumns=True)
             .groupBy(key_hash(), *_DATED_KEY)
             .agg(
                 F.max(F.struct(*ARRIVAL_ORDER, "fraud_label")).alias("last"),
-                F.max(F.struct("from_history", *ARRIVAL_ORDER, *kept)).alias("base"),
+                F.max(F.struct(kept[0], *ARRIVAL_ORDER, *kept[1:])).alias("base"),
+                F.max("before").alias("before"),
             )
-            .select(*_DATED_KEY, "last.*", *[f"base.{name}" for name in ("from_history", *kept)])
+            .select(*_DATED_KEY, "last.*", *[f"base.{name}" for name in kept], "before")
+            .where(~content.eqNullSafe(F.col("before")))
         )
-        self.lake.replace_partitions(merged, batch_no)
+        self.lake.upsert(changes.drop("before"), TRANSACTION_KEY, batch_no)
 
     def read(self) -> DataFrame:
         """The lake, with each row's `outcome`: inserted, relabelled or unchanged."""
@@ -88,15 +101,15 @@ class LakeMerge(StreamJob):
 class CombinedTotals(StreamJob):
     """Daily totals over history and stream together, in which each transaction counts once.
 
-    The history is only read. A ledger notes what the stream added to it, new keys and new fraud
-    labels, and a batch is compared with just the days that it touches.
+    The history is read just once, to start a ledger of keys in folders by day. The stream adds new
+    keys and new fraud labels to that, and a batch opens only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame):
         super().__init__(spark, path)
         self.history = empty_text_as_null(dated(history).select(*_DATED_KEY, "is_fraud"))
         self.ledger = self.table(
-            "ledger", schema_of(*_DATED_KEY, "is_fraud", month="date"), partition_by="month"
+            "ledger", schema_of(*_DATED_KEY, "is_fraud"), partition_by="event_day"
         )
         counts = {"n_history": "bigint", "n_live": "bigint"}
         self.totals = self.table(
@@ -104,22 +117,19 @@ class CombinedTotals(StreamJob):
         )
 
     def set_up(self) -> None:
-        """Start the totals from the history, unless that has been done."""
-        keys = distinct_keys(self.history).withColumn("origin", F.lit("history"))
-        self._add_to_totals(keys, "history")
+        """Start the ledger and the totals from the history, unless that has been done."""
+        if not self.totals.has("history"):
+            self.ledger.append(distinct_keys(self.history), "history")
+            keys = self.ledger.read().withColumn("origin", F.lit("history"))
+            self._add_to_totals(keys, "history")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         tx = dated(curate(decodable_transactions(source)))
         return empty_text_as_null(tx.select(*_DATED_KEY, "is_fraud"))
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
-        days = [row.event_day for row in rows.select("event_day").distinct().collect()]
-        months = {day.replace(day=1).isoformat() for day in days}
-        counted = (
-            self.history.unionByName(self.ledger.read(months).drop("month"))
-            .where(F.col("event_day").isin(days))
-            .withColumnRenamed("is_fraud", "was_fraud")
-        )
+        touched = self.ledger.read(self.ledger.partitions_of(rows))
+        counted = touched.withColumnRenamed("is_fraud", "was_fraud")
         batch_keys = broadcast_if_small(rows.select(*TRANSACTION_KEY).distinct())
         is_new = F.col("was_fraud").isNull()
         news = materialize(
@@ -131,7 +141,7 @@ class CombinedTotals(StreamJob):
             .withColumn("origin", F.when(is_new, "live").otherwise("label"))
         )
         self._add_to_totals(news, batch_no)
-        self.ledger.append(news.withColumn("month", F.trunc("event_day", "month")), batch_no)
+        self.ledger.append(news, batch_no)
 
     def read(self) -> DataFrame:
         """The totals up to the last finished batch."""

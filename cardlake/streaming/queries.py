@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +12,22 @@ from cardlake.models.fraud_score import Scorecard
 from cardlake.operators.decode import decode_transactions
 from cardlake.operators.dedup import distinct_transactions
 from cardlake.operators.frames import present
-from cardlake.rates.log import RateLog
+from cardlake.rates.log import PATIENCE, RateLog
+from cardlake.rates.source import FixedRates, RateSource
 from cardlake.schemas import LAKE_FIELDS, POSITION, RAW_FIELDS, TRANSACTION_KEY
-from cardlake.session import materialize, new_workspace
+from cardlake.session import new_workspace
 from cardlake.sources import tables
 from cardlake.sources.lake import Lake
-from cardlake.sources.topics import (
-    BULK_MAX_PER_BATCH,
-    BULK_MESSAGES_PER_FILE,
-    MAX_PER_BATCH,
-    FolderTopic,
-)
+from cardlake.sources.replay import republish
+from cardlake.sources.topics import BULK_MESSAGES_PER_FILE, MAX_PER_BATCH, FolderTopic
 from cardlake.streaming import alerts, counters, merge, pricing, scoring
 from cardlake.streaming.drills import crash_after_batch
-from cardlake.streaming.ingest import MessageJournal, RateSource, TopicArchive, TransactionIngest
+from cardlake.streaming.ingest import MessageJournal, TopicArchive, TransactionIngest
 from cardlake.streaming.publish import FilePublisher
 from cardlake.streaming.repeats import RepeatFilter
 
-_BATCHES_PER_ARCHIVE = 10
+# The fewest batches that leave input unread at a crash, or let a rate change between them.
+_SEVERAL_BATCHES = 3
 _LISTING = ("ingest_ts", "string(msg_key) AS msg_key", "md5(payload) AS payload_md5")
 
 
@@ -72,18 +71,15 @@ def stream_bounded_batches(
     )
 
 
-def ingest_stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic into a CSV lake at the latest rate; return its distinct transactions.
-
-    The default cap on a batch suits a live topic. It is raised for an archive so large that its
-    replay would otherwise be thousands of batches too small to occupy a cluster.
-    """
-    n_messages = tables.read_table(spark, data_dir, "tx_messages").count()
-    max_per_batch = max(MAX_PER_BATCH, n_messages // _BATCHES_PER_ARCHIVE)
+def ingest_stream_to_lake(
+    spark: SparkSession, data_dir: str, max_per_batch: int = MAX_PER_BATCH
+) -> DataFrame:
+    """Ingest the topic into a CSV lake at the latest rate; return its distinct transactions."""
     work = new_workspace(spark)
     lake = Lake(spark, f"{work}/lake")
+    archive = tables.read_table(spark, data_dir, "tx_messages")
     ingest = TransactionIngest(lake, f"{work}/job", _all_rates(spark, data_dir))
-    ingest.run(_messages(spark, data_dir, max_per_batch))
+    ingest.run(republish(archive, f"{work}/topic", max_per_batch))
     return present(distinct_transactions(lake.read().select(*LAKE_FIELDS)))
 
 
@@ -91,29 +87,36 @@ def ingest_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     """A recovery drill: crash the journal at its worst moment, restart it twice, read it back."""
     work = new_workspace(spark)
     locations = (f"{work}/lake", f"{work}/job")
-    messages = _messages(spark, data_dir)
+    messages = _messages(spark, data_dir, min_batches=_SEVERAL_BATCHES)
     crash_after_batch(MessageJournal(spark, *locations), messages, batch_no=1)
     MessageJournal(spark, *locations).run(messages)
     journal = MessageJournal(spark, *locations).run(messages)
     return present(journal.lake.read(), *POSITION, "date_text", "amount_usd", "is_fraud")
 
 
-def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resume(
+    spark: SparkSession, data_dir: str, max_per_batch: int = MAX_PER_BATCH
+) -> DataFrame:
     """The same drill for the main ingest; returns the distinct transactions of its lake."""
     work = new_workspace(spark)
     lake = Lake(spark, f"{work}/lake")
     ingest = TransactionIngest(lake, f"{work}/job", _all_rates(spark, data_dir))
-    messages = _messages(spark, data_dir)
+    messages = _messages(spark, data_dir, max_per_batch, _SEVERAL_BATCHES)
     crash_after_batch(ingest, messages, batch_no=1)
     ingest.run(messages)
     return present(distinct_transactions(lake.read().select(*LAKE_FIELDS)))
 
 
-def stream_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rate_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    max_per_batch: int = MAX_PER_BATCH,
+    patience: timedelta = PATIENCE,
+) -> DataFrame:
     """Price each batch at the newest rate that had arrived by its end."""
-    with _followed_rates(spark, data_dir) as rates:
-        job = pricing.BatchRatePricing(spark, new_workspace(spark), rates)
-        job.run(_messages(spark, data_dir, MAX_PER_BATCH))
+    messages = _messages(spark, data_dir, max_per_batch, _SEVERAL_BATCHES)
+    with _followed_rates(spark, data_dir, max_per_batch, _SEVERAL_BATCHES, patience) as rates:
+        job = pricing.BatchRatePricing(spark, new_workspace(spark), rates).run(messages)
     priced = ("amount_usd", "batch_no", "exchange_rate", "amount_vnd")
     return present(job.read(), *POSITION, "ingest_ts", *priced)
 
@@ -199,31 +202,42 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(job.run(_messages(spark, data_dir)).read())
 
 
-def stream_segment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_updates(
+    spark: SparkSession, data_dir: str, max_per_batch: int = MAX_PER_BATCH
+) -> DataFrame:
     """Learn the segments from the export, and trace how the topic moves them batch by batch."""
     job = scoring.SegmentDrift(spark, new_workspace(spark), _stored_segments(spark, data_dir))
-    return job.run(_messages(spark, data_dir)).read()
+    return job.run(_messages(spark, data_dir, max_per_batch)).read()
 
 
 def _messages(
-    spark: SparkSession, data_dir: str, max_per_batch: int = BULK_MAX_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    max_per_batch: int | None = None,
+    min_batches: int | None = None,
 ) -> DataFrame:
-    return tables.replay_table(spark, data_dir, "tx_messages", max_per_batch)
+    return tables.replay_table(spark, data_dir, "tx_messages", max_per_batch, min_batches)
 
 
 def _all_rates(spark: SparkSession, data_dir: str) -> RateSource:
     """The rates for a job that starts after the whole rate topic has arrived."""
-    rates = materialize(tables.archived_rates(spark, data_dir))
-    return lambda: rates
+    return FixedRates(tables.archived_rates(spark, data_dir))
 
 
 @contextmanager
-def _followed_rates(spark: SparkSession, data_dir: str) -> Iterator[RateSource]:
+def _followed_rates(
+    spark: SparkSession,
+    data_dir: str,
+    max_per_batch: int | None = None,
+    min_batches: int | None = None,
+    patience: timedelta = PATIENCE,
+) -> Iterator[RateSource]:
     """The rates for a job that runs side by side with the rate stream."""
-    rate_log = RateLog(spark, new_workspace(spark))
-    follower = rate_log.start(tables.replay_table(spark, data_dir, "rate_messages"))
+    rate_log = RateLog(spark, new_workspace(spark), patience=patience)
+    messages = tables.replay_table(spark, data_dir, "rate_messages", max_per_batch, min_batches)
+    follower = rate_log.start(messages)
     try:
-        yield rate_log.caught_up
+        yield rate_log
     finally:
         follower.stop()
 

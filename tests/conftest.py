@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cardlake.session import build_session, settings
+from cardlake.sources.tables import REPLAY_MIN_BATCHES_SETTING
 from tests import awkward_data
 from tests.support import AS_IF_LARGE, write_tables
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Even the small test topics make streaming jobs carry their memory across batches.
+            REPLAY_MIN_BATCHES_SETTING: "3",
         },
     )
     session.sparkContext.setLogLevel("FATAL")
@@ -29,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables. `TEST_DATA_SET` picks another folder under `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 

@@ -145,6 +145,19 @@ def run_sql(data_dir, statement):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def sql_columns(data_dir, name):
+    """The column names of a SQL definition, which it has even without rows."""
+    return [row["column_name"] for row in run_sql(data_dir, f"DESCRIBE {sql_definition(name)}")]
+
+
+def ruin(files):
+    """Overwrite files with made-up garbage, so that a job fails if it opens one."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_text("ruined on purpose")
+
+
 def assert_same_rows(actual, expected):
     """The same columns and rows, in any row order; doubles may differ in their last digits."""
     if actual and expected:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake import commands
 from cardlake.functions.times import Period
 from cardlake.lake import maintenance, overviews
 from cardlake.quality import screening
@@ -10,8 +11,8 @@ from cardlake.reports import dashboard
 from cardlake.schemas import LAKE_FIELDS
 from cardlake.session import new_name
 from cardlake.sources.lake import Lake
+from cardlake.sources.stored import StoredTable
 from cardlake.sources.tables import archived_rates, lake_transactions
-from cardlake.sources.versioned import VersionedTable
 from tests.support import (
     NOON,
     after,
@@ -42,6 +43,29 @@ def test_a_backfill_replaces_its_days_and_keeps_the_rest(spark, lake):
     assert values(lake.read(), "user_id") == ["new", "other day", "undated", "undated twice"]
 
 
+@pytest.mark.parametrize("job", ["backfill", "deduplicate", "restate", "dashboard", "sample"])
+def test_separate_runs_leave_one_copy_for_a_plain_read(spark, tmp_path, job):
+    payments = [payment(after(days=day), fraud_label="Yes") for day in range(3)]
+    tx, rates, path = priced(spark, payments), rates_of(spark, []), str(tmp_path / "output")
+    Lake(spark, f"{tmp_path}/landing").append(tx)
+
+    def lake():
+        return maintenance.typed_lake(spark, path)
+
+    if job == "deduplicate":
+        lake().replace(tx.union(tx))
+    runs = {
+        "backfill": lambda: maintenance.backfill(export(spark, payments), rates, lake()),
+        "deduplicate": lambda: maintenance.deduplicate(lake()),
+        "restate": lambda: maintenance.restate(tx, rates, lake()),
+        "dashboard": lambda: dashboard.refresh_dashboard(tx, path),
+        "sample": lambda: commands.report(spark, "weighted_sample", f"{tmp_path}/landing", path),
+    }
+    for _ in range(2):
+        runs[job]()
+        assert spark.read.parquet(path).count() == (8 if job == "dashboard" else 3)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_compaction_keeps_all_values_and_splits_large_days(spark, awkward_dir, lake, tmp_path):
     tx = lake_transactions(spark, awkward_dir)
@@ -61,7 +85,7 @@ def test_a_compacted_lake_that_lost_rows_does_not_take_over(spark, lake, tmp_pat
     maintenance.compact(landing, lake)
     landing.append(priced(spark, [payment()]))
 
-    monkeypatch.setattr(VersionedTable, "read_staged", lambda *_: spark.range(1))
+    monkeypatch.setattr(StoredTable, "read_staged", lambda *_: spark.range(1))
     with pytest.raises(maintenance.RowCountMismatch):
         maintenance.compact(landing, lake)
     assert (lake.read().count(), landing.read().count()) == (1, 2)
@@ -89,14 +113,14 @@ def test_upkeep_can_be_confined_to_a_period(spark, lake, tmp_path):
     two_days = priced(spark, [payment(user_id="inside"), payment(after(days=1), user_id="outside")])
     landing.append(two_days.union(two_days))
     maintenance.compact(landing, lake)
-    untouched = lake.locations(["2024-02-02"])
+    untouched = lake.read(["2024-02-02"]).inputFiles()
 
     landing.append(two_days)
     period = Period(NOON.date(), NOON.date())
     maintenance.compact(landing, lake, period)
     maintenance.deduplicate(lake, period)
     assert values(lake.read(), "user_id", "n_copies") == [("inside", 3)] + [("outside", None)] * 2
-    assert lake.locations(["2024-02-02"]) == untouched
+    assert lake.read(["2024-02-02"]).inputFiles() == untouched
 
 
 def test_restating_a_lake_in_place_again_changes_nothing(spark, awkward_dir, lake):
@@ -128,7 +152,7 @@ def test_validation_stores_accepted_rows_quarantine_and_counts(spark, tmp_path):
     screening.validate_export(raw, str(tmp_path))
 
     def stored(name):
-        return VersionedTable(spark, f"{tmp_path}/{name}").read()
+        return StoredTable(spark, f"{tmp_path}/{name}").read()
 
     assert rows_of(stored("accepted")) == rows_of(raw.where("row_id = 0"))
     assert values(stored("quarantine"), "amount_text", "reasons") == [

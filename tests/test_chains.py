@@ -4,19 +4,24 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate
 from operator import itemgetter
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardlake.models.queries import segment_within_users
+from cardlake.operators.dedup import distinct_transactions
 from cardlake.plans import queries
 from cardlake.plans.platform import Platform
+from cardlake.plans.user_pages import with_pseudo_users
 from cardlake.session import new_name
 from cardlake.sources.tables import follow_table, replay_table
 from cardlake.streaming.queries import publish_transaction_files
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
+    payment,
+    priced,
     rate_message,
     rows_of,
     sql_rows,
@@ -103,12 +108,51 @@ def test_readers_only_ever_see_whole_batches(spark, awkward_dir, platform):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("trouble", ["failed", "stalled"])
+@pytest.mark.parametrize("part", ["rate_feed", "rate_log"])
+def test_serving_outlasts_its_rate_feed(
+    spark, awkward_dir, platform, monkeypatch, caplog, part, trouble
+):
+    released = Event()
+
+    def troubled(rows, batch_no):
+        if trouble == "failed":
+            raise OSError("the feed is away")
+        released.wait(120)
+
+    def release_at_the_end(view):
+        if platform.lake.folder.last_batch() == 2:
+            released.set()
+
+    polls = follow_table(spark, awkward_dir, "rate_polls")
+    if part == "rate_log":
+        platform.rate_feed.run(polls)
+    monkeypatch.setattr(getattr(platform, part), "process", troubled)
+    platform.serve(
+        replay_table(spark, awkward_dir, "tx_messages"),
+        polls,
+        refresh_every=timedelta(seconds=1),
+        on_refresh=release_at_the_end,
+        patience=timedelta(seconds=1 if trouble == "stalled" else 60),
+    )
+    stored = distinct_transactions(platform.serving.rows())
+    assert stored.count() == len(sql_rows(awkward_dir, "ingest_stream_to_lake"))
+    assert set(values(stored, "exchange_rate")) == {25000}
+    assert f"The rate feed has {trouble}" in caplog.text
+
+
+def test_payments_without_features_form_a_pseudo_user_of_their_own(spark):
+    unreadable = payment(amount_text="N/A", fraud_label="Yes")
+    tx = with_pseudo_users(priced(spark, [payment(), unreadable, payment(user_id=None)]))
+    assert values(tx, "user_id", "is_fraud") == [("7/0", 0), ("7/unassigned", 1)]
+
+
 def test_pseudo_user_pages_are_the_user_reports_of_renamed_rows(spark, data_dir, tmp_path):
     segment = dict(values(segment_within_users(spark, data_dir), "row_id", "segment"))
     renamed = [
-        row | {"user_id": f"{row['user_id']}/{segment[row['row_id']]}"}
+        row | {"user_id": f"{row['user_id']}/{segment.get(row['row_id'], 'unassigned')}"}
         for row in sql_rows(data_dir, "typed_export")
-        if row["row_id"] in segment
+        if row["user_id"]
     ]
     as_lake = write_tables(tmp_path, lake_rows=renamed)
     pages = queries.pseudo_user_dashboard(spark, data_dir)

@@ -9,6 +9,7 @@ import pytest
 
 from cardlake.cli import main
 from cardlake.lake.maintenance import typed_lake
+from cardlake.operators.decode import decode_transactions
 from cardlake.schemas import RAW_FIELDS
 from cardlake.session import new_name
 from cardlake.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -83,6 +84,14 @@ def test_a_late_delivery_with_an_old_date_is_published(spark, run, tmp_path):
     assert open_topic(spark, f"{tmp_path}/topic").read().count() == 5
 
 
+@pytest.mark.parametrize("option", ["", "--splittable"])
+def test_an_export_is_published_once(spark, run, tmp_path, option):
+    for _ in range(2):
+        run(f"publish-export --export @/files/first.csv --sink @/topic --progress @/job {option}")
+    decoded = decode_transactions(open_topic(spark, f"{tmp_path}/topic").read())
+    assert values(decoded, "day_text", "fraud_label") == [("1", "No"), ("2", "Yes")]
+
+
 def test_the_whole_chain(run, names):
     report = run(f"daily-fraud --files @/files --polls @/polls.parquet --path @/platform {names}")
     assert "241000.0" in report and "242000.0" in report
@@ -95,9 +104,11 @@ def test_serving(spark, run, names):
 
 
 def test_segmenting_a_csv_export(run):
-    folder = Path(run("segment --export @/files/first.csv --output @/segments").strip())
-    (file,) = folder.glob("*.csv")
-    assert [row["pseudo_user"] for row in csv.DictReader(file.open())] == ["0", "0"]
+    for option, chip in (("", "1"), ("--chip-values Chip,Dipped", "0")):
+        line = f"segment --export @/files/first.csv --output @/segments {option}"
+        (file,) = Path(run(line).strip()).glob("*.csv")
+        rows = csv.DictReader(file.read_text().splitlines())
+        assert [(row["pseudo_user"], row["chip"]) for row in rows] == [("0", chip)] * 2
 
 
 def test_named_queries(run, awkward_dir):

@@ -1,31 +1,72 @@
-"""Every named query against its plain SQL definition."""
+"""Every named query against its plain SQL definition and its promised columns."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import StructType
 
 from cardlake.definitions import named_queries, sql_statements
 from cardlake.session import settings
-from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, rows_of, sql_rows
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    sql_columns,
+    sql_rows,
+)
 
 QUERIES = named_queries()
 DEFINED = sorted(QUERIES.keys() & sql_statements().keys())
 UNDEFINED = sorted(QUERIES.keys() - sql_statements().keys())
+COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 
 # Plan nodes that pair all rows with all rows, or call Python once per row.
 SLOW_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows.select("*"))
+    assert not [node for node in SLOW_NODES if node in plan], plan
+
+
+@contextmanager
+def checked_plans(spark):
+    """Check the plan of whatever is written or checkpointed, since results only read that back."""
+
+    def checked(action, rows_of_owner):
+        def run(owner, *arguments, **options):
+            assert_scalable(rows_of_owner(owner))
+            return action(owner, *arguments, **options)
+
+        return run
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", checked(frame_type.checkpoint, lambda rows: rows))
+        for name in ("save", "parquet"):
+            write = checked(getattr(DataFrameWriter, name), lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, name, write)
+        yield
+
+
 def run_side_by_side(request, spark, data_dir, names):
-    """The rows and plan of each query whose test is selected. One at a time leaves cores idle."""
+    """The result and rows of each query whose test is selected. One at a time leaves cores idle."""
     tests = (test for test in request.session.items if test.module is request.module)
     selected = {test.callspec.params["name"] for test in tests}
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
-        return rows_of(result), physical_plan(result)
+        assert_scalable(result)
+        if name in COLUMNS:
+            assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
+        return result, rows_of(result)
 
-    with ThreadPoolExecutor(6) as pool:
+    with checked_plans(spark), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names if name in selected}
 
 
@@ -44,12 +85,12 @@ def empty_runs(request, spark, empty_dir):
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(defined_runs, name):
     data_dir, runs = defined_runs
-    rows, plan = runs[name].result()
+    result, rows = runs[name].result()
+    assert result.columns == sql_columns(data_dir, name)
     assert_same_rows(rows, sql_rows(data_dir, name))
-    assert not [node for node in SLOW_NODES if node in plan]
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_other_queries_cope_with_empty_tables(empty_runs, name):
-    rows, _ = empty_runs[name].result()
+    _, rows = empty_runs[name].result()
     assert [row for row in rows if row.get("n_rows") != 0] == []

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cardlake.reports import estimates, queries
 from cardlake.schemas import TRANSACTION_KEY
+from cardlake.sources.replay import replay
 from cardlake.sources.tables import lake_transactions
-from cardlake.sources.topics import replay
 from cardlake.streaming.counters import HeavyMerchants
 from cardlake.streaming.queries import approx_heavy_merchants
 from tests.support import NOON, after, assert_same_rows, frame, message, payment, rows_of, sql_rows
@@ -106,7 +106,7 @@ def test_heavy_merchants_outlast_a_crowd_of_small_ones(spark, tmp_path):
     random.Random(2).shuffle(names)
     sent = [message(n, after(seconds=n), payment(merchant_name=m)) for n, m in enumerate(names)]
     job = HeavyMerchants(spark, f"{tmp_path}/job", capacity=19)
-    job.run(replay(frame(spark, "tx_messages", sent), f"{tmp_path}/topic"))
+    job.run(replay(frame(spark, "tx_messages", sent), f"{tmp_path}/topic", min_batches=3))
 
     assert job.counters.read().count() <= 20
     found = {row["merchant_name"]: row["n_estimate"] for row in rows_of(job.read(min_share=0.1))}

@@ -1,11 +1,13 @@
-"""The lake, versioned tables, the catalog and topics."""
+"""The lake, stored tables, CSV exports, the catalog and topics."""
 
 import os
 import random
 from datetime import date, datetime
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,13 +15,13 @@ from cardlake import session
 from cardlake.functions.times import Period
 from cardlake.operators.frames import small_frame
 from cardlake.schemas import LAKE_FIELDS, MESSAGE_SCHEMA
-from cardlake.sources import queries, versioned
+from cardlake.sources import queries
 from cardlake.sources.catalog import ServingTable
 from cardlake.sources.files import read_transactions_csv
 from cardlake.sources.folders import BatchFolder, Folder
-from cardlake.sources.lake import Lake
+from cardlake.sources.lake import Lake, with_folder_columns
+from cardlake.sources.stored import StoredTable
 from cardlake.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
-from cardlake.sources.versioned import VersionedTable
 from tests.support import NOON, after, payment, priced, values
 
 
@@ -37,7 +39,7 @@ def serving(lake):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), "part string, key string, n int", "part")
+    return StoredTable(spark, str(tmp_path), "part string, key string, n int", "part")
 
 
 def rows(table, *tuples):
@@ -50,10 +52,12 @@ def contents(table):
 
 def stop_during_batch(lake, tx, batch_no, monkeypatch):
     """Fail a batch when just one of its files is in place."""
+    turns = count()
 
     def move_and_fail(folder, source, target):
+        if next(turns):
+            raise OSError("storage is away")
         Folder.move(folder, source, target)
-        raise OSError("storage is away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is away"):
         patch.setattr(BatchFolder, "move", move_and_fail)
@@ -76,6 +80,14 @@ def test_any_text_survives_the_lake(spark, tmp_path, file_format):
     assert values(lake.read(), *LAKE_FIELDS) == values(tx, *LAKE_FIELDS)
 
 
+def test_any_date_part_that_a_folder_can_hold_is_kept(spark, lake):
+    kept = [" 1", "+1", "1.0", "1/2", "a=b%", "x" * 249, "/" * 83]
+    tx = priced(spark, [payment(day_text=text) for text in (*kept, "x" * 250, "/" * 84, "\0", "")])
+    lake.append_batch(tx, 0)
+    expected = [*sorted(kept), None, None, None, None]
+    assert values(lake.scan(), "p_Day") == values(with_folder_columns(tx), "p_Day") == expected
+
+
 def test_each_date_gets_one_file(spark, data_dir):
     assert set(values(queries.limit_output_files(spark, data_dir), "n_files")) == {1}
 
@@ -102,7 +114,7 @@ def test_a_half_placed_batch_is_hidden_and_then_completed(spark, lake, serving,
     three_days = priced(spark, [payment(after(days=day), user_id="second") for day in range(3)])
     stop_during_batch(lake, three_days, 1, monkeypatch)
     serving.refresh()
-    assert serving.row_count() == 2
+    assert spark.table(serving.table).count() == 2 and serving.row_count() == 1
     assert values(serving.rows(), "user_id") == values(lake.read(), "user_id") == ["first"]
 
     lake.append_batch(three_days.withColumn("user_id", F.lit("retried")), 1)
@@ -136,10 +148,36 @@ def test_an_export_is_bound_by_header(spark, tmp_path):
     text = '\ufeffCard,Note,User\r\n1,x,"two\r\nlines"\r\n"",x, a\\ \r\n'
     (tmp_path / "export.csv").write_bytes(text.encode())
     found = values(read_transactions_csv(spark, str(tmp_path)), "card_id", "user_id", "zip")
-    assert [(card, user.split(), zip_) for card, user, zip_ in found] == [
-        ("", ["a\\"], None),
-        ("1", ["two", "lines"], None),
-    ]
+    assert found == [("", " a\\ ", None), ("1", "two\nlines", None)]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize(
+    ("header", "user"), [("User,Card,User", "c"), ("User,Card,user", "a"), (",Card,User", "c")]
+)
+def test_the_last_exact_name_in_a_header_counts(spark, tmp_path, header, user, multi_line):
+    for name in ("one.csv", "two.csv"):
+        (tmp_path / name).write_text(f"{header}\na,b,c\n")
+    export = read_transactions_csv(spark, str(tmp_path), multi_line)
+    assert values(export, "user_id", "card_id") == [(user, "b")] * 2
+
+
+@pytest.mark.parametrize("more", ["", ",Zip,Zip"])
+def test_files_with_different_headers_are_refused(spark, tmp_path, more):
+    (tmp_path / "one.csv").write_text(f"User,Card{more}\na,b{more}\n")
+    (tmp_path / "two.csv").write_text(f"Card,User{more}\nb,a{more}\n")
+    with pytest.raises((ValueError, Py4JJavaError), match="header"):
+        read_transactions_csv(spark, str(tmp_path)).collect()
+
+
+def test_one_large_export_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f'{n}," a, ""b"" "\r\n' for n in range(2000)]
+    (tmp_path / "export.csv").write_bytes("".join(["User,Merchant Name\r\n", *lines]).encode())
+    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        export = read_transactions_csv(spark, f"{tmp_path}/export.csv", multi_line=False)
+        assert len(set(values(export, F.spark_partition_id()))) > 3
+        found = values(export, "user_id", "merchant_name")
+    assert found == sorted((str(n), ' a, "b" ') for n in range(2000))
 
 
 def test_writes_with_a_known_id_change_nothing(table):
@@ -150,10 +188,10 @@ def test_writes_with_a_known_id_change_nothing(table):
 
 def test_an_upsert_matches_null_keys_and_skips_other_partitions(table):
     table.replace(rows(table, ("a", "x", 1), (None, None, 2), (None, "y", 3)))
-    untouched = table.locations(["a"])
+    untouched = table.read(["a"]).inputFiles()
     table.upsert(rows(table, (None, None, 20), ("b", "z", 4)), ["key"])
     assert contents(table) == [("a", "x", 1), ("b", "z", 4), (None, "y", 3), (None, None, 20)]
-    assert table.locations(["a"]) == untouched
+    assert table.read(["a"]).inputFiles() == untouched
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
@@ -164,11 +202,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 
 
 def test_the_slower_of_two_writers_fails(spark, table, tmp_path, monkeypatch):
-    slower = VersionedTable(spark, str(tmp_path), partition_by="part")
+    slower = StoredTable(spark, str(tmp_path), partition_by="part")
 
     def overtaken(new_rows):
         table.append(rows(table, ("a", "faster", 1)))
-        return VersionedTable.stage(slower, new_rows)
+        return StoredTable.stage(slower, new_rows)
 
     monkeypatch.setattr(slower, "stage", overtaken)
     with pytest.raises(FileExistsError):
@@ -176,27 +214,43 @@ def test_the_slower_of_two_writers_fails(spark, table, tmp_path, monkeypatch):
     assert contents(slower) == [("a", "faster", 1)]
 
 
-def test_small_appends_are_merged(table, monkeypatch):
-    monkeypatch.setattr(versioned, "APPENDS_PER_MERGE", 3)
-    for batch_no in (0, 1, 2, 2, 3, 4, 5, 6):
-        table.append(rows(table, ("a", "x", batch_no)), batch_no)
-    assert values(table.read(), "n") == list(range(7))
-    assert len(table.locations()) == 3
+def test_other_engines_see_one_copy_and_only_a_runs_own_files_are_removed(spark, table, tmp_path):
+    StoredTable(spark, str(tmp_path), partition_by="part").replace(rows(table, ("a", "old", 0)))
+    rows(table, ("a", "foreign", 0)).write.parquet(str(tmp_path), "append", partitionBy="part")
+    for n in range(3):
+        table.replace(rows(table, ("a", "new", n), (f"only{n}", "new", n)))
+
+    assert contents(table) == [("a", "new", 2), ("only2", "new", 2)]
+    on_disk = values(spark.read.parquet(str(tmp_path)), "part", "key", "n")
+    assert on_disk == [("a", "foreign", 0), *contents(table)]
+    assert values(spark.read.parquet(f"{tmp_path}/_retired/part=a"), "key") == ["old"]
+    assert not any((tmp_path / "_staging").iterdir())
+
 
+@pytest.mark.parametrize("n_moves", range(5))
+def test_a_stop_at_any_point_of_a_replacement_loses_nothing(spark, tmp_path, monkeypatch, n_moves):
+    def reopened():
+        return StoredTable(spark, str(tmp_path), partition_by="part")
 
-def test_only_superseded_writes_of_the_same_run_are_removed(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
-    VersionedTable(spark, str(tmp_path), partition_by="part").replace(rows(table, ("a", "old", 0)))
-    table.replace_partitions(rows(table, ("b", "in use", 0)))
-    for n in range(4):
-        table.replace_partitions(rows(table, ("a", "new", n)))
-    on_disk = spark.read.option("basePath", str(tmp_path)).parquet(f"{tmp_path}/write=*")
-    assert values(on_disk, "key", "n") == [("in use", 0), ("new", 2), ("new", 3), ("old", 0)]
+    old, new = [("a", "old", 0), ("b", "old", 0)], [("a", "new", 1), ("c", "new", 1)]
+    reopened().replace(rows(reopened(), *old))
+    move, turns = Folder.move, count()
+
+    def move_until_the_stop(folder, source, target):
+        if next(turns) >= n_moves:
+            raise OSError("storage is away")
+        move(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is away"):
+        patch.setattr(Folder, "move", move_until_the_stop)
+        reopened().replace(rows(reopened(), *new))
+    assert contents(reopened()) == (new if n_moves else old)
+    assert values(spark.read.parquet(str(tmp_path)), "part", "key", "n") == contents(reopened())
 
 
 def test_days_far_from_today_can_be_stored(spark, tmp_path):
     moments = [datetime(1000, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59)]
-    table = VersionedTable(spark, str(tmp_path), partition_by="event_day")
+    table = StoredTable(spark, str(tmp_path), partition_by="event_day")
     tx = priced(spark, map(payment, moments))
     table.replace(tx)
     assert values(table.read(table.partitions_of(tx)), "event_ts") == moments

@@ -1,18 +1,25 @@
 """Streaming jobs: crashes and restarts, batch limits, new rates, and memory that expires."""
 
 import logging
+from datetime import timedelta
 from itertools import pairwise
+from threading import Event
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cardlake.models.fraud_score import Scorecard
 from cardlake.models.segments import fit_segments
 from cardlake.rates.log import LatestRates, RateLog
+from cardlake.rates.source import FixedRates
+from cardlake.session import settings
 from cardlake.sources import tables
 from cardlake.sources.lake import Lake
-from cardlake.sources.topics import FolderTopic, replay
-from cardlake.sources.versioned import VersionedTable
+from cardlake.sources.replay import replay
+from cardlake.sources.stored import StoredTable
+from cardlake.sources.topics import FolderTopic
 from cardlake.streaming import alerts, counters, merge, pricing, queries, scoring
 from cardlake.streaming.drills import crash_after_batch
 from cardlake.streaming.ingest import TransactionIngest
@@ -20,17 +27,21 @@ from cardlake.streaming.job import ForeignProgressError
 from cardlake.streaming.publish import FilePublisher
 from cardlake.streaming.repeats import RepeatFilter
 from tests.support import (
+    AS_IF_LARGE,
     NOON,
     after,
     assert_same_rows,
     frame,
     message,
     payment,
+    priced,
     rate_message,
     rates_of,
     rows_of,
+    ruin,
     sql_rows,
     values,
+    write_tables,
 )
 
 
@@ -44,6 +55,10 @@ def lake(spark, tmp_path):
     return Lake(spark, f"{tmp_path}/lake")
 
 
+def no_rates(spark):
+    return FixedRates(rates_of(spark, []))
+
+
 def send(topic, *messages):
     """Publish messages as one file, which a reader takes as one batch."""
     last = topic.folder.last_batch()
@@ -58,9 +73,7 @@ def new_job(spark, awkward_dir, tmp_path_factory):
     history = tables.lake_transactions(spark, awkward_dir)
     Scorecard.fit(history).save(spark, models)
     fit_segments(tables.export_transactions(spark, awkward_dir)).save(spark, models)
-
-    def rates():
-        return tables.archived_rates(spark, awkward_dir)
+    rates = FixedRates(tables.archived_rates(spark, awkward_dir))
 
     def build(kind, path):
         if kind is merge.LakeMerge:
@@ -118,7 +131,7 @@ def test_a_crash_changes_no_result(spark, awkward_dir, new_job, tmp_path, monkey
 
 def crash_between_tables(job, messages, monkeypatch):
     """Let a job write its output, and fail when it goes on to write its memory."""
-    stage, written = VersionedTable.stage, []
+    stage, written = StoredTable.stage, []
 
     def stage_only_once(table, *arguments):
         if written:
@@ -127,7 +140,7 @@ def crash_between_tables(job, messages, monkeypatch):
         return stage(table, *arguments)
 
     with monkeypatch.context() as patch:
-        patch.setattr(VersionedTable, "stage", stage_only_once)
+        patch.setattr(StoredTable, "stage", stage_only_once)
         with pytest.raises(StreamingQueryException, match="storage is away"):
             job.run(messages)
 
@@ -136,7 +149,7 @@ def crash_between_tables(job, messages, monkeypatch):
 def test_a_replay_keeps_arrival_order_within_the_cap(spark, tmp_path, n_messages, cap):
     sent = [message(n, after(seconds=-n), payment()) for n in range(n_messages)]
     batches = []
-    stream = replay(frame(spark, "tx_messages", sent), f"{tmp_path}/topic", cap)
+    stream = replay(frame(spark, "tx_messages", sent), f"{tmp_path}/topic", cap, 3, max_per_file=7)
     (
         stream.writeStream.foreachBatch(lambda rows, _: batches.append(values(rows, "ingest_ts")))
         .trigger(availableNow=True)
@@ -148,6 +161,37 @@ def test_a_replay_keeps_arrival_order_within_the_cap(spark, tmp_path, n_messages
     assert sum(batches, []) == sorted(row["ingest_ts"] for row in sent)
 
 
+def test_a_replay_is_the_same_at_any_parallelism(spark, awkward_dir, tmp_path, monkeypatch):
+    archive = tables.read_table(spark, awkward_dir, "tx_messages")
+
+    def replayed(n_cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": str(n_cores)}):
+            replay(archive, f"{tmp_path}/{n_cores}", max_per_batch=200, max_per_file=100)
+            centres = queries.stream_segment_updates(spark, awkward_dir, max_per_batch=200)
+            return len(list(tmp_path.glob(f"{n_cores}/part-*"))), values(centres, *centres.columns)
+
+    n_files, centres = replayed(2)
+    assert n_files == -(-archive.count() // 100) and replayed(7) == (n_files, centres)
+
+
+@pytest.mark.parametrize("query", [queries.ingest_stream_to_lake, queries.stream_resume])
+def test_the_default_cap_holds_for_a_large_topic(spark, tmp_path, monkeypatch, caplog, query):
+    body = message(0, NOON, payment())["payload"]
+    data_dir = write_tables(tmp_path, tx_messages=(message(n, NOON, body) for n in range(110_001)))
+    process, sizes = TransactionIngest.process, {}
+
+    def counted(job, rows, batch_no):
+        sizes[batch_no] = rows.count()
+        process(job, rows, batch_no)
+
+    monkeypatch.setattr(TransactionIngest, "process", counted)
+    with caplog.at_level(logging.INFO, "cardlake"):
+        assert query(spark, data_dir).count() == 1
+    assert max(sizes.values()) == 10_000 and sum(sizes.values()) == 110_001
+    assert all(f"Batch {batch_no} written" in caplog.text for batch_no in sizes)
+
+
 def test_bounded_batches_cover_the_topic(spark, awkward_dir):
     batches = rows_of(queries.stream_bounded_batches(spark, awkward_dir, 150).orderBy("batch_no"))
     sizes = [batch["n_messages"] for batch in batches]
@@ -175,10 +219,46 @@ def test_each_batch_gets_the_newest_rate_that_had_arrived(spark, data_dir):
             assert row["amount_vnd"] == (usd and pytest.approx(usd * rate))
 
 
+@pytest.fixture
+def hourly_dir(tmp_path):
+    """A payment in each of three hours, and a new rate before and after each."""
+    rates = [rate_message(n, 24000 + n, after(minutes=30 * n - 10)) for n in range(6)]
+    sent = [message(n, after(hours=n), payment()) for n in range(3)]
+    return write_tables(tmp_path, tx_messages=sent, rate_messages=rates)
+
+
+@pytest.mark.parametrize("feed", ["slow", "stalled", "failed"])
+def test_pricing_waits_only_for_the_rates_it_needs(spark, hourly_dir, monkeypatch, caplog, feed):
+    store, price, released = RateLog.process, pricing.BatchRatePricing.process, Event()
+    first_stored = Event()
+
+    def store_later(job, rows, batch_no):
+        if batch_no and feed == "failed":
+            raise OSError("the feed is away")
+        assert not batch_no or released.wait(120)
+        store(job, rows, batch_no)
+        first_stored.set()
+
+    def price_and_release(job, rows, batch_no):
+        assert first_stored.wait(120)
+        price(job, rows, batch_no)
+        if batch_no == (0 if feed == "slow" else 2):
+            released.set()
+
+    monkeypatch.setattr(RateLog, "process", store_later)
+    monkeypatch.setattr(pricing.BatchRatePricing, "process", price_and_release)
+    patience = timedelta(seconds=1 if feed == "stalled" else 120)
+    found = queries.stream_rate_refresh(spark, hourly_dir, patience=patience)
+
+    rates = [24000, 24002, 24004] if feed == "slow" else [24000, 24001, 24001]
+    assert values(found, "batch_no", "exchange_rate") == list(enumerate(rates))
+    assert (f"The rate feed has {feed}" in caplog.text) == (feed != "slow")
+
+
 def test_a_running_ingest_picks_up_new_rates(spark, topic, lake, tmp_path):
     rate_topic = FolderTopic(spark, f"{tmp_path}/rate_topic")
     rate_log = RateLog(spark, f"{tmp_path}/rate_log")
-    ingest = TransactionIngest(lake, f"{tmp_path}/ingest", rate_log.read)
+    ingest = TransactionIngest(lake, f"{tmp_path}/ingest", rate_log)
     running = [
         rate_log.start(rate_topic.stream(), "50 milliseconds"),
         ingest.start(topic.stream(), "50 milliseconds"),
@@ -204,7 +284,7 @@ def test_the_ingest_writes_one_csv_file_per_date_and_batch(spark, topic, lake, t
     send(topic)
     send(topic, message(3, NOON, payment()), message(4, NOON, "not json"))
     with caplog.at_level(logging.INFO, "cardlake"):
-        TransactionIngest(lake, f"{tmp_path}/job", lambda: rates_of(spark, [])).run(topic.stream())
+        TransactionIngest(lake, f"{tmp_path}/job", no_rates(spark)).run(topic.stream())
 
     files = sorted((tmp_path / "lake").glob("p_Year=*/p_Month=*/p_Day=*/*.csv"))
     assert [file.parts[-4].removeprefix("p_Year=") for file in files] == [
@@ -227,16 +307,14 @@ def test_a_horizon_drops_repeats_across_batches_but_no_late_payment(spark, topic
     send(topic, message(0, NOON, payment()))
     late = payment(after(days=-400))
     send(topic, message(1, after(minutes=5), payment()), message(2, after(minutes=6), late))
-    ingest = TransactionIngest(
-        lake, f"{tmp_path}/job", lambda: rates_of(spark, []), repeat_horizon="1 hour"
-    )
+    ingest = TransactionIngest(lake, f"{tmp_path}/job", no_rates(spark), repeat_horizon="1 hour")
     ingest.run(topic.stream())
     assert values(lake.read(), "event_ts") == [after(days=-400), NOON]
 
 
 def test_other_progress_is_refused_and_the_lake_stays(spark, topic, lake, tmp_path):
     def ingest(into, progress):
-        job = TransactionIngest(into, f"{tmp_path}/{progress}", lambda: rates_of(spark, []))
+        job = TransactionIngest(into, f"{tmp_path}/{progress}", no_rates(spark))
         job.run(topic.stream())
 
     send(topic, message(0, NOON, payment()))
@@ -277,14 +355,20 @@ def test_memory_expires(spark, topic, tmp_path):
     assert values(runs.closed.read(), "user_id", "n_tx") == [("7", 3)]
 
 
-def test_only_changed_merchants_are_written_and_old_rows_get_cleared(spark, topic, tmp_path):
-    send(topic, *(message(n, after(seconds=n), payment(fraud_label="Yes")) for n in range(5)))
-    send(topic, message(5, after(minutes=1), payment(merchant_name="Quiet")))
+def test_a_batch_opens_only_the_buckets_of_its_merchants(spark, topic, tmp_path):
+    send(topic, message(0, NOON, payment(merchant_name="Quiet")))
+    job = counters.MerchantRisk(spark, f"{tmp_path}/job").run(topic.stream())
+    (quiet,) = tmp_path.glob("job/merchants/bucket=*/*.parquet")
+    content = quiet.read_bytes()
+    ruin([quiet])
+
+    send(topic, *(message(n + 1, after(seconds=n), payment(fraud_label="Yes")) for n in range(5)))
     for start in (10, 30):
         send(topic, *(message(n, after(minutes=n), payment()) for n in range(start, start + 20)))
-    job = counters.MerchantRisk(spark, f"{tmp_path}/job", tidy_every=3).run(topic.stream())
+    job.run(topic.stream())
+    quiet.write_bytes(content)
 
-    assert values(job.merchants.read(), "n_tx") == [1, 25, 45]
+    assert values(spark.read.parquet(job.merchants.folder.path), "n_tx") == [1, 45]
     assert values(job.read(), "merchant_name", "n_tx", "is_risky", "first_risky_at") == [
         ("Corner Shop", 45, False, after(seconds=4)),
         ("Quiet", 1, False, None),
@@ -302,9 +386,46 @@ def test_a_late_message_fuses_two_runs(spark, topic, tmp_path):
 
 
 def test_a_merge_leaves_untouched_days_alone(spark, awkward_dir, topic, tmp_path):
-    job = merge.LakeMerge(spark, f"{tmp_path}/job", lambda: rates_of(spark, []))
+    job = merge.LakeMerge(spark, f"{tmp_path}/job", no_rates(spark))
     job.load_history(tables.read_table(spark, awkward_dir, "lake_rows"))
     before = set(job.lake.read().inputFiles())
     send(topic, message(0, NOON, payment(NOON.replace(month=1))))
     replaced = before - set(job.run(topic.stream()).lake.read().inputFiles())
     assert replaced and all("event_day=2024-01-01" in file for file in replaced)
+
+
+def test_a_merge_rewrites_nothing_for_a_plain_repeat(spark, topic, tmp_path):
+    job = merge.LakeMerge(spark, f"{tmp_path}/job", no_rates(spark))
+    job.load_history(priced(spark, [payment(), payment(after(days=1))]))
+    before = set(job.lake.read().inputFiles())
+    ruin(tmp_path.glob("job/lake/event_day=2024-02-02/*.parquet"))
+    send(topic, message(0, NOON, payment()))
+    assert set(job.run(topic.stream()).lake.read().inputFiles()) == before
+
+
+def test_live_totals_open_neither_the_history_nor_other_days(spark, topic, lake, tmp_path):
+    lake.append(priced(spark, [payment(), payment(after(days=1))]))
+    job = merge.CombinedTotals(spark, f"{tmp_path}/job", lake.read()).run(topic.stream())
+    ruin(tmp_path.glob("lake/*/*/*/*.csv"))
+    ruin(tmp_path.glob("job/ledger/event_day=2024-02-02/*.parquet"))
+    send(topic, message(0, NOON, payment(fraud_label="Yes")), message(1, NOON, payment(zip="1")))
+    send(topic, message(2, NOON, payment(user_id="new")))
+    totals = values(job.run(topic.stream()).read(), "n_history", "n_live", "n_fraud")
+    assert totals == [(1, 0, 0), (1, 1, 1)]
+
+
+def test_pricing_opens_only_the_days_whose_rates_it_needs(spark, topic, lake, tmp_path):
+    rate_topic = FolderTopic(spark, f"{tmp_path}/rate_topic")
+    on_time = [rate_message(n, 24000 + n, after(days=day)) for n, day in enumerate([-40, -9, 5])]
+    late = [rate_message(n, 24000 + n, after(days=-n), after(days=1)) for n in (3, 4, 5)]
+    send(rate_topic, *on_time, *late, rate_message(6, 24006, after(hours=1)))
+    rate_log = RateLog(spark, f"{tmp_path}/rate_log").run(rate_topic.stream())
+    for day in ("2023-12-23", "2024-02-06"):
+        ruin(tmp_path.glob(f"rate_log/rates/dollar_day={day}/*.parquet"))
+
+    send(topic, message(0, NOON, payment()))
+    TransactionIngest(lake, f"{tmp_path}/ingest", rate_log, historical=True).run(topic.stream())
+    on_arrival = pricing.AsOfPricing(spark, f"{tmp_path}/as_of", rate_log).run(topic.stream())
+    assert values(lake.read(), "exchange_rate") == [24003]
+    assert values(on_arrival.read(), "exchange_rate") == [24001]
+    assert rate_log.latest() == 24006
