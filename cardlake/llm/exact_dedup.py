@@ -8,6 +8,7 @@ points at is never fetched, and copies are reduced within each task before they
 Texts are equal only if identical; null equals empty. See `corpus` for ids and other columns.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -54,11 +55,18 @@ class Snapshot:
         return cls(documents, spark.read.parquet(f"{path}/members"), filters, n_buckets)
 
     def screen(self, digests: DataFrame) -> DataFrame:
-        """Those of the distinct digests that pass the filter of their bucket."""
+        """Those of the distinct digests that pass the filter of their bucket.
+
+        A batch much larger than the snapshot would crowd its buckets, so each is cut into parts.
+        """
+        n_parts = max(math.ceil(digests.count() / self.n_buckets / DIGESTS_PER_BUCKET), 1)
+        own_part = F.pmod(F.hash("digest"), F.lit(n_parts))
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
         return (
             _by_bucket(digests, self.n_buckets)
-            .groupBy("bucket")
-            .cogroup(self.filters.groupBy("bucket"))
+            .withColumn("part", own_part)
+            .groupBy("bucket", "part")
+            .cogroup(self.filters.withColumn("part", every_part).groupBy("bucket", "part"))
             .applyInArrow(_screen_bucket, "digest bigint")
         )
 

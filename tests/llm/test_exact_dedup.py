@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.llm import queries
+from cardlake.llm import exact_dedup, queries
 from cardlake.llm.corpus import read_corpus_table
 from cardlake.llm.definitions import EXACT_DEDUP_SQL
 from cardlake.llm.exact_dedup import Snapshot, add_snapshot, decide, deduplicate
@@ -47,3 +47,11 @@ def test_a_later_batch_is_matched_against_a_stored_snapshot(spark, tmp_path):
     assert decided == [(1, 1, 1), (2, 9, 2), (3, 4, 2), (4, 4, 2), (9, 9, 2)]
     strangers = spark.range(5000).select(F.xxhash64("id").alias("digest"))
     assert reopened.screen(strangers).count() < 50
+
+
+def test_a_large_batch_is_screened_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_BUCKET", 100)
+    texts = spark.range(3000).selectExpr("id AS doc_id", "string(id) AS text")
+    snapshot = add_snapshot(texts.where("doc_id < 50"), [], str(tmp_path))
+    known = snapshot.known_digests(texts.select(F.xxhash64("text").alias("digest")))
+    assert values(known, "digest") == values(snapshot.members, "digest")
