@@ -171,8 +171,10 @@ class StoredTable:
 
     def _find(self, root: Folder, partitions: Collection[str] | None, files: str = "") -> list[str]:
         """The folders of some or all partitions under `root`, or the `files` within those."""
+        if partitions is not None and not partitions:
+            return []
         if not self.partition_by:
-            return root.glob(files) if partitions is None else []
+            return root.glob(files)
         values = "*" if partitions is None else "{" + ",".join(partitions) + "}"
         return root.glob(f"{self.partition_by}={values}/{files}".rstrip("/"))
 

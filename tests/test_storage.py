@@ -106,7 +106,9 @@ def test_a_period_opens_no_file_of_another_date(spark, tmp_path):
     for folder in ("2", "__HIVE_DEFAULT_PARTITION__"):
         (file,) = tmp_path.glob(f"*/*/p_Day={folder}/*.parquet")
         file.write_text("ruined on purpose")
-    assert values(lake.read(Period(date(2024, 1, 1), date(2024, 2, 1))), "event_ts") == [NOON] * 2
+    in_period = lake.read(Period(date(2023, 12, 1), date(2024, 2, 1)))
+    assert values(in_period, "event_ts") == [NOON] * 2 and len(in_period.inputFiles()) == 2
+    assert lake.read(Period(date(2020, 1, 1), date(2020, 1, 2))).isEmpty()
 
 
 def test_a_half_placed_batch_is_hidden_and_then_completed(spark, lake, serving, monkeypatch):

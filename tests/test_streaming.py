@@ -8,7 +8,6 @@ from threading import Event
 import pytest
 from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from cardlake.models.fraud_score import Scorecard
 from cardlake.models.segments import fit_segments
