@@ -25,8 +25,9 @@ UNDETERMINED = "und"
 MAX_GRAM = 4
 FEATURE_BITS = 16
 SAMPLE = SampleBound(max_rows=2_000)
-# Keeps the broadcast centroids within 256 MB.
-MAX_CENTROIDS = 1024
+# A centroid takes 256 kB of the broadcast. Beyond its first, a language needs ten sampled texts
+# for each, so this and the sample bound their number.
+MAX_LANGUAGES = 1000
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -125,8 +126,8 @@ def fit(examples: DataFrame, bound: SampleBound = SAMPLE, per_language: int = 4)
     for text, language in labelled_sample(examples, known_labels(examples, "lang"), bound):
         if len((vector := vectorizer.vector(text))[0]):
             by_language.setdefault(language, []).append(vector)
-    if len(by_language) * per_language > MAX_CENTROIDS:
-        raise ValueError(f"{len(by_language)} languages need fewer than {per_language} centroids.")
+    if len(by_language) > MAX_LANGUAGES:
+        raise ValueError(f"A model holds {MAX_LANGUAGES} languages, not {len(by_language)}.")
 
     clusters = {name: _cluster(by_language[name], per_language) for name in sorted(by_language)}
     centroids = np.hstack([np.empty((_N_FEATURES, 0), np.float32), *clusters.values()])
