@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.corpus import for_python, map_texts, share
+from cardlake.llm.corpus import for_python, map_texts, share, with_text_fields
 from cardlake.llm.perfect_hash import PerfectHash
 
 # The pre-tokens of the GPT-2 family: contractions, words, numbers, punctuation and white space.
@@ -73,6 +73,14 @@ class Vocabulary:
             packed += ids
         return np.frombuffer(packed, "<i4")
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids; null for a list that is null or has an unknown id."""
+        ids = lists.values
+        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
+        pieces = self._spellings.take(pc.if_else(in_range, ids, None))
+        joined = pc.binary_join(type(lists).from_arrays(lists.offsets, pieces), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
     def whole_token(self, piece: bytes) -> int | None:
         """The first tier: the id of a pre-token that is in the vocabulary."""
         candidate = self._id_by_slot[self._hash.slot(piece)]
@@ -105,6 +113,10 @@ class Vocabulary:
                 heapq.heappush(heap, (joined, at))
         return [token for token in ids if token != _MERGED_AWAY]
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        return pa.array(self.tokens, pa.binary())
+
     @cached_property
     def _resolved(self) -> "_Memo":
         return _Memo(self._resolve)
@@ -144,26 +156,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null where the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    tokens = pa.array(vocabulary.tokens, pa.binary())
+    shared = share(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.values
-        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        pieces = tokens.take(pc.if_else(in_range, ids, None))
-        joined = pc.binary_join(type(lists).from_arrays(lists.offsets, pieces), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+        return shared.value.decode(lists)
 
     return encoded.withColumn("decoded", spell("token_ids"))
 
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout that training loaders map."""
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, in one Python process per task instead of two.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        rows = lists.to_numpy(zero_copy_only=False)
-        packed = [None if ids is None else ids.astype("<u4").tobytes() for ids in rows]
-        return pa.array(packed, pa.binary())
+    It also sets `packed_ids`, the little-endian 32-bit layout that training loaders map.
+    """
+    shared = share(documents.sparkSession, vocabulary)
+
+    def both_ways(texts: list[bytes]) -> pa.Array:
+        encoded = list(map(shared.value.encode, texts))
+        lists = pa.array(encoded, pa.list_(pa.int32()))
+        packed = pa.array([ids.tobytes() for ids in encoded], pa.binary())
+        fields = {"token_ids": lists, "packed_ids": packed, "decoded": shared.value.decode(lists)}
+        return pa.record_batch(fields).to_struct_array()
 
-    return pack(token_ids)
+    columns = "token_ids array<int>, packed_ids binary, decoded binary"
+    return with_text_fields(documents, both_ways, columns)

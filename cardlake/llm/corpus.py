@@ -77,6 +77,15 @@ def map_texts(function: Callable[[list[bytes]], Any], result_type: str) -> Colum
     return F.arrow_udf(apply, spark_type).asNondeterministic()(whole_text().cast("binary"))
 
 
+def with_text_fields(
+    documents: DataFrame, function: Callable[[list[bytes]], Any], columns: str
+) -> DataFrame:
+    """Add or replace several `columns` that one `map_texts` function computes together."""
+    others = for_python(documents.drop(*DataType.fromDDL(columns).names))
+    computed = others.select(F.struct("*").alias("row"), map_texts(function, columns).alias("new"))
+    return computed.select("row.*", "new.*")
+
+
 def apply_decisions(
     documents: DataFrame, decisions: DataFrame, copies: Column, more_keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.corpus import for_python, map_texts, share, store, text_hash, whole_text
+from cardlake.llm.corpus import for_python, share, store, text_hash, whole_text, with_text_fields
 from cardlake.llm.training import SampleBound, known_labels, labelled_sample
 
 UNDETERMINED = "und"
@@ -138,13 +138,8 @@ def fit(examples: DataFrame, bound: SampleBound = SAMPLE, per_language: int = 4)
 def classify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace `lang_pred`, `score` and `length_band`, from the whole text alone."""
     shared = share(documents.sparkSession, model)
-    fields = ("lang_pred", "score", "length_band")
-    nearest = map_texts(
-        lambda texts: list(map(shared.value.nearest, texts)),
-        "lang_pred string, score double, length_band int",
-    )
-    others = for_python(documents.drop(*fields))
-    return others.select(F.struct("*").alias("row"), nearest.alias("new")).select("row.*", "new.*")
+    columns = "lang_pred string, score double, length_band int"
+    return with_text_fields(documents, lambda texts: [*map(shared.value.nearest, texts)], columns)
 
 
 def rejection_distances(classified: DataFrame, strictness: float) -> list[float]:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardlake.llm.bpe import Vocabulary, packed_ids
+from cardlake.llm.bpe import Vocabulary
 from cardlake.llm.mixing import Recipe
 
 MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
@@ -22,9 +22,9 @@ def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 
 def token_digests() -> dict[str, Column]:
-    """The columns that a reader needs to verify `token_ids` and their `decoded` bytes."""
+    """The columns that a reader needs to verify the result of `bpe.round_trip`."""
     return {
         "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(packed_ids("token_ids"), 256),
+        "ids_sha256": F.sha2("packed_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }

@@ -23,10 +23,9 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokens = vocabulary(tokenizer_dir)
-    encoded = bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), tokens)
-    digests = token_digests()
-    return bpe.decode(encoded, tokens).withColumns(digests).select("doc_id", *digests)
+    documents, digests = _documents(spark, data_dir).select("doc_id", "text"), token_digests()
+    encoded = bpe.round_trip(documents, vocabulary(tokenizer_dir))
+    return encoded.withColumns(digests).select("doc_id", *digests)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

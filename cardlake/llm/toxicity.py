@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from cardlake.llm.corpus import for_python, map_texts, store
+from cardlake.llm.corpus import store, with_text_fields
 from cardlake.llm.training import SampleBound, labelled_sample
 
 WINDOW_WORDS = 24
@@ -89,9 +89,8 @@ def train_dictionaries(examples: Sequence[tuple[bytes, int]]) -> Dictionaries:
 
 def measure(documents: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """For each document `saved_bytes` and `n_words`, from its whole text alone."""
-    savings = map_texts(dictionaries.savings, "saved_bytes long, n_words long")
-    texts = for_python(documents.select("doc_id", "text"))
-    return texts.select("doc_id", savings.alias("savings")).select("doc_id", "savings.*")
+    texts, columns = documents.select("doc_id", "text"), "saved_bytes long, n_words long"
+    return with_text_fields(texts, dictionaries.savings, columns).drop("text")
 
 
 def calibrate(labelled: DataFrame) -> Column:

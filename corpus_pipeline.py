@@ -51,9 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, with digests of the ids and of what they decode to."""
-    tokens = vocabulary()
-    round_trip = bpe.decode(bpe.encode(docs, tokens).drop("text"), tokens)
-    return round_trip.withColumns(token_digests()).drop("decoded")
+    encoded = bpe.round_trip(docs, vocabulary())
+    return encoded.withColumns(token_digests()).drop("text", "packed_ids", "decoded")
 
 
 STAGES = [

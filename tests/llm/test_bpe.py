@@ -13,7 +13,7 @@ from hypothesis import given, settings, strategies
 
 from cardlake.llm import bpe, production, queries
 from cardlake.llm.perfect_hash import PerfectHash
-from tests.llm.support import prose, tally
+from tests.llm.support import document, frame, prose, tally
 from tests.support import physical_plan, rows_of, stored_rows, values
 
 
@@ -70,6 +70,14 @@ def test_the_query_encodes_and_decodes_every_text(spark, corpus_dir, expected_id
     assert found == Counter(map(expected, stored_rows(corpus_dir, "documents")))
 
 
+def test_encoding_and_decoding_as_separate_steps(spark, vocabulary, expected_ids):
+    texts = ["Ska vik's 12 é", "", None]
+    encoded = bpe.encode(frame(spark, [document(*row) for row in enumerate(texts)]), vocabulary)
+    assert values(bpe.decode(encoded, vocabulary), "doc_id", "token_ids", "decoded") == [
+        (n, expected_ids(text or ""), (text or "").encode()) for n, text in enumerate(texts)
+    ]
+
+
 def test_lists_that_cannot_be_decoded_give_null(spark, vocabulary, expected_ids):
     lists = [expected_ids("ska vik"), [], None, [None], [-1], [1, 10**6]]
     encoded = spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>").coalesce(1)
