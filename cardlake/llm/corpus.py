@@ -56,8 +56,10 @@ def for_python(rows: DataFrame) -> DataFrame:
     """Prepare texts for Python: small batches, and all cores busy even if files are few."""
     spark = rows.sparkSession
     spark.conf.set(*_BATCH_SETTING)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    cores, n_splits = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    # A small file is cut into a split per core, although just one of them holds its row group.
+    leaves_idle = n_splits < cores or (n_splits == cores and len(rows.inputFiles()) < cores)
+    return rows.repartition(cores) if leaves_idle else rows
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
