@@ -11,6 +11,7 @@ from cardlake.plans.user_pages import pseudo_user_pages
 from cardlake.session import new_name, new_workspace
 from cardlake.sources.stored import StoredTable
 from cardlake.sources.tables import export_transactions, follow_table, replay_table
+from cardlake.sources.topics import MAX_PER_BATCH
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +26,17 @@ def sources_to_daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_while_ingesting(
-    spark: SparkSession, data_dir: str, refresh_every: timedelta = timedelta(seconds=3)
+    spark: SparkSession,
+    data_dir: str,
+    refresh_every: timedelta = timedelta(seconds=3),
+    max_per_batch: int = MAX_PER_BATCH,
 ) -> DataFrame:
     """Ingest the topic and the polls while the view is being read; return its daily figures.
 
     A replay passes much faster than the live stream did, hence the short refresh interval.
     """
     platform = _new_platform(spark)
-    messages = replay_table(spark, data_dir, "tx_messages")
+    messages = replay_table(spark, data_dir, "tx_messages", max_per_batch)
     polls = follow_table(spark, data_dir, "rate_polls")
     platform.serve(
         messages,

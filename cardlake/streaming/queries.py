@@ -122,10 +122,15 @@ def stream_rate_refresh(
 
 
 def stream_asof_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price each message at the rate of its own time, as far as that was known on arrival."""
-    with _followed_rates(spark, data_dir) as rates:
+    """Price each message at the rate of its own time, as far as that was known on arrival.
+
+    A replay must give the same amounts, so this waits for a slow rate stream and fails with it.
+    """
+    with _followed_rates(spark, data_dir, patience=timedelta.max) as rates:
         job = pricing.AsOfPricing(spark, new_workspace(spark), rates)
         job.run(_messages(spark, data_dir))
+        if failure := rates.failure():
+            raise failure
     priced = ("amount_usd", "exchange_rate", "rate_offset", "amount_vnd")
     return present(job.read(), *POSITION, "event_ts", *priced)
 
@@ -231,7 +236,7 @@ def _followed_rates(
     max_per_batch: int | None = None,
     min_batches: int | None = None,
     patience: timedelta = PATIENCE,
-) -> Iterator[RateSource]:
+) -> Iterator[RateLog]:
     """The rates for a job that runs side by side with the rate stream."""
     rate_log = RateLog(spark, new_workspace(spark), patience=patience)
     messages = tables.replay_table(spark, data_dir, "rate_messages", max_per_batch, min_batches)
