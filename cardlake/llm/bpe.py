@@ -12,6 +12,7 @@ import heapq
 import struct
 from collections.abc import Callable, Mapping
 from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ from cardlake.llm.perfect_hash import PerfectHash
 # The pre-tokens of the GPT-2 family: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 160_000
 _MEMO_PIECE_LENGTH = 64
 # The pre-tokens of a longer text are streamed rather than listed.
 _LISTED_TEXT_BYTES = 1_000_000
@@ -129,7 +130,10 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """Remembers a bounded number of short pre-tokens, and starts afresh when it is full."""
+    """Remembers a bounded number of short pre-tokens.
+
+    When it is full it forgets the newer half, since frequent pre-tokens turn up early.
+    """
 
     def __init__(self, resolve: Callable[[str], bytes]):
         super().__init__()
@@ -138,7 +142,9 @@ class _Memo(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self._resolve(piece)
         if len(self) >= _MEMO_ENTRIES:
+            older = list(islice(self.items(), _MEMO_ENTRIES // 2))
             self.clear()
+            self.update(older)
         if len(piece) <= _MEMO_PIECE_LENGTH:
             self[piece] = ids
         return ids

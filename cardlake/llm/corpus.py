@@ -23,7 +23,7 @@ from cardlake.session import configure, new_workspace, spill
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 # Python tasks get this many bytes at a time, or one document if that is longer.
-_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * 1024 * 1024))
+_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", str(512 * 1024))
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

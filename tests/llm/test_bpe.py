@@ -56,6 +56,12 @@ def test_long_texts_and_long_pre_tokens(vocabulary, expected_ids):
         assert vocabulary.encode(text.encode()).tolist() == expected_ids(text)
 
 
+def test_a_full_memo_changes_no_ids(monkeypatch, expected_ids):
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 10)
+    text = prose(2, 2000)
+    assert production.vocabulary().encode(text.encode()).tolist() == expected_ids(text)
+
+
 def test_the_query_encodes_and_decodes_every_text(spark, corpus_dir, expected_ids):
     def expected(row):
         text = row["text"] or ""
