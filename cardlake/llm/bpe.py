@@ -28,7 +28,7 @@ from cardlake.llm.perfect_hash import PerfectHash
 # The pre-tokens of the GPT-2 family: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 160_000
+_MEMO_ENTRIES = 340_000
 _MEMO_PIECE_LENGTH = 64
 # The pre-tokens of a longer text are streamed rather than listed.
 _LISTED_TEXT_BYTES = 1_000_000
