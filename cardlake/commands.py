@@ -29,18 +29,15 @@ from cardlake.rates.log import LatestRates, RateLog
 from cardlake.reports import cards, estimates, fraud, merchants, places, users, volume
 from cardlake.reports.dashboard import refresh_dashboard
 from cardlake.sources.catalog import ServingTable
-from cardlake.sources.files import (
-    follow_delivered_files,
-    follow_transactions_csv,
-    read_transactions_csv,
-)
+from cardlake.sources.files import follow_delivered_files, read_transactions_csv
 from cardlake.sources.lake import Lake
 from cardlake.sources.stored import StoredTable
 from cardlake.sources.tables import follow_parquet
 from cardlake.sources.topics import BULK_MAX_PER_BATCH, MAX_PER_BATCH, open_topic
 from cardlake.streaming import alerts, counters
+from cardlake.streaming.export import PART_BYTES, ExportPublisher
 from cardlake.streaming.ingest import TopicArchive, TransactionIngest
-from cardlake.streaming.publish import ExportPublisher, FilePublisher
+from cardlake.streaming.publish import FilePublisher
 from cardlake.streaming.repeats import RepeatFilter
 from cardlake.streaming.scoring import FraudScoring
 
@@ -94,11 +91,10 @@ def publish_files(
 
 
 def publish_export(
-    spark: SparkSession, export: str, sink: str, progress: str, splittable: bool = False
+    spark: SparkSession, export: str, sink: str, progress: str, part_bytes: int = PART_BYTES
 ) -> None:
-    """Publish every row of one CSV export, of any size, to the transaction topic."""
-    rows = follow_transactions_csv(spark, export, multi_line=not splittable)
-    ExportPublisher(open_topic(spark, sink), progress).run(rows)
+    """Publish every record of one CSV file, of any size, to the transaction topic, part by part."""
+    ExportPublisher(open_topic(spark, sink), progress, part_bytes).run(export)
 
 
 def publish_rates(

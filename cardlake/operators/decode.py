@@ -1,5 +1,7 @@
 """From topic messages to columns, and back. Everything here works on batches and streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +41,24 @@ def transaction_messages(
 
     The other arguments give a message its position and time in a folder topic.
     """
-    return raw.select(
+    fields = {key: name for name, key in RAW_FIELDS.items()}
+    return unkeyed_messages(raw, fields, partition, offset, sent_at)
+
+
+def unkeyed_messages(
+    rows: DataFrame,
+    fields: Mapping[str, Column | str],
+    partition: Column | str,
+    offset: Column | str,
+    sent_at: Column | str,
+) -> DataFrame:
+    """`transaction_messages` with any JSON keys, each mapped to its value by `fields`."""
+    return rows.select(
         as_column(partition).cast("bigint").alias("log_partition"),
         as_column(offset).cast("bigint").alias("log_offset"),
         as_column(sent_at).alias("ingest_ts"),
         F.lit(None).cast("binary").alias("msg_key"),
-        json_payload({key: name for name, key in RAW_FIELDS.items()}).alias("payload"),
+        json_payload(fields).alias("payload"),
     )
 
 

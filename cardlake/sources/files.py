@@ -2,9 +2,8 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlake.schemas import RAW_FIELDS
@@ -50,28 +49,6 @@ def read_transactions_csv(spark: SparkSession, path: str, multi_line: bool = Tru
 
     Turn `multi_line` off if no cell holds a line break: a large file is then split between tasks.
     """
-    return _read_export(spark, spark.read, path, multi_line)
-
-
-def follow_transactions_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """`read_transactions_csv` as a stream of the export's present and future files."""
-    return _read_export(spark, spark.readStream.options(**ANY_FILE_AGE), as_glob(path), multi_line)
-
-
-def follow_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the files that land in a folder, one per row, so each can have its own header."""
-    files = spark.readStream.options(**ANY_FILE_AGE).text(path, wholetext=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_name",
-        "_metadata.file_modification_time AS landed_at",
-        "value AS csv_text",
-    )
-
-
-def _read_export(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, multi_line: bool
-) -> DataFrame:
     options = {**_DIALECT, "multiLine": multi_line, "nullValue": _NEVER_OCCURS}
     lines = spark.read.options(**options).csv(path, header=False)
     header = list(lines.first() or [None])
@@ -82,7 +59,7 @@ def _read_export(
         _require_same_header(lines, header)
     places = [f"cell_{place}" for place in range(len(header))]
     columns = [StructField(name, StringType()) for name in (header if is_plain else places)]
-    cells = reader.options(**options, enforceSchema=not is_plain).csv(path, StructType(columns))
+    cells = spark.read.options(**options, enforceSchema=not is_plain).csv(path, StructType(columns))
 
     place_of = dict(zip(header, places))
     return cells.toDF(*places).selectExpr(
@@ -90,6 +67,17 @@ def _read_export(
     )
 
 
+def follow_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the files that land in a folder, one per row, so each can have its own header."""
+    files = spark.readStream.options(**ANY_FILE_AGE).text(path, wholetext=True)
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_name",
+        "_metadata.file_modification_time AS landed_at",
+        "value AS csv_text",
+    )
+
+
 def _require_same_header(lines: DataFrame, header: list[str | None]) -> None:
     if len(lines.inputFiles()) > 1 and lines.columns:
         is_header = F.array(*lines.columns).eqNullSafe(F.lit(header).cast("array<string>"))

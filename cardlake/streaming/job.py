@@ -82,7 +82,7 @@ class StreamJob(ABC):
                 after_batch(batch_no)
 
         progress = self.folder / "progress"
-        self._claim_outputs(progress)
+        claim_outputs(progress, *self._outputs)
         self.set_up()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
@@ -130,16 +130,6 @@ class StreamJob(ABC):
             if n_rows:
                 self.process(rows, batch_no)
 
-    def _claim_outputs(self, progress: Folder) -> None:
-        """Tie the outputs to this progress: under any other, batch numbers mean other rows."""
-        job_id = progress.settle_note(_JOB_ID, uuid.uuid4().hex)
-        for output in self._outputs:
-            if output.settle_note(_JOB_ID, job_id) != job_id:
-                raise ForeignProgressError(
-                    f"{output.path} was not written with the progress in {progress.path}. "
-                    "Restore the original progress, or write to a new location."
-                )
-
 
 class AppendJob(StreamJob):
     """A job whose result is one table, laid out by `schema`, that only grows."""
@@ -173,6 +163,17 @@ class AggregateJob(StreamJob):
         return {"spark.sql.shuffle.partitions": n_partitions}
 
 
+def claim_outputs(progress: Folder, *outputs: Folder) -> None:
+    """Tie outputs to a job's progress: under any other, batch numbers mean other rows."""
+    job_id = progress.settle_note(_JOB_ID, uuid.uuid4().hex)
+    for output in outputs:
+        if output.settle_note(_JOB_ID, job_id) != job_id:
+            raise ForeignProgressError(
+                f"{output.path} was not written with the progress in {progress.path}. "
+                "Restore the original progress, or write to a new location."
+            )
+
+
 def latest_arrival_micros(messages: DataFrame) -> int | None:
     """The greatest `ingest_ts` of a batch, in microseconds since 1970."""
     return messages.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]

@@ -84,7 +84,7 @@ def test_a_late_delivery_with_an_old_date_is_published(spark, run, tmp_path):
     assert open_topic(spark, f"{tmp_path}/topic").read().count() == 5
 
 
-@pytest.mark.parametrize("option", ["", "--splittable"])
+@pytest.mark.parametrize("option", ["", "--part-bytes 64"])
 def test_an_export_is_published_once(spark, run, tmp_path, option):
     for _ in range(2):
         run(f"publish-export --export @/files/first.csv --sink @/topic --progress @/job {option}")
