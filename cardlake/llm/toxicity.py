@@ -12,6 +12,7 @@ The dictionaries are fitted on a bounded sample; the calibration covers all labe
 """
 
 import math
+import struct
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -35,6 +36,10 @@ _SYMBOL_BYTES = 8
 _MIN_WINDOW_SAVING = 3
 # Zstandard stores a block as it is unless it shrinks, which would hide a single match.
 _FILLER = bytes(48)
+# Dictionaries are padded to one length, with a byte that cannot match the filler.
+_PADDING = b"\xff"
+# The three initial repeat offsets, with which the header of a trained dictionary ends.
+_HEADER_END = struct.pack("<3I", 1, 4, 8)
 # A telling word is this much commoner in toxic texts, with at least this log likelihood ratio.
 _MIN_LEAN = 5
 _MIN_EVIDENCE = 7
@@ -52,7 +57,8 @@ class Dictionaries:
 
     def savings(self, texts: Sequence[bytes]) -> list[tuple[int, int]]:
         """Per text, the bytes that the toxic dictionary saves over all windows, and the words."""
-        as_ordinary, as_toxic = _compressor(self.ordinary), _compressor(self.toxic + self.ordinary)
+        both = _PADDING * _SYMBOL_BYTES + self.toxic + self.ordinary
+        as_ordinary, as_toxic = map(_compressor, (self.ordinary.rjust(len(both), _PADDING), both))
         results = []
         for symbols in map(transcribe, texts):
             saved = (len(as_ordinary(part)) - len(as_toxic(part)) for part in _windows(symbols))
@@ -166,7 +172,8 @@ def _train(texts: Sequence[np.ndarray], size: int) -> bytes:
     samples = [window.removesuffix(_FILLER) for window in _windows(symbols)]
     segment = 8 * _SYMBOL_BYTES
     trained = zstandard.train_dictionary(size, samples, k=segment, d=_SYMBOL_BYTES, split_point=1.0)
-    return trained.as_bytes()
+    # The header's runs of zeros would match the filler, and so shift the size of every window.
+    return trained.as_bytes().split(_HEADER_END, 1)[1]
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
@@ -179,6 +186,6 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
         chain_log=16,
         search_log=3,
     )
-    loaded = zstandard.ZstdCompressionDict(_FILLER + dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    loaded = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     loaded.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=loaded, compression_params=settings).compress

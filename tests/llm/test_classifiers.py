@@ -145,3 +145,23 @@ def test_only_whole_insults_save_bytes_wherever_they_stand():
     at_the_end, alone, clean, lookalike, empty = (saved for saved, _ in savings)
     assert at_the_end > clean and alone > 0
     assert clean == lookalike == empty == 0
+
+
+def test_trained_dictionaries_hold_only_text_so_clean_windows_save_nothing():
+    draw = random.Random(1)
+    rants = (f"{prose(n, 400)} {' '.join(draw.choices(INSULTS, k=20))}" for n in range(300))
+    examples = [(rant.encode(), 1) for rant in rants]
+    examples += [(prose(n, 400).encode(), 0) for n in range(300, 600)]
+    dictionaries = toxicity.train_dictionaries(examples)
+    assert any(toxicity.transcribe(word.encode()) in dictionaries.toxic[:16] for word in INSULTS)
+    assert bytes(4) not in dictionaries.toxic + dictionaries.ordinary
+    assert dictionaries.savings([prose(999, 5_000).encode()]) == [(0, 5_000)]
+
+
+def test_no_toxic_vocabulary_makes_unrelated_text_look_toxic():
+    ordinary, clean = toxicity.transcribe(prose(1, 1_000).encode()), prose(2, 2_400).encode()
+    for seed in range(60):
+        draw = random.Random(seed)
+        insults = [draw.randbytes(8) for _ in range(100)]
+        dictionaries = toxicity.Dictionaries(ordinary, b"".join(draw.choices(insults, k=3_000)))
+        assert dictionaries.savings([clean]) == [(0, 2_400)]
