@@ -49,12 +49,11 @@ class Vectorizer:
     def counts(self, text: bytes) -> Vector:
         """How often each n-gram occurs. Case is folded, and whatever is not a letter is a space."""
         characters = f" {text.decode(errors='replace').lower()} "
+        if not any(map(str.isalpha, characters)):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         if len(characters) <= _CHARACTERS_AT_ONCE:
-            return np.unique(self._grams(characters), return_counts=True)
-        totals = np.zeros(_N_FEATURES, np.int64)
-        for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
-            grams = self._grams(characters[start : start + _CHARACTERS_AT_ONCE])
-            totals += np.bincount(grams, minlength=_N_FEATURES)
+            return np.unique(next(self._grams(characters)), return_counts=True)
+        totals = sum(np.bincount(grams, minlength=_N_FEATURES) for grams in self._grams(characters))
         return np.flatnonzero(totals), totals[totals > 0]
 
     def vector(self, text: bytes) -> Vector:
@@ -63,17 +62,21 @@ class Vectorizer:
         weights = np.sqrt(counts, dtype=np.float32) * self.idf.take(features)
         return features, weights / (np.linalg.norm(weights) or 1)
 
-    def _grams(self, characters: str) -> np.ndarray:
-        codes = np.frombuffer(characters.encode("utf-32-le"), "<u4")
-        is_letter = self._is_letter.take(codes)
-        if not is_letter.any():
-            return np.empty(0, np.uint32)
-        follows_letter = np.concatenate([[True], is_letter[:-1]])
-        codes = np.where(is_letter, codes, _SPACE).compress(is_letter | follows_letter)
-        hashes = [codes * _GOLDEN_RATIO]
-        for skip in range(1, MAX_GRAM):
-            hashes.append((hashes[-1][:-1] ^ codes[skip:]) * _GOLDEN_RATIO)
-        return np.concatenate(hashes) >> (32 - FEATURE_BITS)
+    def _grams(self, characters: str) -> Iterator[np.ndarray]:
+        """For each stretch of the text, the features of the n-grams that end in it."""
+        carried = np.empty(0, np.uint32)
+        for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
+            stretch = characters[start : start + _CHARACTERS_AT_ONCE].encode("utf-32-le")
+            codes = np.concatenate([carried, np.frombuffer(stretch, "<u4")])
+            is_letter = self._is_letter.take(codes)
+            follows_letter = np.concatenate([[True], is_letter[:-1]])
+            codes = np.where(is_letter, codes, _SPACE).compress(is_letter | follows_letter)
+            hashes = [codes * _GOLDEN_RATIO]
+            for skip in range(1, MAX_GRAM):
+                hashes.append((hashes[-1][:-1] ^ codes[skip:]) * _GOLDEN_RATIO)
+            new = [grams[max(len(carried) - skip, 0) :] for skip, grams in enumerate(hashes)]
+            yield np.concatenate(new) >> (32 - FEATURE_BITS)
+            carried = codes[1 - MAX_GRAM :]
 
     @cached_property
     def _is_letter(self) -> np.ndarray:

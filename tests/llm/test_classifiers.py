@@ -102,6 +102,15 @@ def test_far_texts_are_rejected_but_still_get_a_language(spark):
     assert letterless == [(103, "und", True), (104, "und", True), (105, "und", True)]
 
 
+@pytest.mark.parametrize("at_once", [1, 2, 3, 7, 50])
+@pytest.mark.parametrize("text", ["", "1 + 1", "a", f"{prose(1, 30)} {'1 ' * 80} Été!"])
+def test_a_text_read_in_stretches_loses_no_n_gram(monkeypatch, text, at_once):
+    vectorizer = language.Vectorizer()
+    whole = vectorizer.counts(text.encode())
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", at_once)
+    assert np.array_equal(vectorizer.counts(text.encode()), whole)
+
+
 def test_a_language_in_two_scripts_gets_a_centroid_for_each(spark):
     rows = [document(n, prose(n, 200, ["north", "east"][n % 2]), "both") for n in range(120)]
     model = language.fit(frame(spark, rows))
