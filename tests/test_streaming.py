@@ -8,6 +8,7 @@ from threading import Event
 import pytest
 from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from cardlake.models.fraud_score import Scorecard
 from cardlake.models.segments import fit_segments
@@ -33,6 +34,7 @@ from tests.support import (
     frame,
     message,
     payment,
+    physical_plan,
     priced,
     rate_message,
     rates_of,
@@ -428,3 +430,28 @@ def test_pricing_opens_only_the_days_whose_rates_it_needs(spark, topic, lake, tm
     assert values(lake.read(), "exchange_rate") == [24003]
     assert values(on_arrival.read(), "exchange_rate") == [24001]
     assert rate_log.latest() == 24006
+
+
+@pytest.mark.parametrize(("n_copies", "n_shuffles"), [(2, 1), (6000, 2)])
+def test_a_small_batch_is_shuffled_once(
+    spark, topic, lake, tmp_path, monkeypatch, as_if_large, n_copies, n_shuffles
+):
+    # The two without a day are one transaction, although their folders differ.
+    odd = [payment(day_text=day) for day in ("01", "", "9" * 300, None)]
+    odd.append(payment(day_text=None, year_text="2025"))
+    bodies = [*odd, *(payment(after(days=day)) for day in range(4))] * n_copies
+    sent = frame(spark, "tx_messages", (message(n, NOON, body) for n, body in enumerate(bodies)))
+    topic.publish(sent, 0)
+    save, plans = DataFrameWriter.save, []
+
+    def noted(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    TransactionIngest(lake, f"{tmp_path}/job", no_rates(spark)).run(topic.stream(10**7))
+
+    assert [plan.count("Exchange ") for plan in plans] == [n_shuffles]
+    folders = [file.parent for file in tmp_path.glob("lake/p_Year=*/*/*/*.csv")]
+    assert len(folders) == len(set(folders)) == 6
+    assert values(lake.read(), "year_text") == ["2024"] * 8
