@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from cardlake.models.fraud_score import Scorecard
 from cardlake.models.segments import fit_segments
+from cardlake.operators.pricing import at_historical_rate
 from cardlake.rates.log import LatestRates, RateLog
 from cardlake.rates.source import FixedRates
 from cardlake.session import settings
@@ -455,3 +456,36 @@ def test_a_small_batch_is_shuffled_once(
     folders = [file.parent for file in tmp_path.glob("lake/p_Year=*/*/*/*.csv")]
     assert len(folders) == len(set(folders)) == 6
     assert values(lake.read(), "year_text") == ["2024"] * 8
+
+
+def test_small_batches_are_priced_without_storing_or_listing_again(
+    spark, topic, lake, tmp_path, monkeypatch
+):
+    seconds = [-200_000, -61, -60, -60, -59, 0, 1, 43_141, 43_200, 43_201, 300_000]
+    quotes = [rate_message(n, 24000 + n, after(seconds=at)) for n, at in enumerate(seconds[::-1])]
+    rate_topic = FolderTopic(spark, f"{tmp_path}/rate_topic")
+    send(rate_topic, *quotes)
+    rate_log = RateLog(spark, f"{tmp_path}/rate_log").run(rate_topic.stream())
+    minutes = (-9000, -2000, -2, -1, 0, 1, 719, 720, 721, 3000, 9000)
+    payments = [payment(time_text="never"), *(payment(after(minutes=n)) for n in minutes)]
+    columns = ("event_ts", "exchange_rate", "amount_vnd")
+    expected = values(at_historical_rate(priced(spark, payments * 2), rate_log.read()), *columns)
+    for _ in range(2):
+        send(topic, *(message(n, NOON, body) for n, body in enumerate(payments)))
+    read, listings = rate_log.rates.read, []
+
+    def noted(days):
+        listings.append(days)
+        return read(days)
+
+    monkeypatch.setattr(rate_log.rates, "read", noted)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    ingest = TransactionIngest(lake, f"{tmp_path}/job", rate_log, historical=True)
+    ingest.run(topic.stream())
+    assert values(lake.read(), *columns) == expected and len(listings) == 1
+
+    send(rate_topic, rate_message(99, 24099))
+    rate_log.run(rate_topic.stream())
+    send(topic, message(99, NOON, payment()))
+    ingest.run(topic.stream())
+    assert values(lake.read().where("batch_id = 2"), "exchange_rate") == [24099]
