@@ -489,3 +489,23 @@ def test_small_batches_are_priced_without_storing_or_listing_again(
     send(topic, message(99, NOON, payment()))
     ingest.run(topic.stream())
     assert values(lake.read().where("batch_id = 2"), "exchange_rate") == [24099]
+
+
+def test_a_batch_opens_only_the_files_that_can_hold_its_rate(spark, topic, tmp_path):
+    rate_topic = FolderTopic(spark, f"{tmp_path}/rate_topic")
+    daily = [rate_message(10 + day, 24000 + day, after(days=day)) for day in range(4)]
+    overtaken = rate_message(1, 23001, after(days=20), after(days=2, minutes=1))
+    old_quote = rate_message(20, 23020, after(days=-30), after(days=4))
+    send(rate_topic, *daily, overtaken, old_quote, rate_message(30, 27000, currency="EUR"))
+    rate_log = RateLog(spark, f"{tmp_path}/rate_log").run(rate_topic.stream())
+    send(topic, message(0, after(days=-1), payment()))
+    job = pricing.BatchRatePricing(spark, f"{tmp_path}/job", rate_log).run(topic.stream())
+
+    for day in ("01", "02", "04", "21"):
+        ruin(tmp_path.glob(f"rate_log/rates/dollar_day=2024-02-{day}/*.parquet"))
+    send(rate_topic, rate_message(40, 24040, after(days=6)))
+    rate_log.run(rate_topic.stream())
+    for day in (2, 4, 6):
+        send(topic, message(day, after(days=day, hours=1), payment()))
+    used = values(job.run(topic.stream()).read(), "batch_no", "exchange_rate")
+    assert used == list(enumerate([25000, 24002, 23020, 24040]))
