@@ -509,3 +509,18 @@ def test_a_batch_opens_only_the_files_that_can_hold_its_rate(spark, topic, tmp_p
         send(topic, message(day, after(days=day, hours=1), payment()))
     used = values(job.run(topic.stream()).read(), "batch_no", "exchange_rate")
     assert used == list(enumerate([25000, 24002, 23020, 24040]))
+
+
+def test_a_resumed_ingest_decodes_each_batch_in_several_tasks(spark, tmp_path, monkeypatch):
+    sent = (message(n, NOON, payment(user_id=str(n))) for n in range(9000))
+    data_dir = write_tables(tmp_path, tx_messages=sent)
+    process, seen = TransactionIngest.process, []
+
+    def noted(job, rows, batch_no):
+        seen.append((batch_no, rows.count(), rows.rdd.getNumPartitions()))
+        process(job, rows, batch_no)
+
+    monkeypatch.setattr(TransactionIngest, "process", noted)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        assert queries.stream_resume(spark, data_dir).count() == 9000
+    assert seen == [(batch_no, 3000, 2) for batch_no in (0, 1, 1, 2)]
