@@ -524,3 +524,17 @@ def test_a_resumed_ingest_decodes_each_batch_in_several_tasks(spark, tmp_path, m
     with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
         assert queries.stream_resume(spark, data_dir).count() == 9000
     assert seen == [(batch_no, 3000, 2) for batch_no in (0, 1, 1, 2)]
+
+
+def test_drifting_centres_take_one_file_a_batch_and_are_not_read_back(
+    topic, new_job, tmp_path, monkeypatch
+):
+    for offset in range(3):
+        send(topic, message(offset, NOON, payment()))
+    job = new_job(scoring.SegmentDrift, f"{tmp_path}/job")
+    monkeypatch.setattr(job.centres, "read", None)
+    job.run(topic.stream())
+
+    assert len(list(tmp_path.glob("job/history/*.parquet"))) == 3
+    restarted = new_job(scoring.SegmentDrift, f"{tmp_path}/job")
+    assert restarted.current_model() == job.current_model() != job.first_model
