@@ -7,6 +7,7 @@ transaction was repeated.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.operators.joins import broadcast_if_small
 from cardlake.schemas import TRANSACTION_KEY
 
 # Among copies that agree on being fraud or not, the smallest by these columns survives.
@@ -29,6 +30,10 @@ _SET_BY_KEY = ("event_ts", "event_day", "_plain_date")
 
 _PLAIN_DATE = r"if(date_text RLIKE r'\A[0-9]{1,4}/[0-9]{1,4}/[0-9]{1,4}\z', date_text, NULL)"
 
+# A hash sets three bits in one of 2**20 words: a Bloom filter that stays small for any input.
+_WORD = "shiftrightunsigned(_hash, 44)"
+_MASK = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+
 
 def distinct_keys(tx: DataFrame) -> DataFrame:
     """Each transaction's key and event time, with `is_fraud` set if any copy is fraud.
@@ -61,6 +66,28 @@ def distinct_by_date(tx: DataFrame, *columns: str) -> DataFrame:
     return distinct_transactions(gathered, *wanted).drop("_plain_date")
 
 
+def split_repeated(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have copies, and those that have none. Only hashes are shuffled."""
+    counts = tx.groupBy(key_hash().alias("_hash")).count()
+    return _split_by_hashes(tx, counts.where(F.col("count") > 1))
+
+
+def split_named(tx: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `others`, and those whose key does not."""
+    return _split_by_hashes(tx, others.select(key_hash().alias("_hash")))
+
+
+def _split_by_hashes(tx: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Some other keys go to the first part as well, so it must be compared exactly."""
+    bitmap = hashes.groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_MASK}) AS _bits"))
+    hashed = tx.withColumn("_hash", key_hash()).withColumn("_word", F.expr(_WORD))
+    looked_up = hashed.join(broadcast_if_small(bitmap), "_word", "left")
+    is_marked = F.expr(f"(~coalesce(_bits, 0L) & ({_MASK})) = 0")
+    marked, unmarked = looked_up.where(is_marked), looked_up.where(~is_marked)
+    helpers = ("_hash", "_word", "_bits")
+    return marked.drop(*helpers), unmarked.drop(*helpers)
+
+
 def key_hash() -> Column:
     """Grouping by this first lets Spark sort copies together without comparing their texts."""
     return F.expr(f"xxhash64({', '.join(TRANSACTION_KEY)})")

@@ -4,6 +4,8 @@ The history has lost the difference between empty and null text, so both jobs dr
 stream as well before they compare keys.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,25 +13,38 @@ from cardlake.functions.measures import if_fraud, n_fraud, total, totals
 from cardlake.functions.transactions import fraud_flag, vnd_amount
 from cardlake.operators.curate import curate, dated, with_event_columns
 from cardlake.operators.decode import decodable_transactions
-from cardlake.operators.dedup import distinct_keys, distinct_transactions, key_hash
+from cardlake.operators.dedup import (
+    distinct_keys,
+    distinct_transactions,
+    key_hash,
+    split_named,
+    split_repeated,
+)
 from cardlake.operators.frames import empty_text_as_null
-from cardlake.operators.joins import broadcast_if_small, hint_by_size, join_on
+from cardlake.operators.joins import broadcast_if_small, join_on
 from cardlake.operators.pricing import convert_currency
 from cardlake.rates.source import RateSource
 from cardlake.schemas import ARRIVAL_ORDER, TRANSACTION_KEY, schema_of
-from cardlake.session import materialize
+from cardlake.session import materialize, spill
 from cardlake.streaming.job import StreamJob
 
 _DATED_KEY = (*TRANSACTION_KEY, "event_day")
 _DETAILS = ("year_text", "month_text", "day_text", "merchant_city", "merchant_state", "zip")
 _DAILY_TOTALS = ("n_history", "n_live", "n_fraud", "total_usd", "fraud_usd")
 
+# A day of up to this many rows is rewritten for any change.
+SMALL_DAY_ROWS = 1_000
+
 
 class LakeMerge(StreamJob):
     """Upserts the stream into a lake of distinct transactions, rewriting only days that change.
 
     A transaction's last message wins. One that the lake started with takes just its fraud label;
     a new one takes all its fields and the latest rate.
+
+    Late labels touch most days in every batch. So that this does not copy the whole lake each
+    time, the messages for a large day are kept in `pending` until they number half its rows, or
+    until `settle` is called, as `run` does at its end. `read` always takes them into account.
     """
 
     def __init__(self, spark: SparkSession, path: str, rates: RateSource):
@@ -45,47 +60,49 @@ class LakeMerge(StreamJob):
             first_label="string",
         )
         self.lake = self.table("lake", schema, partition_by="event_day")
+        self.pending = self.table("pending", schema, partition_by="event_day")
 
     def load_history(self, stored: DataFrame) -> None:
         """Start the lake from stored rows, unless it exists already."""
         if self.lake.exists():
             return
-        history = distinct_transactions(with_event_columns(empty_text_as_null(stored)))
+        repeated, single = split_repeated(with_event_columns(empty_text_as_null(stored)))
         origin = {"from_history": F.lit(True), "first_label": F.col("fraud_label")}
-        self.lake.replace(history.withColumns(origin | dict.fromkeys(ARRIVAL_ORDER, F.lit(None))))
+        origin |= dict.fromkeys(ARRIVAL_ORDER, F.lit(None))
+        survivors = distinct_transactions(repeated)
+        self.lake.fill(single.withColumns(origin), survivors.withColumns(origin))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         tx = curate(empty_text_as_null(decodable_transactions(source)))
         return tx.select(*_DATED_KEY, *_DETAILS, "fraud_label", *ARRIVAL_ORDER)
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
-        message = F.struct(*ARRIVAL_ORDER, "fraud_label", *_DETAILS)
-        last = rows.groupBy(key_hash(), *_DATED_KEY).agg(F.max(message).alias("last"))
-        arrivals = materialize(
-            convert_currency(last.select(*_DATED_KEY, "last.*"), self.rates.latest())
+        if self.pending.has(batch_no):
+            return
+        arrivals = (
+            convert_currency(rows, self.rates.latest())
             .drop("amount_vnd")
             .withColumns({"from_history": F.lit(False), "first_label": F.lit(None).cast("string")})
         )
-        # The touched days are only scanned. Just the rows that the batch names are shuffled.
-        stored = self.lake.read(self.lake.partitions_of(arrivals))
-        named = join_on(stored, hint_by_size(arrivals.select(*_DATED_KEY)), _DATED_KEY, "semi")
-
-        # The label comes from the last message; the rest from the history, else from that message.
-        kept = ("from_history", "first_label", "exchange_rate", *_DETAILS)
-        content = F.struct("fraud_label", *kept)
-        changes = (
-            named.withColumn("before", content)
-            .unionByName(arrivals, allowMissingColumns=True)
-            .groupBy(key_hash(), *_DATED_KEY)
-            .agg(
-                F.max(F.struct(*ARRIVAL_ORDER, "fraud_label")).alias("last"),
-                F.max(F.struct(kept[0], *ARRIVAL_ORDER, *kept[1:])).alias("base"),
-                F.max("before").alias("before"),
-            )
-            .select(*_DATED_KEY, "last.*", *[f"base.{name}" for name in kept], "before")
-            .where(~content.eqNullSafe(F.col("before")))
-        )
-        self.lake.upsert(changes.drop("before"), TRANSACTION_KEY, batch_no)
+        due = self._due_days(arrivals)
+        is_due = self.lake.is_in(due)
+        if due:
+            gathered = arrivals.where(is_due).unionByName(self.pending.read(due))
+            self._rewrite(due, gathered, arrange=True)
+        self.pending.append(arrivals.where(~is_due), batch_no, clearing=due)
+
+    def run(self, source: DataFrame) -> Self:
+        """Work off the input that is there now, and leave all of it in the lake's own files."""
+        super().run(source)
+        self.settle()
+        return self
+
+    def settle(self) -> None:
+        """Write all pending messages into their days. The job must not be running."""
+        waiting = self.pending.read()
+        if days := self.pending.partitions_of(waiting):
+            self._rewrite(days, waiting, arrange=False)
+            self.pending.replace(waiting.limit(0))
 
     def read(self) -> DataFrame:
         """The lake, with each row's `outcome`: inserted, relabelled or unchanged."""
@@ -95,7 +112,62 @@ class LakeMerge(StreamJob):
             .otherwise("relabelled")
         )
         derived = {"is_fraud": fraud_flag(), "amount_vnd": vnd_amount(), "outcome": outcome}
-        return self.lake.read().withColumns(derived).drop("from_history", "first_label")
+        tx = self.lake.read()
+        if self.pending.files():
+            waiting = self.pending.read()
+            named, others = split_named(tx, waiting)
+            tx = others.unionByName(_merged(named, waiting).drop("is_changed"))
+        return tx.withColumns(derived).drop("from_history", "first_label")
+
+    def _due_days(self, arrivals: DataFrame) -> set[str]:
+        """The touched days whose rewrite costs no more than a few times their messages."""
+        new = self.lake.partition_sizes(arrivals)
+        waiting = new + self.pending.partition_sizes(self.pending.read(new))
+        stored = self.lake.partition_sizes(self.lake.read(new))
+        return {day for day in new if stored[day] <= max(SMALL_DAY_ROWS, 2 * waiting[day])}
+
+    def _rewrite(self, days: set[str], arrivals: DataFrame, arrange: bool) -> None:
+        """Merge messages into those of their days that they change. Doing so again changes none."""
+        named, others = split_named(self.lake.read(days), arrivals)
+        scratch = self.folder.new_child("_merging-")
+        try:
+            merged = spill(_merged(named, arrivals), scratch.path)
+            if changed_days := self.lake.partitions_of(merged.where("is_changed")):
+                wanted = self.lake.is_in(changed_days)
+                kept, changed = others.where(wanted), merged.where(wanted).drop("is_changed")
+                if arrange:
+                    self.lake.replace_partitions(kept.unionByName(changed))
+                else:
+                    self.lake.revise(kept, changed)
+        finally:
+            scratch.remove()
+
+
+def _merged(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row per key of either, which `is_changed` unless it is the stored one.
+
+    The label comes from the last message; the rest from the history, else from that message. A
+    message that is stored already keeps the rate that it got then.
+    """
+    kept = ("from_history", "first_label", "exchange_rate", *_DETAILS)
+    content = F.struct("fraud_label", *kept)
+    base = F.struct(kept[0], *ARRIVAL_ORDER, "fraud_label", F.isnotnull("before"), *kept[1:])
+    position = F.when(F.col("is_changed"), F.struct(*ARRIVAL_ORDER)).otherwise(F.col("stored_at"))
+    return (
+        stored.withColumns({"before": content, "stored_at": F.struct(*ARRIVAL_ORDER)})
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(key_hash(), *_DATED_KEY)
+        .agg(
+            F.max(F.struct(*ARRIVAL_ORDER, "fraud_label")).alias("last"),
+            F.max(base).alias("base"),
+            F.max("before").alias("before"),
+            F.max("stored_at").alias("stored_at"),
+        )
+        .select(*_DATED_KEY, "last.*", *[f"base.{name}" for name in kept], "before", "stored_at")
+        .withColumn("is_changed", ~content.eqNullSafe(F.col("before")))
+        .withColumn("position", position)
+        .select(*_DATED_KEY, "position.*", "fraud_label", *kept, "is_changed")
+    )
 
 
 class CombinedTotals(StreamJob):

@@ -289,3 +289,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(("n_rows", "n_files"), [(40, 2), (40_000, 4)])
+def test_filling_a_table_shuffles_only_to_avoid_small_files(spark, tmp_path, n_rows, n_files):
+    table = StoredTable(spark, str(tmp_path), partition_by="part")
+    table.fill(spark.range(n_rows, numPartitions=2).selectExpr("id", "id % 2 AS part"))
+    assert len(table.files()) == n_files
+    assert values(table.read(), "id", "part") == [(n, n % 2) for n in range(n_rows)]

@@ -538,3 +538,32 @@ def test_drifting_centres_take_one_file_a_batch_and_are_not_read_back(
     assert len(list(tmp_path.glob("job/history/*.parquet"))) == 3
     restarted = new_job(scoring.SegmentDrift, f"{tmp_path}/job")
     assert restarted.current_model() == job.current_model() != job.first_model
+
+
+def test_late_labels_do_not_rewrite_a_large_day_in_every_batch(spark, topic, tmp_path, monkeypatch):
+    job = merge.LakeMerge(spark, f"{tmp_path}/job", no_rates(spark))
+    job.load_history(priced(spark, [payment(user_id=str(n % 1200)) for n in range(1210)]))
+    before = set(job.lake.read().inputFiles())
+
+    def labels(start, *pairs):
+        bodies = (payment(user_id=user, fraud_label=label) for user, label in pairs)
+        send(topic, *(message(n, NOON, body) for n, body in enumerate(bodies, start)))
+
+    def changes():
+        return values(job.read().where("outcome != 'unchanged'"), "user_id", "fraud_label")
+
+    labels(0, ("1", "Yes"), ("2", "Yes"), ("new", "No"))
+    labels(10, ("2", "No"), ("3", None), ("new", "Yes"))
+    job.start(topic.stream()).awaitTermination()
+    expected = [("1", "Yes"), ("3", None), ("new", "Yes")]
+    assert set(job.lake.read().inputFiles()) == before and changes() == expected
+
+    labels(20, *[("4", "Yes")] * 600)
+    crash_between_tables(job, topic.stream(), monkeypatch)
+    assert set(job.lake.read().inputFiles()).isdisjoint(before)
+    labels(1000, ("1", "No"))
+    job.run(topic.stream())
+    assert changes() == [("3", None), ("4", "Yes"), ("new", "Yes")]
+    plain = spark.read.parquet(job.lake.folder.path)
+    assert values(plain.where("fraud_label = 'Yes'"), "user_id") == ["4", "new"]
+    assert plain.count() == 1201 and not job.pending.files()
