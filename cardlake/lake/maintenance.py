@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from cardlake.functions.measures import totals
 from cardlake.functions.times import Period
 from cardlake.operators.curate import curate
-from cardlake.operators.dedup import distinct_transactions, key_columns, key_hash, ranked_copy
+from cardlake.operators.dedup import (
+    distinct_transactions,
+    key_columns,
+    key_hash,
+    ranked_copy,
+    split_repeated,
+)
 from cardlake.operators.joins import broadcast_if_small, join_on
 from cardlake.operators.pricing import at_historical_rate, convert_currency
 from cardlake.schemas import LAKE_FIELDS, TRANSACTION_KEY
@@ -75,16 +81,16 @@ def deduplicate(lake: StoredTable, period: Period | None = None) -> None:
     """Reduce a lake to its distinct transactions.
 
     Each keeps count of the `n_copies` it stands for and of the `n_batches` that they came in,
-    also through later runs.
+    also through later runs. Only rows that may have copies are shuffled.
     """
     stored = lake.read(period.days() if period else None)
     counts = ("n_copies", "n_batches")
     missing = [name for name in ("batch_id", *counts) if name not in stored.columns]
     stored = stored.withColumns(dict.fromkeys(missing, F.lit(None).cast("bigint")))
     tx = stored.drop(*counts)
+    repeated, single = split_repeated(stored.fillna(1, list(counts)).select(*tx.columns, *counts))
     survivors = (
-        stored.fillna(1, list(counts))
-        .groupBy(key_hash(), *key_columns(tx), "batch_id")
+        repeated.groupBy(key_hash(), *key_columns(tx), "batch_id")
         .agg(
             F.min(ranked_copy(tx)).alias("copy"),
             F.sum("n_copies").alias("n_copies"),
@@ -93,7 +99,7 @@ def deduplicate(lake: StoredTable, period: Period | None = None) -> None:
         .groupBy(key_hash(), *key_columns(tx))
         .agg(F.min("copy").alias("copy"), *totals(*counts))
     )
-    lake.replace_partitions(survivors.select("*", "copy.*").select(*tx.columns, *counts))
+    lake.revise(single, survivors.select("*", "copy.*").select(*tx.columns, *counts))
 
 
 def restate(tx: DataFrame, rates: DataFrame, lake: StoredTable) -> None:

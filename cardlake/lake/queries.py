@@ -86,7 +86,7 @@ def compact_lake(spark: SparkSession, data_dir: str, files_per_day: int = 3) ->
 def deduplicate_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lake, clear it of repeats, and return what is left with its counts of copies."""
     lake = maintenance.typed_lake(spark, new_workspace(spark))
-    lake.replace(lake_transactions(spark, data_dir))
+    lake.fill(lake_transactions(spark, data_dir))
     maintenance.deduplicate(lake)
     kept = ("fraud_label", "exchange_rate", "n_copies", "n_batches")
     return present(lake.read(), *TRANSACTION_KEY, *_PLACE, *kept)

@@ -178,3 +178,20 @@ def test_a_load_offered_twice_counts_once(spark, tmp_path):
         summary = dashboard.DailySummary(spark, str(tmp_path))
         summary.add_load(name, load)
     assert values(summary.read(), "n_tx", "n_loads") == [(2, 2)]
+
+
+def test_deduplicating_compares_only_rows_that_have_copies(spark, lake, monkeypatch):
+    singles = [payment(after(days=n % 3), user_id=str(n)) for n in range(30)]
+    copies = [payment(user_id="twice"), payment(user_id="twice", fraud_label="Yes")]
+    # Hashing skips nulls, so these two different keys have the same hash.
+    alike = [payment(user_id=None, card_id="alike"), payment(user_id="alike", card_id=None)]
+    lake.replace(priced(spark, singles + copies + alike))
+    ranked_copy = maintenance.ranked_copy
+
+    def refusing_singles(tx):
+        is_single = F.col("user_id").rlike("^[0-9]")
+        return F.when(is_single, F.raise_error("compared in vain")).otherwise(ranked_copy(tx))
+
+    monkeypatch.setattr(maintenance, "ranked_copy", refusing_singles)
+    maintenance.deduplicate(lake)
+    assert values(lake.read(), "n_copies", "is_fraud") == [(1, 0)] * 32 + [(2, 1)]
