@@ -23,7 +23,7 @@ from cardlake.sources.stored import StoredTable
 from cardlake.sources.topics import FolderTopic
 from cardlake.streaming import alerts, counters, merge, pricing, queries, scoring
 from cardlake.streaming.drills import crash_after_batch
-from cardlake.streaming.ingest import TransactionIngest
+from cardlake.streaming.ingest import TopicArchive, TransactionIngest
 from cardlake.streaming.job import ForeignProgressError
 from cardlake.streaming.publish import FilePublisher
 from cardlake.streaming.repeats import RepeatFilter
@@ -567,3 +567,15 @@ def test_late_labels_do_not_rewrite_a_large_day_in_every_batch(spark, topic, tmp
     plain = spark.read.parquet(job.lake.folder.path)
     assert values(plain.where("fraud_label = 'Yes'"), "user_id") == ["4", "new"]
     assert plain.count() == 1201 and not job.pending.files()
+
+
+def test_short_batches_do_not_keep_copying_the_log_of_seen_files(spark, tmp_path):
+    sent = frame(spark, "tx_messages", [message(n, NOON, payment()) for n in range(11)])
+    stream = replay(sent, f"{tmp_path}/topic", max_per_batch=1)
+    before = spark.conf.getAll
+    archive = TopicArchive(spark, f"{tmp_path}/job").run(stream)
+
+    assert values(archive.read(), "batch_no", "log_offset") == [(n, n) for n in range(11)]
+    entries = {file.name for file in tmp_path.glob("job/progress/sources/0/[0-9]*")}
+    assert entries == set(map(str, range(11)))
+    assert spark.conf.getAll == before
